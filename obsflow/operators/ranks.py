@@ -1,0 +1,54 @@
+"""Exact order statistics per group without sorting a whole group in one task.
+
+A first pass counts values per (group, bucket) over equal-width buckets of each
+group's range; a running sum over that small histogram locates the bucket holding
+the wanted rank. Only rows of that one bucket per group are then sorted.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 4096
+
+
+def _same(left: DataFrame, right: DataFrame, cols: list[str]):
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"g_{c}"]) for c in cols])
+
+
+def _renamed(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"g_{c}") if c in cols else F.col(c) for c in df.columns])
+
+
+def rank_select(
+    df: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Value at a 1-based ascending rank per group.
+
+    ``targets`` holds ``group_cols`` and ``target_rank``; NULL group keys are groups
+    of their own and NULL values are ignored. Returns ``group_cols`` and ``value``.
+    """
+    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("v"))
+    ranges = _renamed(vals.groupBy(*group_cols).agg(F.min("v").alias("lo"), F.max("v").alias("hi")), group_cols)
+    span = F.col("hi") - F.col("lo")
+    bucket = F.when(span <= 0, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("v") - F.col("lo")) / span * buckets), F.lit(buckets - 1))
+    ).cast("int")
+    keyed = vals.join(ranges, _same(vals, ranges, group_cols)).select(*group_cols, "v", bucket.alias("b"))
+    hist = keyed.groupBy(*group_cols, "b").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*group_cols).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.withColumn("upto", F.sum("n").over(w)).withColumn("before", F.col("upto") - F.col("n"))
+    t = _renamed(targets.select(*group_cols, "target_rank"), group_cols)
+    hit = cum.join(t, _same(cum, t, group_cols)).where(
+        (F.col("before") < F.col("target_rank")) & (F.col("upto") >= F.col("target_rank"))
+    ).select(*group_cols, F.col("b").alias("hit_b"), (F.col("target_rank") - F.col("before")).alias("local_rank"))
+    hit = _renamed(hit, group_cols)
+    inside = keyed.join(hit, _same(keyed, hit, group_cols) & (keyed["b"] == hit["hit_b"])).select(
+        *group_cols, "v", "local_rank"
+    )
+    wr = Window.partitionBy(*group_cols).orderBy("v")
+    picked = inside.withColumn("pos", F.row_number().over(wr)).where(F.col("pos") == F.col("local_rank"))
+    return picked.select(*group_cols, F.col("v").alias("value"))
