@@ -167,11 +167,13 @@ class DuplicateKeys(ValueError):
     """An upsert source holds a key more than once."""
 
 
-def assert_unique_keys(df: DataFrame, keys: list[str]) -> None:
-    """Raise when any non-NULL key combination occurs twice (rows with a NULL key part never match)."""
+def assert_unique_keys(df: DataFrame, keys: list[str], null_safe: bool = False) -> None:
+    """Raise when a key combination occurs twice. Unless ``null_safe``, rows with a NULL
+    key part are ignored, since they never match."""
     not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
+    if not null_safe:
+        for k in keys:
+            not_null = not_null & F.col(k).isNotNull()
     dup = df.where(not_null).groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateKeys(f"duplicate source keys on {keys}: {dup[0].asDict()}")
@@ -184,6 +186,7 @@ def upsert_by_key(
     layout: TableLayout,
     keys: list[str],
     staging_root: str,
+    null_safe: bool = False,
 ) -> int:
     """Keyed upsert: matched rows replaced in all columns, unmatched source rows inserted.
 
@@ -200,11 +203,11 @@ def upsert_by_key(
         raise ValueError("the partition column must be part of the upsert key")
     shared_checkpoint_dir(spark)
     src = source.select(*layout.columns).checkpoint(eager=True)
-    assert_unique_keys(src, keys)
+    assert_unique_keys(src, keys, null_safe)
     touched = src.select(part).distinct()
     target = read_table(spark, name).select(*layout.columns)
     current = target.join(touched, part, "left_semi")
-    cond = [current[k] == src[k] for k in keys]
+    cond = [current[k].eqNullSafe(src[k]) if null_safe else current[k] == src[k] for k in keys]
     merged = current.join(src, cond, "left_anti").unionByName(src)
     staging = f"{staging_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(staging)
@@ -217,3 +220,32 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     from obsflow.session import shared_dir
 
     return shared_dir(spark)
+
+
+def merge_small_table(
+    spark: SparkSession, source: DataFrame, path: str, layout: TableLayout, keys: list[str], staging_root: str
+) -> None:
+    """Keyed merge into a small, unpartitioned Parquet folder (one row per key, such as
+    one row per city): rows of ``source`` replace rows with the same key. The merged
+    contents are written to a new version folder and ``path`` points readers at the
+    newest complete version (``path/_latest`` names it)."""
+    columns = layout.columns
+    current = read_versioned(spark, path, layout)
+    src = source.select(*columns)
+    merged = current.join(src, [current[k].eqNullSafe(src[k]) for k in keys], "left_anti").unionByName(src)
+    version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(version)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
+        f"{path.rstrip('/')}/_latest"
+    )
+
+
+def read_versioned(spark: SparkSession, path: str, layout: TableLayout) -> DataFrame:
+    """The newest complete version of a folder written by ``merge_small_table`` (empty if none)."""
+    try:
+        latest = spark.read.text(f"{path.rstrip('/')}/_latest").first()
+    except Exception:
+        latest = None
+    if latest is None:
+        return spark.createDataFrame([], layout.schema)
+    return spark.read.schema(layout.schema).parquet(latest[0])
