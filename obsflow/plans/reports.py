@@ -208,3 +208,46 @@ def run_body_city_conflicts(spark, root):
 
 def run_outage_periods(spark, root):
     return fetch_reports.outage_periods(_responses(spark, root))
+
+
+# Spatial.
+def run_nearest_locations(spark, root):
+    from obsflow.operators.geo import nearest_locations
+    from obsflow.session import shared_dir
+
+    shared_dir(spark)
+    return nearest_locations(_locations(spark, root))
+
+
+def run_merge_nearby_locations(spark, root):
+    from obsflow.operators.geo import merge_nearby_locations
+    from obsflow.session import shared_dir
+
+    shared_dir(spark)
+    return merge_nearby_locations(_locations(spark, root))
+
+
+# Models.
+def run_climate_clusters(spark, root):
+    from obsflow.operators.models import climate_clusters
+
+    return climate_clusters(_curated(spark, root))
+
+
+def run_forecast_next_day_temperature(spark, root):
+    from obsflow.operators.models import forecast_next_day_temperature
+    from obsflow.session import run_dir
+
+    result = forecast_next_day_temperature(_curated(spark, root), model_path=run_dir(spark, "forecast") + "/model")
+    print({"model_mae": result.model_mae, "persistence_mae": result.persistence_mae})
+    return result.predictions
+
+
+def run_reading_anomaly_model(spark, root):
+    from obsflow.operators.models import fit_anomaly_model, score_readings
+    from obsflow.session import run_dir
+
+    curated = _curated(spark, root)
+    path = run_dir(spark, "anomaly-model") + "/model"
+    fit_anomaly_model(curated).write.parquet(path)
+    return score_readings(curated, spark.read.parquet(path))

@@ -116,3 +116,18 @@ def load_counts(responses: DataFrame, raw: DataFrame, curated: DataFrame) -> Dat
 def run_load_counts(spark: SparkSession, root: str) -> DataFrame:
     return load_counts(read(spark, root, "responses"), read(spark, root, "weather_raw"),
                        read(spark, root, "weather_curated"))
+
+
+def run_layers_from_command_line(spark: SparkSession, root: str) -> DataFrame:
+    """Run the curated and summary layers through the command-line entry point, with table
+    names and locations as arguments, and return the summary table."""
+    from obsflow import cli
+
+    ws = Workspace(spark, "cli")
+    raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
+    cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
+    summ = ws.table("summary", SUMMARY_LAYOUT, read(spark, root, "daily_summary"))
+    cli.main(["--layer", "curated", "--raw-table", raw, "--curated-table", cur], spark=spark)
+    cli.main(["--layer", "summary", "--curated-table", cur, "--summary-table", summ,
+              "--staging", ws.path("staging")], spark=spark)
+    return tables.read_table(spark, summ).select(*SUMMARY_LAYOUT.columns)

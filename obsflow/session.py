@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,7 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ensure_on_executors(spark)
     return spark
 
 
@@ -44,3 +47,24 @@ def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint location for one run's tables."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/obsflow-{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_on_executors(spark: SparkSession) -> None:
+    """Ship this package to the executors' Python workers once per application, so
+    functions defined in it can run there (Arrow-batched UDFs, mapInPandas)."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="obsflow-py-"), "obsflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
