@@ -11,9 +11,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(labels: pd.Series) -> pd.Series:
     """Unicode NFC form of each label; NULL stays NULL."""
     return labels.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
