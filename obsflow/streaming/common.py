@@ -42,9 +42,10 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 def read_landing(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``path``, read with a declared schema."""
+    """A stream of the Parquet files landing anywhere under ``path`` (per-run sub-folders
+    included), read with a declared schema."""
     configure(spark)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(spark, path))
