@@ -163,19 +163,19 @@ DEDUP_COLUMNS = [
 
 
 def dedup_observations(curated: DataFrame) -> DataFrame:
-    """One row per (city, weather_time): the last ingested, then the last processed."""
-    rest = [c for c in DEDUP_COLUMNS if c not in ("city", "weather_time")]
+    """One row per (city, weather_time): the last ingested, then the last processed.
+
+    Rows still tied are copies of one raw row; should they differ anyway, the greatest
+    remaining values win, so the choice never depends on partitioning.
+    """
+    rest = [c for c in DEDUP_COLUMNS if c not in ("city", "weather_time", "ingestion_timestamp")]
     picked = (
         curated.where(F.col("city").isNotNull() & F.col("weather_time").isNotNull())
         .groupBy("city", "weather_time")
-        .agg(
-            F.max_by(
-                F.struct(*rest),
-                F.struct("ingestion_timestamp", "silver_processed_timestamp"),
-            ).alias("r")
-        )
+        .agg(F.max(F.struct("ingestion_timestamp", "silver_processed_timestamp", *rest)).alias("r"))
     )
-    return picked.select("city", "weather_time", *[F.col(f"r.{c}").alias(c) for c in rest]).select(*DEDUP_COLUMNS)
+    keep = [c for c in DEDUP_COLUMNS if c not in ("city", "weather_time")]
+    return picked.select("city", "weather_time", *[F.col(f"r.{c}").alias(c) for c in keep]).select(*DEDUP_COLUMNS)
 
 
 def orphan_observations(raw: DataFrame, locations: DataFrame) -> DataFrame:

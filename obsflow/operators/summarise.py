@@ -69,12 +69,13 @@ def summary_for_dates(curated: DataFrame, dates: DataFrame | None = None) -> Dat
 
 
 def daily_summary_dedup(curated: DataFrame) -> DataFrame:
-    """Daily figures counting each (city, weather_time) once: the last-ingested copy."""
+    """Daily figures counting each (city, weather_time) once: the last-ingested copy
+    (remaining ties go to the greatest measures, so the result never depends on partitioning)."""
     latest = (
         curated.where(F.col("weather_time").isNotNull())
         .groupBy("city", "weather_time")
-        .agg(F.max_by(F.struct("temperature", "humidity", "wind_speed"), "ingestion_timestamp").alias("r"))
-        .select("city", "weather_time", "r.*")
+        .agg(F.max(F.struct("ingestion_timestamp", "temperature", "humidity", "wind_speed")).alias("r"))
+        .select("city", "weather_time", "r.temperature", "r.humidity", "r.wind_speed")
     )
     return daily_summary(latest)
 
