@@ -191,10 +191,11 @@ def upsert_by_key(
     """Keyed upsert: matched rows replaced in all columns, unmatched source rows inserted.
 
     The partition column must be part of the key, so only the source's partitions
-    change. The source is materialised once (a reliable checkpoint), checked for
-    duplicate keys before anything is written, and the target's touched partitions
-    are anti-joined with its keys (NULL never matches), united with it, staged as
-    Parquet and swapped in by a dynamic partition overwrite. The staged copy is kept
+    change. The source is materialised once (a reliable checkpoint) and checked for
+    duplicate keys before anything is written. The target's touched partitions are
+    outer-joined with it (NULL never matches): each matched target row takes the
+    source values, as a MERGE would, and unmatched source rows are added. The result
+    is staged as Parquet and swapped in by a dynamic partition overwrite. The staged copy is kept
     until that write succeeds. Returns the number of source rows. Not atomic;
     assumes one writer per table.
     """
@@ -206,9 +207,22 @@ def upsert_by_key(
     assert_unique_keys(src, keys, null_safe)
     touched = src.select(part).distinct()
     target = read_table(spark, name).select(*layout.columns)
-    current = target.join(touched, part, "left_semi")
-    cond = [current[k].eqNullSafe(src[k]) if null_safe else current[k] == src[k] for k in keys]
-    merged = current.join(src, cond, "left_anti").unionByName(src)
+    current = target.join(touched, part, "left_semi").alias("t")
+    marked = src.withColumn("_from_source", F.lit(True)).alias("s")
+
+    def same(k):
+        return F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) if null_safe else F.col(f"t.{k}") == F.col(f"s.{k}")
+
+    cond = same(keys[0])
+    for k in keys[1:]:
+        cond = cond & same(k)
+    # Like MERGE: every matched target row takes the source row's values; other rows stay.
+    hit = F.col("s._from_source").isNotNull()
+    updated = current.join(marked, cond, "left").select(
+        *[F.when(hit, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in layout.columns]
+    )
+    inserted = src.alias("s").join(current, cond, "left_anti").select(*layout.columns)
+    merged = updated.unionByName(inserted)
     staging = f"{staging_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging)
