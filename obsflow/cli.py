@@ -59,12 +59,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         report = layers.ingest_raw(spark, responses, args.raw_table, args.failures, args.source)
     elif args.layer == "curated":
         _require(args, "raw_table", "curated_table")
-        tables.create_table(spark, args.raw_table, RAW_LAYOUT, args.raw_location)
+        if args.raw_location:
+            tables.create_table(spark, args.raw_table, RAW_LAYOUT, args.raw_location)
         report = layers.curate_incremental(spark, args.raw_table, args.curated_table,
                                            curated_location=args.curated_location)
     else:
         _require(args, "curated_table", "summary_table")
-        tables.create_table(spark, args.curated_table, CURATED_LAYOUT, args.curated_location)
+        if args.curated_location:
+            tables.create_table(spark, args.curated_table, CURATED_LAYOUT, args.curated_location)
         staging = args.staging or f"{shared_dir(spark)}/obsflow-staging"
         report = layers.refresh_summary(spark, args.curated_table, args.summary_table, staging,
                                         summary_location=args.summary_location)

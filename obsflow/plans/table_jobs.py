@@ -36,7 +36,7 @@ def run_ingest_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def run_curate_incremental(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "curate")
-    raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
+    raw = ws.view("raw", read(spark, root, "weather_raw"))
     cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
     report = layers.curate_incremental(spark, raw, cur)
     print(report.as_dict())
@@ -45,7 +45,7 @@ def run_curate_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def run_refresh_summary(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "refresh")
-    cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
+    cur = ws.view("curated", read(spark, root, "weather_curated"))
     summ = ws.table("summary", SUMMARY_LAYOUT, read(spark, root, "daily_summary"))
     layers.refresh_summary(spark, cur, summ, ws.path("staging"))
     return tables.read_table(spark, summ).select(*SUMMARY_LAYOUT.columns)
@@ -53,7 +53,7 @@ def run_refresh_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_backfill_summary(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
     ws = Workspace(spark, "backfill")
-    cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
+    cur = ws.view("curated", read(spark, root, "weather_curated"))
     summ = ws.table("summary", SUMMARY_LAYOUT, read(spark, root, "daily_summary"))
     layers.backfill_summary(spark, cur, summ, ws.path("staging"), dates=dates)
     return tables.read_table(spark, summ).select(*SUMMARY_LAYOUT.columns)
@@ -61,7 +61,7 @@ def run_backfill_summary(spark: SparkSession, root: str, dates: list[dt.date] |
 
 def run_rebuild_curated(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "rebuild")
-    raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
+    raw = ws.view("raw", read(spark, root, "weather_raw"))
     cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
     layers.rebuild_curated(spark, raw, cur, ws.path("staging"))
     return tables.read_table(spark, cur, CURATED_LAYOUT).select(*[f.name for f in CURATED.fields])
@@ -124,7 +124,7 @@ def run_layers_from_command_line(spark: SparkSession, root: str) -> DataFrame:
     from obsflow import cli
 
     ws = Workspace(spark, "cli")
-    raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
+    raw = ws.view("raw", read(spark, root, "weather_raw"))
     cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
     summ = ws.table("summary", SUMMARY_LAYOUT, read(spark, root, "daily_summary"))
     cli.main(["--layer", "curated", "--raw-table", raw, "--curated-table", cur], spark=spark)

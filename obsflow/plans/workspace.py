@@ -25,6 +25,12 @@ class Workspace:
     def path(self, kind: str) -> str:
         return f"{self.dir}/{kind}"
 
+    def view(self, kind: str, df: DataFrame) -> str:
+        """Register a read-only input under a table name of this run (no copy is made)."""
+        name = self.name(kind)
+        df.createOrReplaceTempView(name)
+        return name
+
     def table(self, kind: str, layout: TableLayout, seed: DataFrame | None = None) -> str:
         """Create the ``kind`` table at its own location, filled from ``seed`` when given."""
         name = self.name(kind)

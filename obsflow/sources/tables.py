@@ -256,10 +256,10 @@ def merge_small_table(
 
 def read_versioned(spark: SparkSession, path: str, layout: TableLayout) -> DataFrame:
     """The newest complete version of a folder written by ``merge_small_table`` (empty if none)."""
-    try:
-        latest = spark.read.text(f"{path.rstrip('/')}/_latest").first()
-    except Exception:
-        latest = None
+    from obsflow.sources.paths import path_exists
+
+    marker = f"{path.rstrip('/')}/_latest"
+    latest = spark.read.text(marker).first() if path_exists(spark, marker) else None
     if latest is None:
         return spark.createDataFrame([], layout.schema)
     return spark.read.schema(layout.schema).parquet(latest[0])
