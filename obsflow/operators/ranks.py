@@ -24,31 +24,58 @@ def _renamed(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def rank_select(
-    df: DataFrame, group_cols: list[str], value_col: str, targets: DataFrame, buckets: int = DEFAULT_BUCKETS
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    targets: DataFrame,
+    buckets: int = DEFAULT_BUCKETS,
+    levels: int = 2,
 ) -> DataFrame:
     """Value at a 1-based ascending rank per group.
 
     ``targets`` holds ``group_cols`` and ``target_rank``; NULL group keys are groups
     of their own and NULL values are ignored. Returns ``group_cols`` and ``value``.
+    Each level narrows every group to the one bucket holding its rank (``buckets`` ** ``levels``
+    buckets in all); a bucket whose values are all equal is answered without sorting.
     """
-    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("v"))
-    ranges = _renamed(vals.groupBy(*group_cols).agg(F.min("v").alias("lo"), F.max("v").alias("hi")), group_cols)
-    span = F.col("hi") - F.col("lo")
-    bucket = F.when(span <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / span * buckets), F.lit(buckets - 1))
-    ).cast("int")
-    keyed = vals.join(ranges, _same(vals, ranges, group_cols)).select(*group_cols, "v", bucket.alias("b"))
-    hist = keyed.groupBy(*group_cols, "b").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*group_cols).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.withColumn("upto", F.sum("n").over(w)).withColumn("before", F.col("upto") - F.col("n"))
-    t = _renamed(targets.select(*group_cols, "target_rank"), group_cols)
-    hit = cum.join(t, _same(cum, t, group_cols)).where(
-        (F.col("before") < F.col("target_rank")) & (F.col("upto") >= F.col("target_rank"))
-    ).select(*group_cols, F.col("b").alias("hit_b"), (F.col("target_rank") - F.col("before")).alias("local_rank"))
-    hit = _renamed(hit, group_cols)
-    inside = keyed.join(hit, _same(keyed, hit, group_cols) & (keyed["b"] == hit["hit_b"])).select(
-        *group_cols, "v", "local_rank"
-    )
+    cand = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("v"))
+    want = _renamed(targets.select(*group_cols, F.col("target_rank").alias("rank")), group_cols)
+    present = cand.select(*group_cols).distinct()
+    want = present.join(want, _same(present, want, group_cols)).select(*group_cols, "rank")
+    done = None
+    for _ in range(levels):
+        ranges = _renamed(cand.groupBy(*group_cols).agg(F.min("v").alias("lo"), F.max("v").alias("hi")), group_cols)
+        span = F.col("hi") - F.col("lo")
+        bucket = F.when(span <= 0, F.lit(0)).otherwise(
+            F.least(F.floor((F.col("v") - F.col("lo")) / span * buckets), F.lit(buckets - 1))
+        ).cast("int")
+        keyed = cand.join(ranges, _same(cand, ranges, group_cols)).select(
+            *group_cols, "v", bucket.alias("b"), "lo", "hi"
+        )
+        hist = keyed.groupBy(*group_cols, "b").agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("b_lo"), F.max("v").alias("b_hi")
+        )
+        w = Window.partitionBy(*group_cols).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+        cum = hist.withColumn("upto", F.sum("n").over(w)).withColumn("before", F.col("upto") - F.col("n"))
+        t = _renamed(want, group_cols)
+        hit = cum.join(t, _same(cum, t, group_cols)).where(
+            (F.col("before") < F.col("rank")) & (F.col("upto") >= F.col("rank"))
+        ).select(*group_cols, F.col("b").alias("hit_b"), (F.col("rank") - F.col("before")).alias("rank"),
+                 "b_lo", "b_hi")
+        hit = _checkpointed(hit)
+        settled = hit.where(F.col("b_lo") == F.col("b_hi")).select(*group_cols, F.col("b_lo").alias("value"))
+        open_hits = _renamed(hit.where(F.col("b_lo") != F.col("b_hi")), group_cols)
+        cand = keyed.join(open_hits, _same(keyed, open_hits, group_cols) & (keyed["b"] == open_hits["hit_b"])).select(
+            *group_cols, "v"
+        )
+        want = open_hits.select(*[F.col(f"g_{c}").alias(c) for c in group_cols], "rank")
+        done = settled if done is None else done.unionByName(settled)
+    last = _renamed(want, group_cols)
+    ranked = cand.join(last, _same(cand, last, group_cols)).select(*group_cols, "v", "rank")
     wr = Window.partitionBy(*group_cols).orderBy("v")
-    picked = inside.withColumn("pos", F.row_number().over(wr)).where(F.col("pos") == F.col("local_rank"))
-    return picked.select(*group_cols, F.col("v").alias("value"))
+    picked = ranked.withColumn("pos", F.row_number().over(wr)).where(F.col("pos") == F.col("rank"))
+    return done.unionByName(picked.select(*group_cols, F.col("v").alias("value")))
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df

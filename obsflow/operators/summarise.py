@@ -51,7 +51,16 @@ def day_slice(curated: DataFrame, day: Column) -> DataFrame:
 
 
 def latest_day_summary(curated: DataFrame) -> DataFrame:
-    """Figures per city for the newest observation day only (the refresh source)."""
+    """Figures per city for the newest observation day only (the refresh source).
+
+    On a curated table partitioned by ``weather_date`` (the UTC date of
+    ``weather_time``), the newest day is read from the partition column and the slice
+    is a partition filter; otherwise the day is a time range pushed to the scan.
+    """
+    if "weather_date" in curated.columns:
+        day = curated.select(F.max("weather_date")).scalar()
+        rows = curated.where(F.col("weather_date") == day)
+        return rows.groupBy("city", "weather_date").agg(*summary_measures())
     day = latest_day(curated)
     return (
         day_slice(curated, day)

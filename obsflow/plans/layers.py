@@ -184,7 +184,8 @@ def refresh_summary(
     """
     configure(spark)
     stamp = processed_at or run_start()
-    curated = tables.read_table(spark, curated_table, CURATED_LAYOUT)
+    # Keep the partition column: the newest day and its slice then come from partitions.
+    curated = tables.read_table(spark, curated_table)
     source = latest_day_summary(curated)
     tables.create_table(spark, summary_table, SUMMARY_LAYOUT, summary_location)
     if source.isEmpty():

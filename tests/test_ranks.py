@@ -1,0 +1,32 @@
+"""Exact rank selection against sorting in Python."""
+
+import math
+import random
+
+from obsflow.operators.ranks import rank_select
+
+
+def test_rank_select_matches_sorting(spark):
+    rnd = random.Random(11)
+    rows = []
+    for g in ["hot"] * 3000 + ["a"] * 50 + ["flat"] * 40 + [None] * 30 + ["one"]:
+        if g == "flat":
+            v = 7.0
+        elif g == "hot":
+            v = rnd.choice([rnd.expovariate(1 / 300.0), 120.0, 120.0, 1e6 * rnd.random()])
+        else:
+            v = rnd.gauss(0, 5)
+        rows.append((g, v))
+    rows += [("a", None), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    for q in (0.1, 0.5, 0.9, 1.0):
+        targets = spark.createDataFrame(
+            [(g, max(1, math.ceil(q * len(vs)))) for g, vs in groups.items()], "g string, target_rank long"
+        )
+        got = {r.g: r.value for r in rank_select(df, ["g"], "v", targets, buckets=16).collect()}
+        want = {g: sorted(vs)[max(1, math.ceil(q * len(vs))) - 1] for g, vs in groups.items()}
+        assert got == want
