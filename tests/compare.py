@@ -77,7 +77,11 @@ def compare(spark_df, folder: str, sql: str, digits: int = 6) -> tuple[int, int,
     dates = {f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"}
     got = spark_df.toPandas()
     want = duckdb_result(folder, sql)
-    cols = list(got.columns)
+    missing = [c for c in want.columns if c not in got.columns]
+    if missing:
+        raise AssertionError(f"reference columns not in the result: {missing}")
+    cols = [c for c in got.columns if c in want.columns]
+    got = got[cols]
     want = want[cols]
     a, b = rows(got, cols, digits, dates), rows(want, cols, digits, dates)
     diff = list((a - b).items())[:3] + list((b - a).items())[:3]
