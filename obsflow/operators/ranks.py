@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 65536
 
 
 def _same(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -29,7 +29,8 @@ def rank_select(
     value_col: str,
     targets: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
-    levels: int = 2,
+    levels: int = 1,
+    bucket_width: float | None = None,
 ) -> DataFrame:
     """Value at a 1-based ascending rank per group.
 
@@ -37,21 +38,27 @@ def rank_select(
     of their own and NULL values are ignored. Returns ``group_cols`` and ``value``.
     Each level narrows every group to the one bucket holding its rank (``buckets`` ** ``levels``
     buckets in all); a bucket whose values are all equal is answered without sorting.
+    Between levels the small per-group result is checkpointed, which keeps the plan from
+    repeating earlier levels. With ``bucket_width`` the first level uses the fixed grid
+    ``floor(value / bucket_width)`` instead of splitting each group's range, which saves
+    a pass over the data.
     """
     cand = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("v"))
     want = _renamed(targets.select(*group_cols, F.col("target_rank").alias("rank")), group_cols)
-    present = cand.select(*group_cols).distinct()
-    want = present.join(want, _same(present, want, group_cols)).select(*group_cols, "rank")
+    want = want.select(*[F.col(f"g_{c}").alias(c) for c in group_cols], "rank")
     done = None
-    for _ in range(levels):
-        ranges = _renamed(cand.groupBy(*group_cols).agg(F.min("v").alias("lo"), F.max("v").alias("hi")), group_cols)
-        span = F.col("hi") - F.col("lo")
-        bucket = F.when(span <= 0, F.lit(0)).otherwise(
-            F.least(F.floor((F.col("v") - F.col("lo")) / span * buckets), F.lit(buckets - 1))
-        ).cast("int")
-        keyed = cand.join(ranges, _same(cand, ranges, group_cols)).select(
-            *group_cols, "v", bucket.alias("b"), "lo", "hi"
-        )
+    for level in range(levels):
+        if level == 0 and bucket_width:
+            keyed = cand.select(*group_cols, "v", F.floor(F.col("v") / F.lit(float(bucket_width))).alias("b"))
+        else:
+            ranges = _renamed(
+                cand.groupBy(*group_cols).agg(F.min("v").alias("lo"), F.max("v").alias("hi")), group_cols
+            )
+            span = F.col("hi") - F.col("lo")
+            bucket = F.when(span <= 0, F.lit(0)).otherwise(
+                F.least(F.floor((F.col("v") - F.col("lo")) / span * buckets), F.lit(buckets - 1))
+            ).cast("long")
+            keyed = cand.join(ranges, _same(cand, ranges, group_cols)).select(*group_cols, "v", bucket.alias("b"))
         hist = keyed.groupBy(*group_cols, "b").agg(
             F.count(F.lit(1)).alias("n"), F.min("v").alias("b_lo"), F.max("v").alias("b_hi")
         )
@@ -62,7 +69,8 @@ def rank_select(
             (F.col("before") < F.col("rank")) & (F.col("upto") >= F.col("rank"))
         ).select(*group_cols, F.col("b").alias("hit_b"), (F.col("rank") - F.col("before")).alias("rank"),
                  "b_lo", "b_hi")
-        hit = _checkpointed(hit)
+        if levels > 1:
+            hit = hit.checkpoint(eager=True)
         settled = hit.where(F.col("b_lo") == F.col("b_hi")).select(*group_cols, F.col("b_lo").alias("value"))
         open_hits = _renamed(hit.where(F.col("b_lo") != F.col("b_hi")), group_cols)
         cand = keyed.join(open_hits, _same(keyed, open_hits, group_cols) & (keyed["b"] == open_hits["hit_b"])).select(
@@ -76,6 +84,3 @@ def rank_select(
     picked = ranked.withColumn("pos", F.row_number().over(wr)).where(F.col("pos") == F.col("rank"))
     return done.unionByName(picked.select(*group_cols, F.col("v").alias("value")))
 
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df

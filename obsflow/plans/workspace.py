@@ -36,5 +36,5 @@ class Workspace:
         name = self.name(kind)
         tables.create_table(self.spark, name, layout, self.path(kind))
         if seed is not None:
-            tables.append(self.spark, seed, name, layout)
+            tables.append(self.spark, seed, name, layout, bulk=True)
         return name

@@ -133,10 +133,29 @@ def _sorted_for_write(df: DataFrame, layout: TableLayout) -> DataFrame:
     return df
 
 
-def append(spark: SparkSession, df: DataFrame, name: str, layout: TableLayout, evolve: bool = False) -> None:
-    """Append a batch by column name (``INSERT INTO``), adding new columns when ``evolve``."""
+def _spread_for_bulk_write(df: DataFrame, layout: TableLayout, tasks_per_partition: int) -> DataFrame:
+    # A bulk load spans many dates: give each date several writer tasks, chosen by a hash
+    # of the row (deterministic, so a retried task rewrites exactly the same rows).
+    hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in hashable]), F.lit(tasks_per_partition))
+    return df.repartition(layout.partition_column, salt).sortWithinPartitions(layout.partition_column)
+
+
+def append(
+    spark: SparkSession, df: DataFrame, name: str, layout: TableLayout, evolve: bool = False,
+    bulk: bool = False, tasks_per_partition: int = 4,
+) -> None:
+    """Append a batch by column name (``INSERT INTO``), adding new columns when ``evolve``.
+
+    ``bulk`` is for large loads covering many dates (a backfill or a table copy): rows are
+    redistributed so each date is written by ``tasks_per_partition`` tasks in parallel.
+    """
     aligned = align_to_table(spark, df, name, layout, evolve=evolve)
-    _sorted_for_write(aligned, layout).write.insertInto(name, overwrite=False)
+    if bulk and layout.partition_column:
+        out = _spread_for_bulk_write(aligned, layout, tasks_per_partition)
+    else:
+        out = _sorted_for_write(aligned, layout)
+    out.write.insertInto(name, overwrite=False)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, layout: TableLayout) -> None:

@@ -27,6 +27,8 @@ def test_rank_select_matches_sorting(spark):
         targets = spark.createDataFrame(
             [(g, max(1, math.ceil(q * len(vs)))) for g, vs in groups.items()], "g string, target_rank long"
         )
-        got = {r.g: r.value for r in rank_select(df, ["g"], "v", targets, buckets=16).collect()}
         want = {g: sorted(vs)[max(1, math.ceil(q * len(vs))) - 1] for g, vs in groups.items()}
-        assert got == want
+        for levels, width in ((1, None), (2, None), (1, 0.5), (2, 10.0)):
+            got = {r.g: r.value for r in rank_select(df, ["g"], "v", targets, buckets=16, levels=levels,
+                                                    bucket_width=width).collect()}
+            assert got == want
