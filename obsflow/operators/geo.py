@@ -61,15 +61,17 @@ def nearest_locations(locations: DataFrame, k: int = 5, start_cell: float = 2.0
     outside the 27 cells searched.
     """
     pts = locations.where(valid_coordinates()).select("location_id", "latitude", "longitude")
-    w = Window.partitionBy("latitude", "longitude").orderBy("location_id")
-    coords = (
-        pts.withColumn("pos", F.row_number().over(w))
-        .groupBy("latitude", "longitude")
-        .agg(
-            F.count(F.lit(1)).alias("members"),
-            F.array_sort(F.collect_list(F.when(F.col("pos") <= k + 1, F.col("location_id")))).alias("ids"),
-        )
-    )
+    # The k + 1 smallest ids of each coordinate, in two bounded steps: per (coordinate,
+    # salt) slice, then over the at most 256 * (k + 1) survivors of a coordinate.
+    spot = ["latitude", "longitude"]
+    salted = pts.withColumn("salt", F.pmod(F.xxhash64("location_id"), F.lit(256)))
+    first = salted.withColumn(
+        "pos", F.row_number().over(Window.partitionBy(*spot, "salt").orderBy("location_id"))
+    ).where(F.col("pos") <= k + 1)
+    smallest = first.withColumn(
+        "pos", F.row_number().over(Window.partitionBy(*spot).orderBy("location_id"))
+    ).where(F.col("pos") <= k + 1).groupBy(*spot).agg(F.array_sort(F.collect_list("location_id")).alias("ids"))
+    coords = pts.groupBy(*spot).agg(F.count(F.lit(1)).alias("members")).join(smallest, spot)
     coords = _with_xyz(coords).withColumn("cid", F.monotonically_increasing_id())
     coords = _checkpointed(coords)
     total = pts.count()
