@@ -136,13 +136,21 @@ def _chord_for_km(km: float) -> float:
 
 
 def proximity_links(locations: DataFrame, km: float) -> DataFrame:
-    """Edges (u, v) between valid places at most ``km`` apart, plus a star per grid cell.
+    """Edges (u, v) whose connected components are those of "at most ``km`` apart".
 
-    Cells have a diagonal of exactly ``km`` (as a chord), so all places of one cell are
-    linked through the cell's smallest id without listing their pairs; only places of
-    different cells are compared, and only across the 26 neighbouring cells.
+    Places on one spot form a star around the spot's smallest id. Grid cells have a
+    diagonal of exactly ``km`` (as a chord), so all spots of one cell are linked through
+    the cell's smallest id without listing their pairs; only spots of different cells
+    are compared, and only across neighbouring cells.
     """
-    pts = _with_xyz(locations.where(valid_coordinates()).select("location_id", "latitude", "longitude"))
+    valid = locations.where(valid_coordinates()).select("location_id", "latitude", "longitude")
+    # Places on one spot are linked to the spot's smallest id; only that one id per
+    # distinct coordinate takes part in the grid comparisons below.
+    reps = valid.groupBy("latitude", "longitude").agg(F.min("location_id").alias("rep"))
+    same_spot = valid.join(reps, ["latitude", "longitude"]).where(F.col("location_id") != F.col("rep")).select(
+        F.col("location_id").alias("u"), F.col("rep").alias("v")
+    )
+    pts = _with_xyz(reps.select(F.col("rep").alias("location_id"), "latitude", "longitude"))
     h = _chord_for_km(km) / math.sqrt(3.0) * (1 - 1e-12)
     cells = _checkpointed(_cells(pts, h))
     star_root = cells.groupBy("cx", "cy", "cz").agg(F.min("location_id").alias("root"))
@@ -163,7 +171,7 @@ def proximity_links(locations: DataFrame, km: float) -> DataFrame:
     cross = q.join(r, (q.nx == r.cx) & (q.ny == r.cy) & (q.nz == r.cz)).where(
         haversine_km("ulat", "ulon", "vlat", "vlon") <= km
     ).select("u", "v")
-    return stars.unionByName(cross)
+    return same_spot.unionByName(stars).unionByName(cross)
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
