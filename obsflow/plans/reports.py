@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow.operators import curate, fetch_reports, quality, rankings, sketches, stats, timeseries
 from obsflow.sources import responses as resp
 from obsflow.sources.folder import read
-from obsflow.sources.locations import valid_locations
 
 
 def _curated(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +166,16 @@ def run_city_coverage(spark, root):
 
 # Responses and locations.
 def run_location_table(spark, root):
-    return valid_locations(_locations(spark, root))
+    """Pollable locations; the rejected ones are written, with their reason, to a run folder."""
+    from obsflow.session import run_dir
+    from obsflow.sources.locations import split_locations
+
+    valid, rejected = split_locations(_locations(spark, root))
+    folder = run_dir(spark, "rejected-locations")
+    rejected.write.parquet(folder)
+    counts = {r.reason: r["count"] for r in spark.read.parquet(folder).groupBy("reason").count().collect()}
+    print({"rejected_locations": counts, "folder": folder})
+    return valid
 
 
 def run_dedup_responses(spark, root):

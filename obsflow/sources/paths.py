@@ -24,3 +24,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging copies), once it is no longer needed."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -246,7 +246,11 @@ def upsert_by_key(
     merged.write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging)
     overwrite_partitions(spark, staged, name, layout)
-    return src.count()
+    rows = src.count()
+    from obsflow.sources.paths import remove_own
+
+    remove_own(spark, staging)
+    return rows
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:
