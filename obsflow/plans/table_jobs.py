@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.operators.curate import flatten_observations, unprocessed_rows
+from obsflow.operators.curate import unprocessed_rows
 from obsflow.operators.quality import split_invalid
 from obsflow.plans import layers
 from obsflow.plans.workspace import Workspace
