@@ -268,3 +268,19 @@ def city_coverage(curated: DataFrame) -> DataFrame:
         span.alias("days_in_range"),
         (F.col("days_observed") / span).cast("double").alias("coverage"),
     )
+
+
+def curated_freshness(curated: DataFrame, stale_hours: float = 6.0) -> DataFrame:
+    """Per label: newest observation and ingestion, and how many hours the label lags the
+    newest observation of the whole table; stale when it lags more than ``stale_hours``."""
+    newest = curated.select(F.max("weather_time")).scalar()
+    per = curated.where(F.col("weather_time").isNotNull()).groupBy("city").agg(
+        F.max("weather_time").alias("last_observation"),
+        F.max("ingestion_timestamp").alias("last_ingestion"),
+        F.count(F.lit(1)).alias("observations"),
+    )
+    behind = (F.unix_micros(newest) - F.unix_micros("last_observation")) / F.lit(3.6e9)
+    return per.select(
+        "city", "last_observation", "last_ingestion", "observations",
+        behind.alias("hours_behind"), (behind > F.lit(stale_hours)).alias("stale"),
+    )

@@ -214,3 +214,17 @@ def summary_drift(stored: DataFrame, curated: DataFrame) -> DataFrame:
         F.col("s_avg_temperature").alias("stored_avg_temperature"),
         F.col("f_avg_temperature").alias("fresh_avg_temperature"),
     ).where(F.col("status").isNotNull())
+
+
+def unit_normalized_observations(curated: DataFrame) -> DataFrame:
+    """Curated readings with temperature in °C and wind in km/h (NULL for unknown units),
+    flagging the rows whose values were converted."""
+    t, w = F.col("temperature"), F.col("wind_speed")
+    return curated.select(
+        "city", "weather_time", "ingestion_timestamp", "latitude", "longitude",
+        to_celsius(t, F.col("temperature_unit")).alias("temperature_c"),
+        "humidity",
+        to_kmh(w, F.col("wind_speed_unit")).alias("wind_speed_kmh"),
+        (t.isNotNull() & (F.col("temperature_unit") == "°F")).alias("temperature_converted"),
+        (w.isNotNull() & (F.col("wind_speed_unit") == "m/s")).alias("wind_converted"),
+    )

@@ -259,3 +259,7 @@ def run_reading_anomaly_model(spark, root):
     path = run_dir(spark, "anomaly-model") + "/model"
     fit_anomaly_model(curated).write.parquet(path)
     return score_readings(curated, spark.read.parquet(path))
+
+
+def run_curated_freshness(spark, root):
+    return quality.curated_freshness(_curated(spark, root))

@@ -42,3 +42,7 @@ def run_summary_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summary_drift(spark: SparkSession, root: str) -> DataFrame:
     return summarise.summary_drift(read(spark, root, "daily_summary"), read(spark, root, "weather_curated"))
+
+
+def run_unit_normalized_observations(spark: SparkSession, root: str) -> DataFrame:
+    return summarise.unit_normalized_observations(read(spark, root, "weather_curated"))
