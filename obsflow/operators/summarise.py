@@ -225,6 +225,6 @@ def unit_normalized_observations(curated: DataFrame) -> DataFrame:
         to_celsius(t, F.col("temperature_unit")).alias("temperature_c"),
         "humidity",
         to_kmh(w, F.col("wind_speed_unit")).alias("wind_speed_kmh"),
-        (t.isNotNull() & (F.col("temperature_unit") == "°F")).alias("temperature_converted"),
-        (w.isNotNull() & (F.col("wind_speed_unit") == "m/s")).alias("wind_converted"),
+        F.coalesce(t.isNotNull() & (F.col("temperature_unit") == "°F"), F.lit(False)).alias("temperature_converted"),
+        F.coalesce(w.isNotNull() & (F.col("wind_speed_unit") == "m/s"), F.lit(False)).alias("wind_converted"),
     )
