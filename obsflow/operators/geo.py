@@ -55,10 +55,13 @@ def nearest_locations(locations: DataFrame, k: int = 5, start_cell: float = 2.0
     """For each valid location, its ``k`` nearest other valid locations (haversine, ties by id).
 
     Places with identical coordinates are collapsed first (each coordinate keeps its
-    ``k + 1`` smallest ids), so a crowd on one spot costs no pairs. Coordinates then
-    search grids of growing cell size; a coordinate is settled at the first level where
-    enough neighbours lie within the cell size, which guarantees no closer place exists
-    outside the 27 cells searched.
+    ``k + 1`` smallest ids), so a crowd on one spot costs no pairs. Every coordinate is
+    then bucketed into grid cells at each of a few sizes ``h`` (``start_cell`` times
+    powers of ``growth``). Per-cell place counts give each coordinate the first size at
+    which its own cell holds enough places; those lie within ``sqrt(3) * h`` of it, so
+    at the next size (``growth * h``) the 27 cells around it contain every place that
+    can be among its nearest. One join at that size per coordinate finds them; no
+    coordinate is compared with places far away, and there are no iterations.
     """
     pts = locations.where(valid_coordinates()).select("location_id", "latitude", "longitude")
     # The k + 1 smallest ids of each coordinate, in two bounded steps: per (coordinate,
@@ -72,51 +75,50 @@ def nearest_locations(locations: DataFrame, k: int = 5, start_cell: float = 2.0
         "pos", F.row_number().over(Window.partitionBy(*spot).orderBy("location_id"))
     ).where(F.col("pos") <= k + 1).groupBy(*spot).agg(F.array_sort(F.collect_list("location_id")).alias("ids"))
     coords = pts.groupBy(*spot).agg(F.count(F.lit(1)).alias("members")).join(smallest, spot)
-    coords = _with_xyz(coords).withColumn("cid", F.monotonically_increasing_id())
-    coords = _checkpointed(coords)
-    total = pts.count()
+    coords = _checkpointed(_with_xyz(coords).withColumn("cid", F.monotonically_increasing_id()))
+    total = coords.agg(F.sum("members")).first()[0] or 0
     want_total = min(k, max(total - 1, 0))
+    sizes = [start_cell]
+    while sizes[-1] < 2.0:
+        sizes.append(sizes[-1] * growth)
+    top = len(sizes) - 1
+    size_of = F.element_at(F.array(*[F.lit(h) for h in sizes]), F.col("qlevel") + 1)
+    level_cells = F.array(*[
+        F.struct(F.lit(i).alias("level"), F.floor(F.col("x") / h).cast("long").alias("cx"),
+                 F.floor(F.col("y") / h).cast("long").alias("cy"), F.floor(F.col("z") / h).cast("long").alias("cz"))
+        for i, h in enumerate(sizes)
+    ])
+    placed = coords.select(
+        "cid", "x", "y", "z", "latitude", "longitude", "members", "ids", F.explode(level_cells).alias("c")
+    ).select("*", "c.level", "c.cx", "c.cy", "c.cz").drop("c")
+    counts = placed.groupBy("level", "cx", "cy", "cz").agg(F.sum("members").alias("in_cell"))
     need = F.greatest(F.lit(want_total) - (F.col("members") - 1), F.lit(0))
-    pending = coords.withColumn("need", need)
-    settled_parts = []
-    h = start_cell
-    while True:
-        last = h >= 2.0
-        todo = pending.where(F.col("need") > 0)
-        q = _neighbour_cells(_cells(todo, h)).select(
-            F.col("cid").alias("q"), "need", F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("z").alias("qz"),
-            F.col("latitude").alias("qlat"), F.col("longitude").alias("qlon"), "nx", "ny", "nz",
-        )
-        r = _cells(coords, h).select(
-            F.col("cid").alias("r"), F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("z").alias("rz"),
-            F.col("latitude").alias("rlat"), F.col("longitude").alias("rlon"), "ids", "cx", "cy", "cz",
-        )
-        pairs = q.join(r, (q.nx == r.cx) & (q.ny == r.cy) & (q.nz == r.cz)).where(F.col("q") != F.col("r"))
-        pairs = pairs.withColumn("chord", _chord("q", "r"))
-        if not last:
-            pairs = pairs.where(F.col("chord") <= h)
-        cand = pairs.select(
-            "q", "need", F.explode(F.slice("ids", 1, k)).alias("nid"),
-            haversine_km("qlat", "qlon", "rlat", "rlon").alias("d"),
-        )
-        wq = Window.partitionBy("q").orderBy("d", "nid")
-        ranked = cand.withColumn("pos", F.row_number().over(wq))
-        counts = cand.groupBy("q", "need").agg(F.count(F.lit(1)).alias("found"))
-        done = counts.where(F.col("found") >= F.col("need")) if not last else counts
-        picked = ranked.join(done.select("q"), "q", "left_semi").where(F.col("pos") <= F.col("need"))
-        settled = _checkpointed(
-            picked.groupBy("q").agg(F.array_sort(F.collect_list(F.struct("d", "nid"))).alias("ext"))
-        )
-        settled_parts.append(settled)
-        if last:
-            break
-        pending = _checkpointed(pending.join(settled.select(F.col("q").alias("cid")), "cid", "left_anti"))
-        if pending.where(F.col("need") > 0).isEmpty():
-            break
-        h *= growth
-    ext = settled_parts[0]
-    for part in settled_parts[1:]:
-        ext = ext.unionByName(part)
+    own = placed.join(counts, ["level", "cx", "cy", "cz"]).withColumn("need", need)
+    # First size at which the own cell holds the coordinate and ``need`` other places.
+    search = own.where(F.col("need") > 0).groupBy("cid", "need").agg(
+        F.min(F.when(F.col("in_cell") - F.col("members") >= F.col("need"), F.col("level"))).alias("enough")
+    ).select("cid", "need", F.least(F.coalesce(F.col("enough") + 1, F.lit(top)), F.lit(top)).alias("level"))
+    q = placed.join(search, ["cid", "level"]).select(
+        F.col("cid").alias("q"), "need", F.col("level").alias("qlevel"), F.col("x").alias("qx"), F.col("y").alias("qy"),
+        F.col("z").alias("qz"), F.col("latitude").alias("qlat"), F.col("longitude").alias("qlon"), "cx", "cy", "cz",
+    )
+    q = _neighbour_cells(q).drop("cx", "cy", "cz")
+    r = placed.select(
+        F.col("cid").alias("r"), F.col("x").alias("rx"), F.col("y").alias("ry"), F.col("z").alias("rz"),
+        F.col("latitude").alias("rlat"), F.col("longitude").alias("rlon"), "ids", "level", "cx", "cy", "cz",
+    )
+    pairs = q.join(r, (q.qlevel == r.level) & (q.nx == r.cx) & (q.ny == r.cy) & (q.nz == r.cz)).where(
+        F.col("q") != F.col("r")
+    )
+    in_reach = (_chord("q", "r") <= size_of) | (F.col("qlevel") == F.lit(top))
+    cand = pairs.where(in_reach).select(
+        "q", "need", F.explode(F.slice("ids", 1, k)).alias("nid"),
+        haversine_km("qlat", "qlon", "rlat", "rlon").alias("d"),
+    )
+    wq = Window.partitionBy("q").orderBy("d", "nid")
+    ext = cand.withColumn("pos", F.row_number().over(wq)).where(F.col("pos") <= F.col("need")).groupBy("q").agg(
+        F.array_sort(F.collect_list(F.struct("d", "nid"))).alias("ext")
+    )
     per_coord = coords.join(ext.withColumnRenamed("q", "cid"), "cid", "left")
     members = pts.join(per_coord.select("latitude", "longitude", "ids", "ext"), ["latitude", "longitude"])
     mates = F.transform(
