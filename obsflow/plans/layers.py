@@ -99,6 +99,8 @@ def ingest_raw(
     successes = attempts.where(F.col("ok")).drop("ok")
     report = StepReport("ingest_raw")
     if successes.isEmpty():
+        failures = _not_yet_recorded(spark, failures, failures_path).checkpoint(eager=True) \
+            if _has_checkpoint(spark) else _not_yet_recorded(spark, failures, failures_path)
         failed = failures.count()
         if failed:
             failures.write.mode("append").parquet(failures_path)
@@ -114,6 +116,9 @@ def ingest_raw(
         "latitude", "longitude", "timezone", "timezone_abbreviation", "utc_offset_seconds", "api_version",
         *[f.name for f in extra.fields],
     )
+    # A rerun of the same landed batch (after a failure part-way) must not add its rows twice.
+    rows = _not_yet_ingested(spark, rows, raw_table)
+    failures = _not_yet_recorded(spark, failures, failures_path)
     failed_obs = Observation("failures")
     failures.observe(failed_obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(failures_path)
     added = Observation("raw_added")
@@ -129,6 +134,29 @@ def ingest_raw(
     return report
 
 
+def _not_yet_ingested(spark: SparkSession, rows: DataFrame, raw_table: str) -> DataFrame:
+    """Rows whose (city, ingestion_timestamp) is not in the raw table yet; only the raw
+    partitions of the batch's ingestion dates are read."""
+    existing = tables.read_table(spark, raw_table)
+    keys = existing.select("city", "ingestion_timestamp", *(["ingestion_date"] if "ingestion_date" in existing.columns else []))
+    if "ingestion_date" in keys.columns:
+        dates = rows.select(F.to_date("ingestion_timestamp").alias("ingestion_date")).distinct()
+        keys = keys.join(dates, "ingestion_date", "left_semi")
+    keys = keys.select(F.col("city").alias("k_city"), F.col("ingestion_timestamp").alias("k_ts"))
+    cond = (rows["city"] == keys["k_city"]) & (rows["ingestion_timestamp"] == keys["k_ts"])
+    return rows.join(keys, cond, "left_anti")
+
+
+def _not_yet_recorded(spark: SparkSession, failures: DataFrame, failures_path: str) -> DataFrame:
+    """Failed attempts whose response_id is not in the failures output yet."""
+    from obsflow.sources.paths import path_exists
+
+    if not path_exists(spark, failures_path):
+        return failures
+    seen = spark.read.parquet(failures_path).select(F.col("response_id").alias("seen_id"))
+    return failures.join(seen, failures["response_id"] == seen["seen_id"], "left_anti")
+
+
 def _has_checkpoint(spark: SparkSession) -> bool:
     return bool(spark.sparkContext.getCheckpointDir())
 

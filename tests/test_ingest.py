@@ -90,3 +90,14 @@ def test_dedup_responses_keeps_retries(spark):
     landed = _landed(spark).unionByName(responses_frame(spark, [(12, 4, "Dogwood", 200, body(), None, AT)]))
     assert resp.dedup_responses(landed).count() == 12
     assert resp.dedup_responses(landed).where(F.col("location_id") == 4).count() == 2
+
+
+def test_rerunning_a_batch_adds_nothing(spark):
+    ws = Workspace(spark, "rerun")
+    raw = ws.table("raw", RAW_LAYOUT)
+    landed = _landed(spark)
+    layers.ingest_raw(spark, landed, raw, ws.path("failures"))
+    again = layers.ingest_raw(spark, landed, raw, ws.path("failures"))
+    assert again.counts["raw_rows_added"] == 0 and again.counts["failed"] == 0
+    assert tables.read_table(spark, raw).count() == 3
+    assert spark.read.parquet(ws.path("failures")).count() == 8
