@@ -60,6 +60,20 @@ LATEST_LAYOUT = TableLayout(
 )
 
 
+def dedup_attempts(stream: DataFrame, copy_delay: str | None = None) -> DataFrame:
+    """Drop copies of a response_id across micro-batches.
+
+    By default every seen id stays in the state store, since copies may land long after
+    the original. With ``copy_delay`` (say "6 hours") the state only covers that span of
+    fetch time: ids are forgotten once the watermark passes them, which bounds the state
+    but lets a copy arriving later than ``copy_delay`` through again, and Spark drops
+    rows older than the watermark.
+    """
+    if copy_delay is None:
+        return stream.dropDuplicates(["response_id"])
+    return stream.withWatermark("fetched_at", copy_delay).dropDuplicatesWithinWatermark(["response_id"])
+
+
 def use_disk_backed_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint) unless
     the session already chose a state store."""
@@ -77,6 +91,7 @@ def stream_ingest_raw(
     checkpoint: str,
     source: str = layers.DEFAULT_SOURCE,
     max_files_per_trigger: int | None = None,
+    copy_delay: str | None = None,
 ) -> None:
     """Landed responses to the raw table as they arrive.
 
@@ -85,7 +100,7 @@ def stream_ingest_raw(
     failures output, append by name) exactly once.
     """
     use_disk_backed_state(spark)
-    stream = read_landing(spark, landing, RESPONSES, max_files_per_trigger).dropDuplicates(["response_id"])
+    stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger), copy_delay)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         layers.ingest_raw(batch.sparkSession, batch, raw_table, failures_path, source)
@@ -249,7 +264,8 @@ def stream_latest_conditions(
 
 
 def stream_dedup_responses(
-    spark: SparkSession, landing: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    copy_delay: str | None = None,
 ) -> None:
     """Landed responses passed on once per response_id into a Parquet folder.
 
@@ -257,7 +273,7 @@ def stream_dedup_responses(
     exactly once, so copies in later micro-batches or after a restart are not emitted.
     """
     use_disk_backed_state(spark)
-    stream = read_landing(spark, landing, RESPONSES, max_files_per_trigger).dropDuplicates(["response_id"])
+    stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger), copy_delay)
     run_to_end(stream.writeStream.format("parquet").option("path", out_path), checkpoint)
 
 

@@ -112,3 +112,12 @@ def test_stream_curate_produces_each_raw_row_once(spark, scratch_dir):
     got = _sorted(tuple(r) for r in tables.read_table(spark, cur, CURATED_LAYOUT).select(*cols).collect())
     want = _sorted(tuple(r) for r in flatten_observations(a.unionByName(b)).select(*cols).collect())
     assert got == want
+
+
+def test_dedup_with_bounded_state_drops_close_copies(spark, scratch_dir):
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    _batch(spark, range(0, 10)).write.parquet(f"{landing}/f1")
+    _batch(spark, range(5, 12)).write.parquet(f"{landing}/f2")
+    jobs.stream_dedup_responses(spark, landing, out, ck, max_files_per_trigger=1, copy_delay="6 hours")
+    ids = sorted(r.response_id for r in spark.read.parquet(out).collect())
+    assert ids == list(range(12))
