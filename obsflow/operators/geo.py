@@ -137,43 +137,84 @@ def _chord_for_km(km: float) -> float:
     return 2.0 * math.sin(km / EARTH_RADIUS_KM / 2.0)
 
 
-def proximity_links(locations: DataFrame, km: float) -> DataFrame:
+def proximity_links(locations: DataFrame, km: float, sub: int = 4) -> DataFrame:
     """Edges (u, v) whose connected components are those of "at most ``km`` apart".
 
     Places on one spot form a star around the spot's smallest id. Grid cells have a
     diagonal of exactly ``km`` (as a chord), so all spots of one cell are linked through
-    the cell's smallest id without listing their pairs; only spots of different cells
-    are compared, and only across neighbouring cells.
+    the cell's smallest id without listing their pairs. Nearby cells are compared through
+    their occupied sub-cells (``sub`` per axis, so at most ``sub ** 6`` sub-cell pairs per
+    cell pair): if some pair of occupied sub-cells lies within ``km`` everywhere, the two
+    cells are linked outright; only when none does are the spots of sub-cell pairs that
+    may come within ``km`` compared one by one.
     """
     valid = locations.where(valid_coordinates()).select("location_id", "latitude", "longitude")
-    # Places on one spot are linked to the spot's smallest id; only that one id per
-    # distinct coordinate takes part in the grid comparisons below.
     reps = valid.groupBy("latitude", "longitude").agg(F.min("location_id").alias("rep"))
     same_spot = valid.join(reps, ["latitude", "longitude"]).where(F.col("location_id") != F.col("rep")).select(
         F.col("location_id").alias("u"), F.col("rep").alias("v")
     )
+    reach_chord = _chord_for_km(km)
+    h = reach_chord / math.sqrt(3.0) * (1 - 1e-12)
+    step = h / sub
     pts = _with_xyz(reps.select(F.col("rep").alias("location_id"), "latitude", "longitude"))
-    h = _chord_for_km(km) / math.sqrt(3.0) * (1 - 1e-12)
-    cells = _checkpointed(_cells(pts, h))
-    star_root = cells.groupBy("cx", "cy", "cz").agg(F.min("location_id").alias("root"))
-    stars = cells.join(star_root, ["cx", "cy", "cz"]).where(F.col("location_id") != F.col("root")).select(
+    pts = pts.withColumns({
+        "sx": F.floor(F.col("x") / step).cast("long"),
+        "sy": F.floor(F.col("y") / step).cast("long"),
+        "sz": F.floor(F.col("z") / step).cast("long"),
+    }).withColumns({
+        "cx": F.floor(F.col("sx") / sub).cast("long"),
+        "cy": F.floor(F.col("sy") / sub).cast("long"),
+        "cz": F.floor(F.col("sz") / sub).cast("long"),
+    })
+    pts = _checkpointed(pts)
+    cell = ["cx", "cy", "cz"]
+    roots = pts.groupBy(*cell).agg(F.min("location_id").alias("root"))
+    stars = pts.join(roots, cell).where(F.col("location_id") != F.col("root")).select(
         F.col("location_id").alias("u"), F.col("root").alias("v")
     )
-    reach = int(math.ceil(_chord_for_km(km) / h))
+    occupied = pts.select(*cell, "sx", "sy", "sz").distinct()
+    reach = int(math.ceil(reach_chord / h))
     offs = [(a, b, c) for a in range(-reach, reach + 1) for b in range(-reach, reach + 1) for c in range(-reach, reach + 1)
             if (a, b, c) > (0, 0, 0)]
     arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in offs])
-    q = cells.withColumn("o", F.explode(arr)).select(
-        F.col("location_id").alias("u"), F.col("latitude").alias("ulat"), F.col("longitude").alias("ulon"),
+    left = occupied.withColumn("o", F.explode(arr)).select(
+        *[F.col(c).alias(f"l{c}") for c in ("cx", "cy", "cz", "sx", "sy", "sz")],
         (F.col("cx") + F.col("o.a")).alias("nx"), (F.col("cy") + F.col("o.b")).alias("ny"),
         (F.col("cz") + F.col("o.c")).alias("nz"),
     )
-    r = cells.select(F.col("location_id").alias("v"), F.col("latitude").alias("vlat"),
-                     F.col("longitude").alias("vlon"), "cx", "cy", "cz")
-    cross = q.join(r, (q.nx == r.cx) & (q.ny == r.cy) & (q.nz == r.cz)).where(
-        haversine_km("ulat", "ulon", "vlat", "vlon") <= km
+    right = occupied.select(*[F.col(c).alias(f"r{c}") for c in ("cx", "cy", "cz", "sx", "sy", "sz")])
+    sub_pairs = left.join(
+        right, (left.nx == right.rcx) & (left.ny == right.rcy) & (left.nz == right.rcz)
+    )
+
+    def gap(a, b):
+        return F.greatest(F.abs(F.col(a) - F.col(b)) - 1, F.lit(0)) * F.lit(step)
+
+    def span(a, b):
+        return (F.abs(F.col(a) - F.col(b)) + 1) * F.lit(step)
+
+    near2 = gap("lsx", "rsx") ** 2 + gap("lsy", "rsy") ** 2 + gap("lsz", "rsz") ** 2
+    far2 = span("lsx", "rsx") ** 2 + span("lsy", "rsy") ** 2 + span("lsz", "rsz") ** 2
+    sub_pairs = sub_pairs.withColumns({
+        "certain": far2 <= F.lit((reach_chord * (1 - 1e-9)) ** 2),
+        "possible": near2 <= F.lit((reach_chord * (1 + 1e-9)) ** 2),
+    }).where("possible")
+    pair_key = ["lcx", "lcy", "lcz", "rcx", "rcy", "rcz"]
+    verdict = sub_pairs.groupBy(*pair_key).agg(F.max(F.col("certain").cast("int")).alias("linked"))
+    l_roots = roots.select(*[F.col(c).alias(f"l{c}") for c in cell], F.col("root").alias("u"))
+    r_roots = roots.select(*[F.col(c).alias(f"r{c}") for c in cell], F.col("root").alias("v"))
+    linked_cells = verdict.where(F.col("linked") == 1).join(l_roots, ["lcx", "lcy", "lcz"]).join(
+        r_roots, ["rcx", "rcy", "rcz"]
     ).select("u", "v")
-    return same_spot.unionByName(stars).unionByName(cross)
+    unsure = sub_pairs.join(verdict.where(F.col("linked") == 0).select(*pair_key), pair_key, "left_semi")
+    lp = pts.select(F.col("location_id").alias("u"), F.col("latitude").alias("ulat"), F.col("longitude").alias("ulon"),
+                    *[F.col(c).alias(f"l{c}") for c in ("sx", "sy", "sz")])
+    rp = pts.select(F.col("location_id").alias("v"), F.col("latitude").alias("vlat"), F.col("longitude").alias("vlon"),
+                    *[F.col(c).alias(f"r{c}") for c in ("sx", "sy", "sz")])
+    checked = unsure.select("lsx", "lsy", "lsz", "rsx", "rsy", "rsz").join(lp, ["lsx", "lsy", "lsz"]).join(
+        rp, ["rsx", "rsy", "rsz"]
+    ).where(haversine_km("ulat", "ulon", "vlat", "vlon") <= km).select("u", "v")
+    return same_spot.unionByName(stars).unionByName(linked_cells).unionByName(checked)
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -29,6 +29,12 @@ def _places():
     for k in range(6):  # a chain of hops 1.5 km apart
         i += 1
         rows.append((i, "chain", 40.0 + k * 1.5 / 111.2, 0.0))
+    for _ in range(150):  # a crowd of distinct spots within a few kilometres
+        i += 1
+        rows.append((i, "crowd", -33.9 + rnd.uniform(-0.03, 0.03), 18.4 + rnd.uniform(-0.03, 0.03)))
+    for _ in range(30):  # sparse places near the crowd, some just over 2 km apart
+        i += 1
+        rows.append((i, "fringe", -33.9 + rnd.uniform(-0.2, 0.2), 18.4 + rnd.uniform(-0.2, 0.2)))
     rows += [(900, None, None, 5.0), (901, "bad", 95.0, 5.0), (902, "edge", 0.0, 180.0)]
     return rows
 
