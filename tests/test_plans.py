@@ -38,3 +38,17 @@ def test_unprocessed_rows_reads_only_keys_of_curated(spark, data_dir):
     df = unprocessed_rows(read(spark, root, "weather_raw"), read(spark, root, "weather_curated"))
     plan = _plan(df)
     assert "ReadSchema: struct<city:string,ingestion_timestamp:timestamp>" in plan
+
+
+def test_refresh_on_partitioned_curated_reads_one_partition(spark, data_dir):
+    from obsflow.plans.workspace import Workspace
+    from obsflow.sources import tables
+    from obsflow.sources.tables import CURATED_LAYOUT
+
+    ws = Workspace(spark, "plan-refresh")
+    cur = ws.table("curated", CURATED_LAYOUT, read(spark, os.path.join(data_dir, "sf0.001"), "weather_curated"))
+    df = latest_day_summary(tables.read_table(spark, cur))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(weather_date" in plan and "Subquery" in plan
+    assert "ReadSchema: struct<>" in plan or "ReadSchema: struct<city" in plan
