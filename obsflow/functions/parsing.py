@@ -15,14 +15,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def reading_double(value: Column | str) -> Column:
-    """A reading's text as a double; NULL when missing or not a number ('n/a')."""
-    return _col(value).try_cast("double")
+def reading_double(value: Column | str, strict: bool = False) -> Column:
+    """A reading's text as a double; NULL when missing or not a number ('n/a').
 
+    ``strict`` casts instead, which fails the query on malformed text under ANSI mode.
+    """
+    return _col(value).cast("double") if strict else _col(value).try_cast("double")
 
-def reading_int(value: Column | str) -> Column:
-    """A reading's text as a number truncated toward zero ('65.0' and '65.7' give 65)."""
-    return reading_double(value).try_cast("int")
+
+def reading_int(value: Column | str, strict: bool = False) -> Column:
+    """A reading's text as a number truncated toward zero ('65.0' and '65.7' give 65).
+
+    ``strict`` casts the text straight to int, so '65.0' and 'x' fail under ANSI mode.
+    """
+    return _col(value).cast("int") if strict else reading_double(value).try_cast("int")
 
 
 def wall_time_pattern(value: Column | str) -> Column:
@@ -30,9 +36,14 @@ def wall_time_pattern(value: Column | str) -> Column:
     return _col(value).rlike(WALL_TIME_REGEX)
 
 
-def observation_time(value: Column | str) -> Column:
-    """Wall time text read as an instant in the session zone (UTC); NULL when malformed."""
+def observation_time(value: Column | str, strict: bool = False) -> Column:
+    """Wall time text read as an instant in the session zone (UTC); NULL when malformed.
+
+    ``strict`` parses without the pattern guard, which fails on malformed text under ANSI mode.
+    """
     v = _col(value)
+    if strict:
+        return F.to_timestamp(v, WALL_TIME_FORMAT)
     return F.when(wall_time_pattern(v), F.try_to_timestamp(v, F.lit(WALL_TIME_FORMAT)))
 
 

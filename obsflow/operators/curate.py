@@ -9,13 +9,14 @@ from obsflow.functions.parsing import observation_time, reading_double, reading_
 from obsflow.schemas import CURATED, OBSERVATION_KEY
 
 
-def flatten_observations(raw: DataFrame, processed_at: Column | None = None) -> DataFrame:
+def flatten_observations(raw: DataFrame, processed_at: Column | None = None, strict: bool = False) -> DataFrame:
     """Project every raw row to the fifteen typed curated columns; no row is dropped.
 
     Readings come from the ``current`` map and units from ``current_units``; a
-    missing key, NULL value or non-numeric text gives NULL. Elevation and humidity
-    are truncated toward zero. ``weather_time`` is the written wall time read as
-    UTC. ``processed_at`` defaults to the query start time, shared by all rows.
+    missing key, NULL value or non-numeric text gives NULL (with ``strict``, malformed
+    text fails the query instead, under ANSI mode). Elevation and humidity are
+    truncated toward zero. ``weather_time`` is the written wall time read as UTC.
+    ``processed_at`` defaults to the query start time, shared by all rows.
     """
     cur, units = F.col("current"), F.col("current_units")
     stamp = processed_at if processed_at is not None else F.current_timestamp()
@@ -23,14 +24,14 @@ def flatten_observations(raw: DataFrame, processed_at: Column | None = None) ->
         F.col("city"),
         F.col("latitude").cast("double").alias("latitude"),
         F.col("longitude").cast("double").alias("longitude"),
-        F.col("elevation").try_cast("int").alias("elevation"),
-        reading_double(cur["temperature_2m"]).alias("temperature"),
+        (F.col("elevation").cast("int") if strict else F.col("elevation").try_cast("int")).alias("elevation"),
+        reading_double(cur["temperature_2m"], strict).alias("temperature"),
         units["temperature_2m"].alias("temperature_unit"),
-        reading_int(cur["relative_humidity_2m"]).alias("humidity"),
+        reading_int(cur["relative_humidity_2m"], strict).alias("humidity"),
         units["relative_humidity_2m"].alias("humidity_unit"),
-        reading_double(cur["wind_speed_10m"]).alias("wind_speed"),
+        reading_double(cur["wind_speed_10m"], strict).alias("wind_speed"),
         units["wind_speed_10m"].alias("wind_speed_unit"),
-        observation_time(cur["time"]).alias("weather_time"),
+        observation_time(cur["time"], strict).alias("weather_time"),
         F.col("timezone"),
         F.col("ingestion_timestamp").cast("timestamp").alias("ingestion_timestamp"),
         F.col("ingestion_source"),

@@ -52,3 +52,16 @@ def test_flatten_is_lenient(spark):
     assert rows["B"].weather_time is None and rows["B"].humidity == 65 and rows["B"].elevation == 9
     assert rows["C"].temperature == 10.0 and rows["C"].humidity is None
     assert rows["C"].weather_time.isoformat() == "2024-03-01T06:00:30"
+
+
+def test_strict_mode_fails_on_malformed_readings(spark):
+    import pytest
+
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    good = raw_frame(spark, [raw_row("A", "2024-03-01T06:00:05", "2024-03-01T06:00", "21.4", "65", "3.0")])
+    assert flatten_observations(good, strict=True).first().humidity == 65
+    for temp, hum, time in (("x", "65", "2024-03-01T06:00"), ("1.0", "65.0", "2024-03-01T06:00"),
+                            ("1.0", "65", "junk")):
+        bad = raw_frame(spark, [raw_row("A", "2024-03-01T06:00:05", time, temp, hum, "3.0")])
+        with pytest.raises(Exception):
+            flatten_observations(bad, strict=True).collect()

@@ -141,3 +141,31 @@ def test_export_replaces_only_written_days(spark, scratch_dir):
     back = layers.export_summary_files(spark, new, folder)
     got = sorted((r.city, r.weather_date.isoformat()) for r in back.collect())
     assert got == [("Alder", "2024-03-01"), ("Birch", "2024-03-02")]
+
+
+def test_append_resolves_columns_by_name_and_rejects_bad_types(spark):
+    from obsflow.sources.tables import SchemaMismatch
+
+    ws = Workspace(spark, "append")
+    cur = ws.table("curated", CURATED_LAYOUT)
+    frame = curated_frame(spark, [curated_row("Alder", "2024-03-01T06:00:00", 10.0, 80, 5.0)])
+    reordered = frame.select(*reversed(frame.columns)).drop("humidity_unit")
+    tables.append(spark, reordered, cur, CURATED_LAYOUT)
+    row = tables.read_table(spark, cur, CURATED_LAYOUT).first()
+    assert row.city == "Alder" and row.temperature == 10.0 and row.humidity_unit is None
+    wrong = frame.withColumn("temperature", F.lit("warm"))
+    with pytest.raises(SchemaMismatch):
+        tables.append(spark, wrong, cur, CURATED_LAYOUT)
+    assert tables.read_table(spark, cur).count() == 1
+
+
+def test_refresh_without_timed_rows_leaves_summary_unchanged(spark):
+    ws = Workspace(spark, "untimed")
+    cur = ws.table("curated", CURATED_LAYOUT, curated_frame(spark, [curated_row("Alder", None, 10.0, 80, 5.0)]))
+    stamp = dt.datetime(2024, 3, 2)
+    summ = ws.table("summary", SUMMARY_LAYOUT, summary_frame(spark, [
+        ("Alder", dt.date(2024, 3, 1), 1.0, 1.0, 1.0, 1.0, 1.0, stamp)]))
+    report = layers.refresh_summary(spark, cur, summ, ws.path("staging"))
+    assert report.counts["upserted"] == 0
+    rows = tables.read_table(spark, summ).collect()
+    assert len(rows) == 1 and rows[0].gold_processed_timestamp == stamp
