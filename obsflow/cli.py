@@ -13,6 +13,7 @@ not in the catalog yet. Prints the step's row counts as JSON.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--summary-table")
     p.add_argument("--summary-location")
     p.add_argument("--staging", help="folder for staged rewrites (summary layer)")
+    p.add_argument("--since", help="curate only raw rows ingested at or after this time (curated layer); "
+                                   "older gaps are then left for a full run")
     return p
 
 
@@ -61,8 +64,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         _require(args, "raw_table", "curated_table")
         if args.raw_location:
             tables.create_table(spark, args.raw_table, RAW_LAYOUT, args.raw_location)
+        since = dt.datetime.fromisoformat(args.since) if args.since else None
         report = layers.curate_incremental(spark, args.raw_table, args.curated_table,
-                                           curated_location=args.curated_location)
+                                           curated_location=args.curated_location, since=since)
     else:
         _require(args, "curated_table", "summary_table")
         if args.curated_location:
