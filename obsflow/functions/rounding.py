@@ -1,10 +1,11 @@
 """Exact means rounded half away from zero, independent of summation order.
 
 A rounded mean of doubles can flip on ties depending on how partial sums are
-combined across partitions. Values are summed as DECIMAL(20,9) (the decimal
-text of each double), which is exact and associative, and the rounding is done
-with integral division. A group holding a value that does not fit the decimal
-(NaN, infinities, magnitudes of 1e11 and more) falls back to the double mean.
+combined across partitions. Values are summed as whole millionths in BIGINT, which
+is exact and associative for readings with up to six decimals, and the rounding is
+done with integral division. A group holding a value that does not fit (NaN,
+infinities, magnitudes of 9e12 and more) or whose sum would overflow falls back to
+the double mean.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = "decimal(20,9)"
+_UNITS = 1_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -22,16 +23,16 @@ def _col(c: Column | str) -> Column:
 def exact_mean(value: Column | str, digits: int = 2) -> Column:
     """Aggregate: mean of non-NULL values rounded to ``digits`` decimals, ties away from zero."""
     v = _col(value)
-    as_decimal = v.try_cast(_DECIMAL)
-    total = F.sum(as_decimal)
+    units = F.round(v * F.lit(float(_UNITS))).try_cast("bigint")
+    total = F.try_sum(units)
     n = F.count(v)
-    scale = 10 ** digits
-    # floor(|total| * scale / n + 1/2), computed exactly as an integral division
-    steps = F.call_function("div", F.abs(total) * F.lit(2 * scale) + n, n * F.lit(2))
-    rounded = (F.signum(total) * steps / F.lit(float(scale))).cast("double")
+    per_step = _UNITS // (10 ** digits)
+    # floor(|total| / (n * per_step) + 1/2), computed exactly as an integral division
+    steps = F.call_function("div", F.abs(total) * F.lit(2) + n * F.lit(per_step), n * F.lit(2 * per_step))
+    rounded = (F.signum(total) * steps / F.lit(float(10 ** digits))).cast("double")
     return (
         F.when(n == 0, F.lit(None).cast("double"))
-        .when(F.count(as_decimal) == n, rounded)
+        .when((F.count(units) == n) & total.isNotNull(), rounded)
         .otherwise(F.round(F.avg(v), digits))
     )
 
