@@ -45,17 +45,22 @@ def unprocessed_rows(raw: DataFrame, curated: DataFrame, since=None) -> DataFram
     Identical raw rows are all kept and a NULL key part never matches, so such rows
     are returned on every run. ``since`` (a timestamp literal) optionally bounds both
     sides by ingestion time; it is off by default because it misses older gaps.
-    The curated side contributes only its key columns, and the join strategy is
-    left to the optimiser: the key side grows with history, so it is never forced
-    into a broadcast.
+
+    Only key columns are shuffled to find the missing keys; the wide raw rows are then
+    kept by a semi-join with that (normally small) key set, which adaptive execution
+    can broadcast once its size is known. The key side grows with history, so no
+    broadcast is forced.
     """
     keys = list(OBSERVATION_KEY)
     done = curated.select(*keys)
     if since is not None:
         raw = raw.where(F.col("ingestion_timestamp") >= F.lit(since))
         done = done.where(F.col("ingestion_timestamp") >= F.lit(since))
-    cond = [raw[k] == done[k] for k in keys]
-    return raw.join(done, cond, "left_anti").select(*raw.columns)
+    has_key = F.col("city").isNotNull() & F.col("ingestion_timestamp").isNotNull()
+    raw_keys = raw.where(has_key).select(*keys).distinct()
+    missing = raw_keys.join(done, [raw_keys[k] == done[k] for k in keys], "left_anti")
+    keyed = raw.where(has_key).join(missing, keys, "left_semi")
+    return raw.where(~has_key).unionByName(keyed).select(*raw.columns)
 
 
 CURATED_COLUMNS = [f.name for f in CURATED.fields]
