@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.schemas import CURATED, RAW, SUMMARY
+from obsflow.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -221,7 +222,7 @@ def upsert_by_key(
     part = layout.partition_column
     if part not in keys:
         raise ValueError("the partition column must be part of the upsert key")
-    shared_checkpoint_dir(spark)
+    shared_dir(spark)  # the source is checkpointed to the shared folder
     src = source.select(*layout.columns).checkpoint(eager=True)
     assert_unique_keys(src, keys, null_safe)
     touched = src.select(part).distinct()
@@ -253,11 +254,6 @@ def upsert_by_key(
     return rows
 
 
-def shared_checkpoint_dir(spark: SparkSession) -> str:
-    from obsflow.session import shared_dir
-
-    return shared_dir(spark)
-
 
 def merge_small_table(
     spark: SparkSession, source: DataFrame, path: str, layout: TableLayout, keys: list[str], staging_root: str

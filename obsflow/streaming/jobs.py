@@ -3,8 +3,6 @@ response de-duplication and the per-micro-batch summary refresh."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -275,7 +273,3 @@ def stream_dedup_responses(
     use_disk_backed_state(spark)
     stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger), copy_delay)
     run_to_end(stream.writeStream.format("parquet").option("path", out_path), checkpoint)
-
-
-def now() -> dt.datetime:
-    return layers.run_start()
