@@ -23,7 +23,7 @@ from obsflow.sources.responses import (
     KIND_TYPES,
     decode_bodies,
     dedup_responses,
-    infer_payload_schema,
+    body_field_kinds,
     is_success,
     isolate_failures,
 )
@@ -59,7 +59,7 @@ def discover_body_fields(successes: DataFrame) -> T.StructType:
     The result is one row per distinct field name, so it is small.
     """
     declared = {f.name: f.dataType.simpleString() for f in BODY_FIELDS.fields}
-    fields = infer_payload_schema(successes.withColumn("status", F.lit(200))).collect()
+    fields = body_field_kinds(successes).collect()
     extra = []
     for row in sorted(fields, key=lambda r: r["field"]):
         name, kind = row["field"], row["kind"]

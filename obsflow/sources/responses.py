@@ -93,7 +93,15 @@ def infer_payload_schema(responses: DataFrame) -> DataFrame:
     ok = dedup_responses(responses).where(
         F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_object("body")
     )
-    entries = ok.select("fetched_at", F.explode(F.from_json("body", "map<string,variant>")).alias("field", "value"))
+    return body_field_kinds(ok)
+
+
+def body_field_kinds(bodies: DataFrame) -> DataFrame:
+    """Field, kind, bodies and first_seen over rows whose ``body`` is a JSON object
+    (already de-duplicated and checked by the caller)."""
+    entries = bodies.select(
+        "fetched_at", F.explode(F.from_json("body", "map<string,variant>")).alias("field", "value")
+    )
     kinds = entries.select("field", "fetched_at", _kind(F.col("value")).alias("kind"))
     per = kinds.groupBy("field").agg(
         F.count(F.lit(1)).alias("bodies"),
