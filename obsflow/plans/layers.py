@@ -93,21 +93,19 @@ def ingest_raw(
     incompatible kind fails the batch before any write.
     """
     configure(spark)
-    attempts = dedup_responses(responses).withColumn("ok", is_success())
-    attempts = attempts.checkpoint(eager=True) if _has_checkpoint(spark) else attempts
+    tables.create_table(spark, raw_table, RAW_LAYOUT, raw_location)
+    attempts = _materialized(dedup_responses(responses).withColumn("ok", is_success()))
     failures = isolate_failures(attempts.drop("ok"))
     successes = attempts.where(F.col("ok")).drop("ok")
     report = StepReport("ingest_raw")
     if successes.isEmpty():
-        failures = _not_yet_recorded(spark, failures, failures_path).checkpoint(eager=True) \
-            if _has_checkpoint(spark) else _not_yet_recorded(spark, failures, failures_path)
+        failures = _materialized(_not_yet_recorded(spark, failures, failures_path))
         failed = failures.count()
         if failed:
             failures.write.mode("append").parquet(failures_path)
         report.counts = {"fetched": 0, "succeeded": 0, "failed": failed, "raw_rows_added": 0}
         return report
     extra = discover_body_fields(successes)
-    tables.create_table(spark, raw_table, RAW_LAYOUT, raw_location)
     decoded = decode_bodies(successes, extra)
     rows = decoded.select(
         "city", "current", "current_units", "elevation", "generationtime_ms",
@@ -157,8 +155,10 @@ def _not_yet_recorded(spark: SparkSession, failures: DataFrame, failures_path: s
     return failures.join(seen, failures["response_id"] == seen["seen_id"], "left_anti")
 
 
-def _has_checkpoint(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())
+def _materialized(df: DataFrame) -> DataFrame:
+    """Compute a batch once for the several writes that use it (a reliable checkpoint in
+    the shared folder when the session has one)."""
+    return df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df
 
 
 def curate_incremental(
