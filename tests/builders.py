@@ -1,4 +1,6 @@
-"""Small raw, curated and summary tables built row by row for tests."""
+"""Small raw, curated, summary and response tables built row by row for tests.
+
+All places, readings and bodies built here are made up for the tests."""
 
 import datetime as dt
 import json

@@ -42,6 +42,7 @@ def test_rounding_does_not_depend_on_partitioning(spark):
 
 
 def test_flatten_is_lenient(spark):
+    # Made-up raw rows with deliberately malformed readings ('n/a', 'junk', 'x').
     raw = raw_frame(spark, [
         raw_row("A", "2024-03-01T06:00:05", "2024-03-01T06:00", "n/a", "65.0", None, elevation=-9.9),
         raw_row("B", "2024-03-01T06:00:05", "junk", "21.4", "65.7", "3", elevation=9.9),
@@ -57,6 +58,7 @@ def test_flatten_is_lenient(spark):
 def test_strict_mode_fails_on_malformed_readings(spark):
     import pytest
 
+    # Made-up rows; the malformed values are deliberate.
     spark.conf.set("spark.sql.ansi.enabled", "true")
     good = raw_frame(spark, [raw_row("A", "2024-03-01T06:00:05", "2024-03-01T06:00", "21.4", "65", "3.0")])
     assert flatten_observations(good, strict=True).first().humidity == 65

@@ -14,6 +14,7 @@ def _hav(a, b):
 
 
 def _places():
+    # Made-up places: scattered points, a dense metro, a crowded spot, a chain, invalid rows.
     rnd = random.Random(3)
     rows = []
     i = 0
