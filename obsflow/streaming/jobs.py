@@ -206,7 +206,7 @@ def stream_failure_counts(
     """
     use_disk_backed_state(spark)
     tables.create_table(spark, counts_table, FAILURE_WINDOWS_LAYOUT)
-    stream = read_landing(spark, landing, RESPONSES, max_files_per_trigger).dropDuplicates(["response_id"])
+    stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger))
     counted = (
         stream.withColumn("ok", is_success())
         .groupBy("location_id", F.window("fetched_at", "1 hour").alias("w"))
