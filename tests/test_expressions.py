@@ -67,3 +67,17 @@ def test_strict_mode_fails_on_malformed_readings(spark):
         bad = raw_frame(spark, [raw_row("A", "2024-03-01T06:00:05", time, temp, hum, "3.0")])
         with pytest.raises(Exception):
             flatten_observations(bad, strict=True).collect()
+
+
+def test_freshness_flags_labels_behind_the_newest_observation(spark):
+    from obsflow.operators.quality import curated_freshness
+
+    # Made-up readings: one label current, one eight hours behind, one without a time.
+    cur = curated_frame(spark, [
+        curated_row("A", "2024-03-02T12:00:00", 1.0, 1, 1.0),
+        curated_row("B", "2024-03-02T04:00:00", 1.0, 1, 1.0),
+        curated_row("B", "2024-03-01T04:00:00", 1.0, 1, 1.0),
+        curated_row("C", None, 1.0, 1, 1.0),
+    ])
+    got = {r.city: (r.hours_behind, r.stale, r.observations) for r in curated_freshness(cur).collect()}
+    assert got == {"A": (0.0, False, 1), "B": (8.0, True, 2)}
