@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsflow.session import configure, run_dir
 from obsflow.sources.folder import table_path
@@ -14,6 +15,9 @@ from obsflow.sources.folder import table_path
 # Rows handed to Python at once: with texts of a megabyte a batch still fits a worker.
 BATCH_ROWS = 400
 
+# Rows of 64 bits in the bitmap that ``join_few`` broadcasts: a few megabytes, whatever the data.
+BITMAP_ROWS = 1 << 18
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -75,3 +79,38 @@ def map_text(df: DataFrame, text: str, start: Callable[[], Callable], columns: d
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=names)
 
     return source.mapInArrow(run, schema)
+
+
+def with_hint(df: DataFrame, side: DataFrame, on: dict[str, str]) -> DataFrame:
+    """Add ``__may``: false where no row of ``side`` has the row's key, true where one has it
+    (and for some others). ``on`` maps key columns of ``df`` to those of ``side``.
+
+    The keys of ``side`` are folded into a bitmap of fixed size, so it can be broadcast
+    however many they are; with very many, more rows are true.
+    """
+    def place(columns):
+        h = F.xxhash64(*columns)
+        return F.pmod(h, F.lit(BITMAP_ROWS)), F.pmod(F.shiftrightunsigned(h, 32), F.lit(64)).cast("int")
+
+    slot, bit = place(on.values())
+    bitmap = side.select(slot.alias("__slot"), bit.alias("__bit")).groupBy("__slot").agg(
+        F.expr("bit_or(shiftleft(1L, __bit))").alias("__bits"))
+    slot, bit = place(on)
+    joined = df.withColumns({"__slot": slot, "__bit": bit}).join(F.broadcast(bitmap), "__slot", "left")
+    may = F.expr("coalesce(shiftrightunsigned(__bits, __bit) & 1L, 0L) = 1L")
+    return joined.withColumn("__may", may).drop("__slot", "__bit", "__bits")
+
+
+def join_few(df: DataFrame, side: DataFrame, on: dict[str, str]) -> DataFrame:
+    """Left join of ``df``, whose rows are wide, with ``side``, which few of them match.
+
+    Only rows that may have a match are shuffled. Null keys match null keys. The key columns
+    of ``side`` are dropped.
+    """
+    marked = with_hint(df, side, on)
+    added = [f for f in side.schema.fields if f.name not in on.values()]
+    alone = marked.where("not __may").drop("__may").withColumns({f.name: F.lit(None).cast(f.dataType) for f in added})
+    match = marked.where("__may").drop("__may")
+    renamed = side.withColumnsRenamed({b: f"__key_{b}" for b in on.values()})
+    match = match.join(renamed, [match[a].eqNullSafe(renamed[f"__key_{b}"]) for a, b in on.items()], "left")
+    return alone.unionByName(match.select(*df.columns, *[f.name for f in added]))

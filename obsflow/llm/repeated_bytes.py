@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.frames import map_text, prepare, written
+from obsflow.llm.frames import join_few, prepare, with_hint, written
 from obsflow.llm.words import mix, powers, prefix_hash
 
 LENGTH = 400
@@ -66,25 +66,19 @@ def _half_keys(text: bytes, at: np.ndarray, length: int, gram: int) -> np.ndarra
 
 
 def _find_anchors(batches, length: int, gram: int):
-    """(text_key, doc_id, place, anchor, key) for both half keys of every anchor."""
+    """(text_key, place, left, right): every anchor with its half keys."""
     for batch in batches:
-        docs, keys, texts = (batch.column(i) for i in range(3))
         rows, columns = [], [[], [], []]
-        for i, text in enumerate(texts.cast(pa.binary())):
-            at, hashes = anchors(text.as_py(), length, gram)
-            if not len(at):
-                continue
-            halves = _half_keys(text.as_py(), at, length, gram)
-            for half in halves:
-                held = half != 0
-                rows.append(np.full(held.sum(), i))
-                for column, values in zip(columns, (at, hashes.view(np.int64), half.view(np.int64))):
-                    column.append(values[held])
+        for i, text in enumerate(batch.column(1).cast(pa.binary())):
+            at, _ = anchors(text.as_py(), length, gram)
+            if len(at):
+                rows.append(np.full(len(at), i))
+                for column, values in zip(columns, (at, *_half_keys(text.as_py(), at, length, gram).view(np.int64))):
+                    column.append(values)
         if rows:
-            take = pa.array(np.concatenate(rows))
-            yield pa.RecordBatch.from_arrays(
-                [docs.take(take), keys.take(take), *[pa.array(np.concatenate(c)) for c in columns]],
-                names=["doc_id", "text_key", "place", "anchor", "half"])
+            keys = batch.column(0).take(pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays([keys, *[pa.array(np.concatenate(c)) for c in columns]],
+                                             names=["text_key", "place", "left", "right"])
 
 
 def _cut_contexts(batches, length: int, gram: int):
@@ -92,10 +86,10 @@ def _cut_contexts(batches, length: int, gram: int):
     that a text repeats is returned once, with all its places."""
     reach = length - gram
     for batch in batches:
-        out = [[] for _ in range(6)]
+        out = [[] for _ in range(5)]
         held = 0
-        for doc, key, text, places in zip(*(batch.column(i).to_pylist() for i in range(4))):
-            text = text.encode() if isinstance(text, str) else text
+        for key, text, places in zip(*(batch.column(i) for i in range(3))):
+            key, text, places = key.as_py(), text.as_py().encode(), places.as_py()
             seen: dict[bytes, list[int]] = {}
             for at in places:
                 context = text[max(0, at - reach) : at + length]
@@ -104,41 +98,20 @@ def _cut_contexts(batches, length: int, gram: int):
             for context, at in seen.items():
                 first = int.from_bytes(context[:4], "little")
                 anchor = hashlib.blake2b(context[4 + first : 4 + first + gram], digest_size=8).digest()
-                for column, value in zip(out, (doc, key, int.from_bytes(anchor, "little", signed=True), first, at, context[4:])):
+                for column, value in zip(out, (key, int.from_bytes(anchor, "little", signed=True), first, at, context[4:])):
                     column.append(value)
                 held += len(context)
             if held > 16 << 20:
                 yield _contexts(out)
-                out, held = [[] for _ in range(6)], 0
+                out, held = [[] for _ in range(5)], 0
         if out[0]:
             yield _contexts(out)
 
 
 def _contexts(columns) -> pa.RecordBatch:
-    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+    types = [pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                      names=["doc_id", "text_key", "anchor", "offset", "places", "context"])
-
-
-class _RangeMinimum:
-    """Smallest value of any stretch of an array, from tables of doubling widths."""
-
-    def __init__(self, values: np.ndarray):
-        self.levels = [values]
-        width = 1
-        while 2 * width <= len(values):
-            last = self.levels[-1]
-            self.levels.append(np.minimum(last[:-width], last[width:]))
-            width *= 2
-
-    def __call__(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        level = np.frexp((end - first).astype(float))[1] - 1
-        out = np.empty(len(first), self.levels[0].dtype)
-        for k in np.unique(level):
-            at = level == k
-            row = self.levels[k]
-            out[at] = np.minimum(row[first[at]], row[end[at] - (1 << int(k))])
-        return out
+                                      names=["text_key", "anchor", "offset", "places", "context"])
 
 
 def repeated_starts(contexts: list[bytes], offsets: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> np.ndarray:
@@ -158,32 +131,29 @@ def repeated_starts(contexts: list[bytes], offsets: np.ndarray, length: int = LE
     columns = np.ascontiguousarray(table.T)
     begins, ends = reach - offsets, reach - offsets + sizes
     order = np.arange(len(contexts))
-    common = np.zeros(len(contexts), np.int16)  # of each suffix with the one before it
+    common = np.zeros(len(contexts) + 1, np.int16)  # of each suffix with the one before it
     repeated = np.zeros((len(contexts), reach + 1), bool)
     for column in range(total - 1, -1, -1):
         symbols = columns[column][order]
         moved = np.argsort(symbols, kind="stable")
         sorted_symbols = symbols[moved]
         same = np.flatnonzero(sorted_symbols[1:] == sorted_symbols[:-1]) + 1
-        fresh = np.zeros(len(contexts), np.int16)
+        fresh = np.zeros(len(contexts) + 1, np.int16)
         if len(same):
             before, after = moved[same - 1], moved[same]
-            close = after - before == 1
-            shortest = np.empty(len(same), np.int16)
-            shortest[close] = common[after[close]]
-            if not close.all():
-                shortest[~close] = _RangeMinimum(common)(before[~close] + 1, after[~close] + 1)
+            common[-1] = 0
+            shortest = np.minimum.reduceat(common, np.stack([before + 1, after + 1], 1).ravel())[::2]
             fresh[same] = np.minimum(shortest + 1, length)
         order, common = order[moved], fresh
         if column <= reach:
-            long = common >= length
+            long = common[:-1] >= length
             hit = order[long | np.concatenate([long[1:], [False]])]
             repeated[hit[(begins[hit] <= column) & (column + length <= ends[hit])], column] = True
     return repeated
 
 
 def _match(batches, length: int, gram: int):
-    """(doc_id, text_key, first, last) of repeated bytes, end excluded. Batches are sorted by
+    """(text_key, first, last) of repeated bytes, end excluded. Batches are sorted by
     anchor; contexts of one anchor always meet in one suffix array."""
     reach = length - gram
     rest: list[pa.RecordBatch] = []
@@ -207,9 +177,9 @@ def _match(batches, length: int, gram: int):
                 first.append(place - reach + a)
                 last.append(place - reach + b - 1 + length)
         if take:
-            docs, keys = (table[c].combine_chunks().take(pa.array(take)) for c in ("doc_id", "text_key"))
-            yield pa.RecordBatch.from_arrays([docs, keys, pa.array(first, pa.int64()), pa.array(last, pa.int64())],
-                                             names=["doc_id", "text_key", "first", "last"])
+            keys = pa.array(table["text_key"].to_pylist(), pa.binary()).take(pa.array(take))
+            yield pa.RecordBatch.from_arrays([keys, pa.array(first, pa.int64()), pa.array(last, pa.int64())],
+                                             names=["text_key", "first", "last"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -233,6 +203,8 @@ def _drop(batches):
         kept, removed, runs = [], [], []
         for text, spans in zip(batch.column(names.index("__text")).cast(pa.binary()).to_pylist(),
                                batch.column(names.index("__spans")).to_pylist()):
+            if spans and spans[0]["last"] == 0:
+                spans = [{"first": 0, "last": len(text)}]
             parts, at, gone, n = [], 0, 0, 0
             for span in sorted(spans or [], key=lambda s: s["first"]):
                 if span["first"] > at or not n:
@@ -267,30 +239,35 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     gram = min(GRAM, length // 4)
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"),
                          F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    source = source.withColumn("text_key", F.md5(F.col("text").cast("binary")))
-    found = written(source.select("doc_id", "text_key", "text").mapInArrow(
-        lambda b: _find_anchors(b, length, gram), "doc_id bigint, text_key string, place bigint, anchor bigint, half bigint"), "anchors")
-    spot = F.struct("text_key", "place")
-    alive = found.groupBy("half").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("half")
-    alive = found.join(alive, "half", "left_semi")
-
-    # One row stands for all copies of a text.
-    copies = source.select("doc_id", "text_key").groupBy("text_key").agg(
-        F.min("doc_id").alias("one"), F.count(F.lit(1)).alias("copies"))
-    places = alive.groupBy("text_key", "doc_id").agg(F.collect_set("place").alias("places"))
-    places = places.join(copies, "text_key").where(F.col("doc_id").eqNullSafe(F.col("one"))).select(
-        F.col("doc_id").alias("one"), F.col("text_key").alias("one_key"), F.array_sort("places").alias("places"))
-    texts = source.join(places, source["doc_id"].eqNullSafe(places["one"]) & (source["text_key"] == places["one_key"]))
-    contexts = texts.select("doc_id", "text_key", "text", "places").mapInArrow(
+    source = source.withColumn("text_key", F.unhex(F.md5(F.col("text").cast("binary")))).withColumn(
+        "long", F.octet_length("text") >= length)
+    # One row stands for all copies of a text; its id and a number set it apart from the others.
+    copied = written(source.where("long").groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("one")).where("copies > 1"), "copied-texts")
+    single = join_few(source.where("long").select("doc_id", "text_key", "text"), copied, {"text_key": "text_key"})
+    single = single.where(F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("one")))
+    found = written(single.select("text_key", "text").mapInArrow(
+        lambda b: _find_anchors(b, length, gram), "text_key binary, place bigint, left bigint, right bigint"), "anchors")
+
+    halves = found.select(F.explode(F.array("left", "right")).alias("half")).where("half != 0")
+    repeated = written(halves.groupBy("half").count().where("count > 1").select("half"), "repeated-anchors")
+    near = with_hint(with_hint(found, repeated, {"left": "half"}).withColumnRenamed("__may", "__left"), repeated, {"right": "half"})
+    near = near.where("(__left and left != 0) or (__may and right != 0)").select("text_key", "place", F.explode(F.array("left", "right")).alias("half"))
+    places = written(near.join(repeated, "half", "left_semi").groupBy("text_key").agg(
+        F.array_sort(F.collect_set("place")).alias("places")), "places")
+
+    texts = join_few(single.select("text_key", "text"), places, {"text_key": "text_key"}).where("places is not null")
+    contexts = texts.dropDuplicates(["text_key"]).select("text_key", "text", "places").mapInArrow(
         lambda b: _cut_contexts(b, length, gram),
-        "doc_id bigint, text_key string, anchor bigint, offset bigint, places array<bigint>, context binary")
+        "text_key binary, anchor bigint, offset bigint, places array<bigint>, context binary")
     spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        lambda b: _match(b, length, gram), "doc_id bigint, text_key string, first bigint, last bigint")
-    spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("__spans"))
-
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("first"), F.octet_length("text").cast("bigint").alias("last")))
-    known = copies.join(spans, "text_key", "left").select("text_key", "copies", "__spans")
-    marked = source.join(known, "text_key", "left").select(
-        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.col("text").alias("__text"),
-        F.when((F.col("copies") > 1) & (F.octet_length("text") >= length), whole).otherwise(F.col("__spans")).alias("__spans"))
+        lambda b: _match(b, length, gram), "text_key binary, first bigint, last bigint")
+    spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+    # All of a text goes that occurs more than once; 0 stands for its end.
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("first"), F.lit(0).cast("bigint").alias("last")))
+    known = written(copied.select("text_key", whole.alias("spans")).unionByName(
+        spans.join(copied, "text_key", "left_anti")), "repeated-spans")
+    marked = join_few(source.select("doc_id", "text_key", "text"), known, {"text_key": "text_key"}).select(
+        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.col("text").alias("__text"), F.col("spans").alias("__spans"))
     return marked.mapInArrow(_drop, "doc_id bigint, n_bytes bigint, kept_bytes binary, n_removed bigint, n_spans bigint")
