@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.frames import map_text, prepare, written
+from obsflow.llm.frames import join_few, map_text, prepare, with_hint, written
 from obsflow.llm.words import mix, window_hashes, word_hashes
 from obsflow.operators.geo import connected_components
 
@@ -168,22 +168,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"), F.first("posts").alias("posts")), "shingle-sets")
 
+    # Most lists hold one document; those are told apart before signatures are shuffled.
+    lists = written(sets.select(F.posexplode("posts").alias("coordinate", "value")).groupBy("coordinate", "value").agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1"), "posting-lists")
+    key = ["coordinate", "value"]
     posts = sets.select("node", "n_shingles", "signature", F.posexplode("posts").alias("coordinate", "value"))
-    blocks = posts.groupBy("coordinate", "value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    large = blocks.where("blocks > 1")
+    posts = with_hint(posts, lists, {c: c for c in key}).where("__may").drop("__may")
+    large = lists.where(F.col("n") > BLOCK).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).drop("n")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda b: F.least(b, own) * F.col("blocks") + F.greatest(b, own))
-    dealt = posts.join(large, ["coordinate", "value"], "left").withColumn(
+    dealt = join_few(posts, large, {c: c for c in key}).withColumn(
         "cell", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(cells))
     ).select("coordinate", "value", "cell", "node", "n_shingles", "signature")
-    key = ["coordinate", "value", "cell"]
+    key.append("cell")
     clusters = written(dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(
         _collisions, "cluster bigint, node bigint").distinct(), "clusters")
 
-    wanted = clusters.select(F.col("node").alias("doc_id")).distinct()
-    full = map_text(source.join(wanted, "doc_id", "left_semi"), "text", lambda: _full, {"set_key": "binary", "shingles": "binary"})
-    full = full.join(sets.select(F.col("node").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"])
+    wanted = clusters.select("node").distinct().join(sets.select("node", "set_key"), "node").withColumn("wanted", F.lit(True))
+    texts = join_few(source, wanted.select("node", "wanted"), {"doc_id": "node"}).where("wanted")
+    full = map_text(texts.select("doc_id", "text"), "text", lambda: _full, {"set_key": "binary", "shingles": "binary"})
+    full = full.join(wanted.select(F.col("node").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"])
     members = clusters.join(full, F.col("node") == F.col("doc_id")).select("cluster", "node", "shingles")
     links = members.repartition("cluster").sortWithinPartitions("cluster", "node").mapInArrow(
         lambda batches: _confirm(batches, percent), "u bigint, v bigint").distinct()
