@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.llm.frames import prepare, written
+from obsflow.llm.frames import join_few, prepare, written
 
 # Repeated runs with fewer words are left alone: headings, greetings and short phrases.
 MIN_WORDS = 50
@@ -107,7 +107,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         places["doc_id"].alias("__doc"), places["text_key"].alias("__text"), places["line"], F.col("gone").isNull().alias("stays"))
     flags = flags.groupBy("__doc", "__text").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("line", "stays"))), lambda x: x["stays"]).alias("__stays"))
-    joined = keyed.join(flags, same(keyed, flags, [(doc_id, "__doc"), ("__key", "__text")]), "left")
+    joined = join_few(keyed, written(flags, "line-flags"), {doc_id: "__doc", "__key": "__text"})
     rest = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line, i: F.get("__stays", i)), "\n")
     return joined.select(
         *[F.when(F.col("__stays").isNull(), F.col(c)).otherwise(rest).alias(c) if c == text else F.col(c) for c in kept],
