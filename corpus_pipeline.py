@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm import byte_bpe, decontaminate, language_id, line_dedup, near_dup
-from obsflow.llm.frames import prepare, read, written
+from obsflow.llm.frames import join_few, prepare, read, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +33,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = near_dup.near_duplicates(docs)
-    others = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = written(groups.where(~F.col("kept")).select("doc_id").distinct(), "near-copies").withColumn("__copy", F.lit(True))
+    return join_few(docs, others, {"doc_id": "doc_id"}).where("__copy is null").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
