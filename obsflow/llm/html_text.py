@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from obsflow.llm.frames import map_text
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg canvas audio video datalist textarea select".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg canvas audio video datalist textarea select".split())
 BLOCK = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre section summary
 table tbody tfoot thead tr ul caption""".split())
