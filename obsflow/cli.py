@@ -1,5 +1,7 @@
 """Command line: run one layer with table names given as arguments.
 
+    python -m obsflow.cli --layer poll --locations /tables/locations --base-url https://... --run-id 7 \
+        --responses /landing/responses --raw-table weather_raw --failures /landing/failures
     python -m obsflow.cli --layer raw --responses /landing/responses --raw-table weather_raw \
         --failures /landing/failures
     python -m obsflow.cli --layer curated --raw-table weather_raw --curated-table weather_curated
@@ -13,24 +15,23 @@ not in the catalog yet. Prints the step's row counts as JSON.
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import json
 
 from pyspark.sql import SparkSession
 
 from obsflow.plans import layers
-from obsflow.schemas import RESPONSES
+from obsflow.schemas import LOCATIONS, RESPONSES
 from obsflow.session import configure, shared_dir
 from obsflow.sources import tables
 from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT
 
-LAYERS = ("raw", "curated", "summary")
+LAYERS = ("poll", "raw", "curated", "summary")
 
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="obsflow", description="Run one layer of the weather tables.")
     p.add_argument("--layer", required=True, choices=LAYERS)
-    p.add_argument("--responses", help="folder of landed responses (raw layer)")
+    p.add_argument("--responses", help="folder of landed responses (raw layer), or where to land them (poll layer)")
     p.add_argument("--failures", help="folder for failed responses (raw layer)")
     p.add_argument("--source", default=layers.DEFAULT_SOURCE, help="ingestion source label (raw layer)")
     p.add_argument("--raw-table")
@@ -40,8 +41,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--summary-table")
     p.add_argument("--summary-location")
     p.add_argument("--staging", help="folder for staged rewrites (summary layer)")
-    p.add_argument("--since", help="curate only raw rows ingested at or after this time (curated layer); "
-                                   "older gaps are then left for a full run")
+    p.add_argument("--locations", help="folder of places to ask (poll layer)")
+    p.add_argument("--base-url", help="address of the weather service (poll layer)")
+    p.add_argument("--run-id", type=int, help="number of this poll, a new one for each (poll layer)")
     return p
 
 
@@ -55,7 +57,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     args = parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"obsflow-{args.layer}").getOrCreate()
     configure(spark)
-    if args.layer == "raw":
+    if args.layer == "poll":
+        _require(args, "locations", "base_url", "run_id", "responses", "failures", "raw_table")
+        tables.create_table(spark, args.raw_table, RAW_LAYOUT, args.raw_location)
+        report = layers.poll_into_raw(spark, spark.read.schema(LOCATIONS).parquet(args.locations), args.base_url,
+                                      args.run_id, args.responses, args.raw_table, args.failures, args.source)
+    elif args.layer == "raw":
         _require(args, "responses", "failures", "raw_table")
         tables.create_table(spark, args.raw_table, RAW_LAYOUT, args.raw_location)
         responses = spark.read.schema(RESPONSES).parquet(args.responses)
@@ -64,9 +71,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         _require(args, "raw_table", "curated_table")
         if args.raw_location:
             tables.create_table(spark, args.raw_table, RAW_LAYOUT, args.raw_location)
-        since = dt.datetime.fromisoformat(args.since) if args.since else None
         report = layers.curate_incremental(spark, args.raw_table, args.curated_table,
-                                           curated_location=args.curated_location, since=since)
+                                           curated_location=args.curated_location)
     else:
         _require(args, "curated_table", "summary_table")
         if args.curated_location:

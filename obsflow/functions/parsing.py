@@ -11,6 +11,10 @@ WALL_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 WALL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss]"
 
 
+# Decimal text; Java also reads '21.4f', 'NaN' and 'Infinity' as numbers.
+DECIMAL_REGEX = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -20,7 +24,8 @@ def reading_double(value: Column | str, strict: bool = False) -> Column:
 
     ``strict`` casts instead, which fails the query on malformed text under ANSI mode.
     """
-    return _col(value).cast("double") if strict else _col(value).try_cast("double")
+    v = _col(value)
+    return v.cast("double") if strict else F.when(v.rlike(DECIMAL_REGEX), v.try_cast("double"))
 
 
 def reading_int(value: Column | str, strict: bool = False) -> Column:

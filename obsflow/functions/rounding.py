@@ -37,6 +37,16 @@ def exact_mean(value: Column | str, digits: int = 2) -> Column:
     )
 
 
+def stable_mean(value: Column | str) -> Column:
+    """Aggregate: unrounded mean that doesn't depend on the order of its values, so that
+    groups with equal means get equal doubles. Values count to six decimals."""
+    v = _col(value)
+    units = F.round(v * F.lit(float(_UNITS))).try_cast("bigint")
+    total = F.try_sum(units)
+    exact = total.cast("double") / (F.count(v) * F.lit(_UNITS)).cast("double")
+    return F.when((F.count(units) == F.count(v)) & total.isNotNull(), exact).otherwise(F.avg(v))
+
+
 def round2(value: Column | str) -> Column:
     """Round a double to two decimals, ties away from zero on its decimal text."""
     return F.round(_col(value), 2)

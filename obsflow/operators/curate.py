@@ -39,26 +39,30 @@ def flatten_observations(raw: DataFrame, processed_at: Column | None = None, str
     )
 
 
-def unprocessed_rows(raw: DataFrame, curated: DataFrame, since=None) -> DataFrame:
+def unprocessed_rows(raw: DataFrame, curated: DataFrame, partition: str | None = None) -> DataFrame:
     """Raw rows whose (city, ingestion_timestamp) has no equal curated pair.
 
     Identical raw rows are all kept and a NULL key part never matches, so such rows
-    are returned on every run. ``since`` (a timestamp literal) optionally bounds both
-    sides by ingestion time; it is off by default because it misses older gaps.
+    are returned on every run.
 
     Only key columns are shuffled to find the missing keys; the wide raw rows are then
     kept by a semi-join with that (normally small) key set, which adaptive execution
     can broadcast once its size is known. The key side grows with history, so no
-    broadcast is forced.
+    broadcast is forced. With ``partition``, the column of raw that holds the ingestion
+    date, wide rows are read only from the days with a missing key; that column is dropped.
     """
     keys = list(OBSERVATION_KEY)
     done = curated.select(*keys)
-    if since is not None:
-        raw = raw.where(F.col("ingestion_timestamp") >= F.lit(since))
-        done = done.where(F.col("ingestion_timestamp") >= F.lit(since))
     has_key = F.col("city").isNotNull() & F.col("ingestion_timestamp").isNotNull()
     raw_keys = raw.where(has_key).select(*keys).distinct()
     missing = raw_keys.join(done, [raw_keys[k] == done[k] for k in keys], "left_anti")
+    if partition in raw.columns:
+        missing = missing.checkpoint(eager=True)
+        found = missing.select("ingestion_timestamp").unionByName(raw.where(~has_key).select("ingestion_timestamp"))
+        days = [r[0] for r in found.select(F.to_date("ingestion_timestamp")).distinct().collect()]
+        raw = raw.where(F.col(partition).isin([d for d in days if d]) | (F.col(partition).isNull() if None in days else F.lit(False)))
+        raw = raw.drop(partition)
+        has_key = F.col("city").isNotNull() & F.col("ingestion_timestamp").isNotNull()
     keyed = raw.where(has_key).join(missing, keys, "left_semi")
     return raw.where(~has_key).unionByName(keyed).select(*raw.columns)
 

@@ -243,6 +243,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components were not complete after {max_rounds} rounds")
     label = e.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("root"))
     return nodes.join(label, "id", "left").select("id", F.least(F.coalesce("root", F.col("id")), F.col("id")).alias("root"))
 

@@ -62,6 +62,7 @@ def climate_clusters(curated: DataFrame, k: int = 8, seed: int = 7, max_rounds:
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in CLIMATE_FEATURES], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0).fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
+    k = len(centroids)  # fewer than asked for when cities share their figures
     assigned = _assign(feats, centroids)
     for _ in range(max_rounds):
         means = assigned.groupBy("cluster").agg(*[F.avg(f"z_{c}").alias(c) for c in CLIMATE_FEATURES]).collect()
@@ -72,8 +73,10 @@ def climate_clusters(curated: DataFrame, k: int = 8, seed: int = 7, max_rounds:
             F.col("cluster") != F.col("prev")
         ).limit(1).count()
         assigned, centroids = nxt, new_centroids
-        if moved == 0 and len(by) == k:
+        if moved == 0:
             break
+    else:
+        raise RuntimeError(f"cluster assignments still changed after {max_rounds} rounds")
     return assigned.select("city", F.col("cluster").cast("int").alias("cluster"), *CLIMATE_FEATURES)
 
 
@@ -129,9 +132,9 @@ def forecast_frame(daily: DataFrame) -> DataFrame:
 @dataclass
 class ForecastResult:
     predictions: DataFrame
-    model: LinearRegressionModel
-    model_mae: float
-    persistence_mae: float
+    model: LinearRegressionModel | None
+    model_mae: float | None
+    persistence_mae: float | None
 
 
 def forecast_next_day_temperature(curated: DataFrame, model_path: str | None = None,
@@ -143,8 +146,12 @@ def forecast_next_day_temperature(curated: DataFrame, model_path: str | None = N
     """
     daily = daily_celsius_means(curated)
     frame = forecast_frame(daily).withColumn("change", F.col("actual") - F.col("lag1")).cache()
-    latest = frame.agg(F.max("day_no")).first()[0]
-    cutoff = latest - (test_days - 1)
+    latest = daily.agg(F.max(F.unix_date("weather_date"))).first()[0]
+    cutoff = (latest or 0) - (test_days - 1)
+    if frame.where(F.col("day_no") < cutoff).isEmpty():
+        # Too little history to learn from: nothing is predicted.
+        none = frame.limit(0).select("city", "weather_date", "actual", F.col("actual").alias("predicted"))
+        return ForecastResult(none, None, None, None)
     assembler = VectorAssembler(inputCols=[c for c in FORECAST_FEATURES if c != "lag1"], outputCol="features")
     train = assembler.transform(frame.where(F.col("day_no") < cutoff))
     test = assembler.transform(frame.where(F.col("day_no") >= cutoff))

@@ -77,7 +77,7 @@ def curated_check_flags(curated: DataFrame) -> dict:
     t, u = F.col("temperature"), F.col("temperature_unit")
     h = F.col("humidity")
     return {
-        "no_city": F.col("city").isNull() | (F.trim(F.col("city")) == ""),
+        "no_city": F.col("city").isNull() | ~F.col("city").rlike("\\S"),
         "no_time": F.col("weather_time").isNull(),
         "no_temperature": t.isNull(),
         "temperature_range": ((u == "°C") & ((t < -90) | (t > 60))) | ((u == "°F") & ((t < -130) | (t > 140))),

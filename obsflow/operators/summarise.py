@@ -37,8 +37,9 @@ def latest_date(curated: DataFrame) -> DataFrame:
 
 
 def latest_day(curated: DataFrame) -> Column:
-    """Scalar subquery: the newest UTC observation date (NULL when there is none)."""
-    return curated.select(F.max(F.to_date("weather_time"))).scalar()
+    """The newest UTC observation date (NULL when there is none), read at once: as a literal
+    it lets the scan skip files and row groups, which a subquery's value doesn't."""
+    return F.lit(curated.select(F.to_date(F.max("weather_time"))).first()[0]).cast("date")
 
 
 def day_slice(curated: DataFrame, day: Column) -> DataFrame:

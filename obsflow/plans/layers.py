@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from obsflow.operators.curate import flatten_observations, unprocessed_rows
 from obsflow.operators.summarise import latest_day_summary, summary_for_dates
-from obsflow.session import configure
+from obsflow.session import configure, shared_dir
 from obsflow.sources import tables
+from obsflow.sources.fetch import fetch_observations
 from obsflow.sources.responses import (
     DECLARED_KINDS,
     KIND_TYPES,
@@ -32,6 +33,9 @@ from obsflow.schemas import BODY_FIELDS
 
 DEFAULT_SOURCE = "conditions-api-v2"
 
+# Raw columns, in lower case, that never come from a body.
+SET_BY_INGESTION = {"city", "response_id", "ingestion_source", "ingestion_timestamp", "ingestion_date", "fetched_at"}
+
 
 @dataclass
 class StepReport:
@@ -58,21 +62,25 @@ def discover_body_fields(successes: DataFrame) -> T.StructType:
     field whose values are all NULL is skipped; a new field of mixed kinds is text.
     The result is one row per distinct field name, so it is small.
     """
-    declared = {f.name: f.dataType.simpleString() for f in BODY_FIELDS.fields}
-    fields = body_field_kinds(successes).collect()
+    declared = {f.name.lower(): f for f in BODY_FIELDS.fields}
+    fields = sorted(body_field_kinds(successes).collect(), key=lambda r: r["field"])
+    kinds: dict[str, set[str]] = {}
+    for row in fields:
+        kinds.setdefault(row["field"].lower(), set()).update({row["kind"]} - {"null"})
     extra = []
-    for row in sorted(fields, key=lambda r: r["field"]):
-        name, kind = row["field"], row["kind"]
-        if name == "city":
-            continue  # the requested label always wins over the body's own
-        if name in declared:
-            allowed = DECLARED_KINDS[declared[name]]
-            if kind not in allowed:
-                raise SchemaMismatch(f"body field {name!r} has kind {kind}, expected {declared[name]}")
-            continue
-        if kind == "null":
-            continue
-        extra.append(T.StructField(name, KIND_TYPES[kind]))
+    for row in fields:
+        name, key = row["field"], row["field"].lower()
+        if key in SET_BY_INGESTION:
+            continue  # the requested label and the job's own columns win over the body's
+        if key in declared:
+            kind = declared[key].dataType.simpleString()
+            if row["kind"] not in DECLARED_KINDS[kind]:
+                raise SchemaMismatch(f"body field {name!r} has kind {row['kind']}, expected {kind}")
+            if name != declared[key].name:
+                extra.append(T.StructField(name, declared[key].dataType))
+        elif kinds[key]:
+            extra.append(T.StructField(name, KIND_TYPES[kinds[key].pop() if len(kinds[key]) == 1 else "mixed"]))
+            kinds[key] = {t for t, v in KIND_TYPES.items() if v == extra[-1].dataType and t != "mixed"}
     return T.StructType(extra)
 
 
@@ -90,7 +98,8 @@ def ingest_raw(
     are appended to the Parquet folder ``failures_path``. When nothing succeeded,
     nothing is written to raw and the job succeeds. New top-level body fields are
     added to the raw table as columns before the append; a known field of an
-    incompatible kind fails the batch before any write.
+    incompatible kind fails the batch before any write. Each raw row keeps its
+    ``response_id``, by which a rerun of the same batch finds what it has stored.
     """
     configure(spark)
     tables.create_table(spark, raw_table, RAW_LAYOUT, raw_location)
@@ -107,13 +116,16 @@ def ingest_raw(
         return report
     extra = discover_body_fields(successes)
     decoded = decode_bodies(successes, extra)
+    known = {f.name.lower() for f in BODY_FIELDS.fields}
     rows = decoded.select(
-        "city", "current", "current_units", "elevation", "generationtime_ms",
+        "response_id", "city", "current", "current_units", "elevation", "generationtime_ms",
         F.lit(source).alias("ingestion_source"),
         F.col("fetched_at").alias("ingestion_timestamp"),
         "latitude", "longitude", "timezone", "timezone_abbreviation", "utc_offset_seconds", "api_version",
-        *[f.name for f in extra.fields],
+        *[F.col(tables.quoted(c)) for c in decoded.columns if c.lower() in {f.name.lower() for f in extra.fields} - known],
     )
+    # Types are checked, and new columns added, before anything is written.
+    rows = tables.align_to_table(spark, rows, raw_table, RAW_LAYOUT, evolve=True)
     # A rerun of the same landed batch (after a failure part-way) must not add its rows twice.
     rows = _not_yet_ingested(spark, rows, raw_table)
     failures = _not_yet_recorded(spark, failures, failures_path)
@@ -133,16 +145,14 @@ def ingest_raw(
 
 
 def _not_yet_ingested(spark: SparkSession, rows: DataFrame, raw_table: str) -> DataFrame:
-    """Rows whose (city, ingestion_timestamp) is not in the raw table yet; only the raw
-    partitions of the batch's ingestion dates are read."""
-    existing = tables.read_table(spark, raw_table)
-    keys = existing.select("city", "ingestion_timestamp", *(["ingestion_date"] if "ingestion_date" in existing.columns else []))
+    """Rows whose ``response_id`` is not in the raw table yet; only the raw partitions of
+    the batch's ingestion dates are read."""
+    keys = tables.read_table(spark, raw_table)
     if "ingestion_date" in keys.columns:
         dates = rows.select(F.to_date("ingestion_timestamp").alias("ingestion_date")).distinct()
         keys = keys.join(dates, "ingestion_date", "left_semi")
-    keys = keys.select(F.col("city").alias("k_city"), F.col("ingestion_timestamp").alias("k_ts"))
-    cond = (rows["city"] == keys["k_city"]) & (rows["ingestion_timestamp"] == keys["k_ts"])
-    return rows.join(keys, cond, "left_anti")
+    return rows.join(keys.select("response_id").where("response_id is not null"), "response_id", "left_anti").select(*[
+        F.col(tables.quoted(c)) for c in rows.columns])
 
 
 def _not_yet_recorded(spark: SparkSession, failures: DataFrame, failures_path: str) -> DataFrame:
@@ -167,25 +177,24 @@ def curate_incremental(
     curated_table: str,
     processed_at: dt.datetime | None = None,
     curated_location: str | None = None,
-    since: dt.datetime | None = None,
 ) -> StepReport:
     """Flatten raw rows whose key has not reached curated and append them by name.
 
     Re-running at once adds nothing when keys are non-NULL. The raw row count and the
-    new row count are gathered while the rows are written, so the anti-join runs once.
+    new row count are gathered on the way. Keys alone are compared over all history; wide
+    raw rows are read only from the days that hold unprocessed ones.
     """
     configure(spark)
     stamp = processed_at or run_start()
     tables.create_table(spark, curated_table, CURATED_LAYOUT, curated_location)
-    raw = tables.read_table(spark, raw_table, RAW_LAYOUT)
+    shared_dir(spark)  # missing keys are checkpointed to the shared folder
+    raw = tables.read_table(spark, raw_table)
     curated = tables.read_table(spark, curated_table, CURATED_LAYOUT)
-    seen = Observation("raw_rows")
     new_obs = Observation("new_rows")
-    raw_counted = raw.observe(seen, F.count(F.lit(1)).alias("n"))
-    fresh = unprocessed_rows(raw_counted, curated, since=since)
+    fresh = unprocessed_rows(raw, curated, partition=RAW_LAYOUT.partition_column)
     flat = flatten_observations(fresh, _stamp(stamp)).observe(new_obs, F.count(F.lit(1)).alias("n"))
     tables.append(spark, flat, curated_table, CURATED_LAYOUT)
-    return StepReport("curate_incremental", {"raw_rows": seen.get["n"], "new_rows": new_obs.get["n"]})
+    return StepReport("curate_incremental", {"raw_rows": raw.count(), "new_rows": new_obs.get["n"]})
 
 
 def _write_summary(
@@ -235,11 +244,13 @@ def backfill_summary(
     so late rows reach it. Rows of other dates are kept."""
     configure(spark)
     stamp = processed_at or run_start()
-    curated = tables.read_table(spark, curated_table, CURATED_LAYOUT)
+    curated = tables.read_table(spark, curated_table)
     wanted = None
     if dates is not None:
+        if "weather_date" in curated.columns:
+            curated = curated.where(F.col("weather_date").isin(dates))
         wanted = spark.createDataFrame([(d,) for d in dates], "weather_date date")
-    source = summary_for_dates(curated, wanted)
+    source = summary_for_dates(curated.drop("weather_date"), wanted)
     tables.create_table(spark, summary_table, SUMMARY_LAYOUT, summary_location)
     n = _write_summary(spark, source, summary_table, staging_root, stamp, summary_location)
     return StepReport("backfill_summary", {"upserted": n})
@@ -264,8 +275,30 @@ def rebuild_curated(
     raw = tables.read_table(spark, raw_table, RAW_LAYOUT)
     flat = flatten_observations(raw, _stamp(stamp))
     staging = f"{staging_root.rstrip('/')}/rebuild-{stamp.strftime('%Y%m%dT%H%M%S%f')}"
-    tables.replace_contents(spark, flat, curated_table, CURATED_LAYOUT, staging)
-    return StepReport("rebuild_curated", {"rows": spark.read.parquet(staging).count()})
+    rows = tables.replace_contents(spark, flat, curated_table, CURATED_LAYOUT, staging)
+    return StepReport("rebuild_curated", {"rows": rows})
+
+
+def poll_into_raw(
+    spark: SparkSession,
+    locations: DataFrame,
+    base_url: str,
+    run_id: int,
+    landing: str,
+    raw_table: str,
+    failures_path: str,
+    source: str = DEFAULT_SOURCE,
+    **fetching,
+) -> StepReport:
+    """Request every valid location once, land the answers and ingest them into raw.
+
+    ``fetching`` goes to ``fetch_observations`` (transport, partitions, timeout, attempts).
+    Answers are landed before they are ingested, so a run that stops in between is finished
+    by ingesting its landing folder, without asking the service again.
+    """
+    landed = fetch_observations(spark, locations, base_url, run_id, landing, **fetching)
+    report = ingest_raw(spark, landed, raw_table, failures_path, source)
+    return StepReport("poll_into_raw", {"requests": landed.count(), **report.counts})
 
 
 def export_summary_files(spark: SparkSession, summary: DataFrame, folder: str) -> DataFrame:

@@ -18,12 +18,14 @@ from obsflow.sources.folder import read
 from obsflow.sources.responses import decode_bodies, dedup_responses, is_success
 from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT
 
-RAW_OUTPUT = [f.name for f in RAW.fields] + ["elevation_source"]
+RAW_OUTPUT = [f.name for f in RAW.fields]
+# Body fields beyond the declared ones; a table that never met one lacks its column.
+LATER_FIELDS = ["elevation_source", "notice"]
 
 
 def _raw_output(df: DataFrame) -> DataFrame:
-    cols = [c for c in RAW_OUTPUT if c in df.columns]
-    return df.select(*cols)
+    return df.select(*RAW_OUTPUT, *[
+        F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in LATER_FIELDS])
 
 
 def run_ingest_raw(spark: SparkSession, root: str) -> DataFrame:

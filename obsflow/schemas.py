@@ -89,13 +89,5 @@ SUMMARY = T.StructType([
     T.StructField("gold_processed_timestamp", T.TimestampType()),
 ])
 
-# Readings taken from the ``current`` map: curated column, map key, kind.
-READINGS = (
-    ("temperature", "temperature_2m", "double"),
-    ("humidity", "relative_humidity_2m", "int"),
-    ("wind_speed", "wind_speed_10m", "double"),
-)
-
 # Implied key of raw and curated rows.
 OBSERVATION_KEY = ("city", "ingestion_timestamp")
-SUMMARY_KEY = ("city", "weather_date")

@@ -10,7 +10,7 @@ def rejection_reason() -> Column:
     """First reason a location cannot be polled, or NULL when it can."""
     lat, lon = F.col("latitude"), F.col("longitude")
     return (
-        F.when(F.col("city").isNull() | (F.trim(F.col("city")) == ""), "no_city")
+        F.when(F.col("city").isNull() | ~F.col("city").rlike("\\S"), "no_city")
         .when(lat.isNull() | lon.isNull(), "no_coordinates")
         .when((lat < -90) | (lat > 90), "latitude_out_of_range")
         .when((lon < -180) | (lon > 180), "longitude_out_of_range")

@@ -53,16 +53,24 @@ def isolate_failures(responses: DataFrame) -> DataFrame:
 def decode_bodies(successes: DataFrame, extra_fields: T.StructType | None = None) -> DataFrame:
     """Decode JSON bodies with the declared body schema (plus ``extra_fields``).
 
-    Numbers decode to double or bigint whether written as integers or fractions; the
+    Fields whose names differ only in case feed one column, since column names ignore case:
+    the first of them that is not null. Numbers decode to double or bigint whether written as integers or fractions; the
     two nested objects decode to string maps that keep every key. The requested city
     is carried from the response and never taken from the body.
     """
     fields = list(BODY_FIELDS.fields) + (list(extra_fields.fields) if extra_fields else [])
-    schema = T.StructType(fields)
+    # Whole numbers may be written as 18000.0, which only reads as a fraction.
+    kinds = [T.DoubleType() if isinstance(f.dataType, T.LongType) else f.dataType for f in fields]
+    schema = T.StructType([T.StructField(f.name, kind) for f, kind in zip(fields, kinds)])
+    numbered = T.StructType([T.StructField(f"f{i}", kind) for i, kind in enumerate(kinds)])
     decoded = successes.select(
-        "response_id", "city", "fetched_at", F.from_json("body", schema).alias("b")
+        "response_id", "city", "fetched_at", F.from_json("body", schema).cast(numbered).alias("b")
     )
-    return decoded.select("response_id", "city", "fetched_at", *[F.col(f"b.{f.name}").alias(f.name) for f in fields])
+    columns: dict[str, tuple[T.StructField, list[Column]]] = {}
+    for i, f in enumerate(fields):
+        columns.setdefault(f.name.lower(), (f, []))[1].append(F.col(f"b.f{i}"))
+    return decoded.select("response_id", "city", "fetched_at", *[
+        F.coalesce(*values).try_cast(f.dataType).alias(f.name) for f, values in columns.values()])
 
 
 def decode_payloads(responses: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def quoted(column: str) -> str:
+    """A column name as one identifier, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -99,6 +104,9 @@ def align_to_table(
     table (``ALTER TABLE ADD COLUMNS``); without it they raise.
     """
     target = spark.table(name).schema
+    # Column names ignore case: a batch column fills the table's column of either spelling.
+    spelled = {f.name.lower(): f.name for f in target.fields}
+    df = df.toDF(*[spelled.get(c.lower(), c) for c in df.columns])
     have = {f.name: f.dataType for f in df.schema.fields}
     want = {f.name: f.dataType for f in target.fields}
     bad = [c for c in have if c in want and not _compatible(have[c], want[c])]
@@ -110,7 +118,7 @@ def align_to_table(
         raise SchemaMismatch(f"columns not in {name}: {', '.join(new)}")
     if new:
         added = ", ".join(
-            f"`{c}` {(T.StringType() if isinstance(have[c], T.NullType) else have[c]).simpleString()}" for c in new
+            f"{quoted(c)} {(T.StringType() if isinstance(have[c], T.NullType) else have[c]).simpleString()}" for c in new
         )
         spark.sql(f"ALTER TABLE {quote(name)} ADD COLUMNS ({added})")
         spark.catalog.refreshTable(name)
@@ -121,7 +129,7 @@ def align_to_table(
         if f.name == layout.partition_column and part is not None and f.name not in have:
             exprs.append(part.cast(f.dataType).alias(f.name))
         elif f.name in have:
-            exprs.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            exprs.append(F.col(quoted(f.name)).cast(f.dataType).alias(f.name))
         else:
             exprs.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*exprs)
@@ -138,7 +146,7 @@ def _spread_for_bulk_write(df: DataFrame, layout: TableLayout, tasks_per_partiti
     # A bulk load spans many dates: give each date several writer tasks, chosen by a hash
     # of the row (deterministic, so a retried task rewrites exactly the same rows).
     hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in hashable]), F.lit(tasks_per_partition))
+    salt = F.pmod(F.xxhash64(*[F.col(quoted(c)) for c in hashable]), F.lit(tasks_per_partition))
     return df.repartition(layout.partition_column, salt).sortWithinPartitions(layout.partition_column)
 
 
@@ -175,12 +183,28 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, layout:
         spark.conf.set(key, before)
 
 
-def replace_contents(spark: SparkSession, df: DataFrame, name: str, layout: TableLayout, staging: str) -> None:
-    """Replace the whole table only after the new contents are fully written to ``staging``."""
+def replace_contents(spark: SparkSession, df: DataFrame, name: str, layout: TableLayout, staging: str) -> int:
+    """Replace the whole table only after the new contents are fully written to the new
+    folder ``staging``, which is removed afterwards. Returns the number of rows.
+
+    Static overwrite mode is set for the write: in dynamic mode, dates that the new contents
+    lack would survive.
+    """
+    from obsflow.sources.paths import remove_own
+
     aligned = align_to_table(spark, df, name, layout)
     _sorted_for_write(aligned, layout).write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(aligned.schema).parquet(staging)
-    staged.write.insertInto(name, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "static")
+    try:
+        staged.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    rows = staged.count()
+    remove_own(spark, staging)
+    return rows
 
 
 class DuplicateKeys(ValueError):
@@ -254,31 +278,32 @@ def upsert_by_key(
     return rows
 
 
-
 def merge_small_table(
-    spark: SparkSession, source: DataFrame, path: str, layout: TableLayout, keys: list[str], staging_root: str
-) -> None:
+    spark: SparkSession, source: DataFrame, path: str, layout: TableLayout, keys: list[str]
+) -> str:
     """Keyed merge into a small, unpartitioned Parquet folder (one row per key, such as
-    one row per city): rows of ``source`` replace rows with the same key. The merged
-    contents are written to a new version folder and ``path`` points readers at the
-    newest complete version (``path/_latest`` names it)."""
-    columns = layout.columns
+    one row per city): rows of ``source`` replace rows with the same key.
+
+    The merged contents become a new numbered version below ``path``, which counts once it
+    is complete; a stop at any point leaves the version before it in force. Returns the new
+    version's folder.
+    """
+    from obsflow.sources.paths import children
+
+    src = source.select(*layout.columns)
     current = read_versioned(spark, path, layout)
-    src = source.select(*columns)
     merged = current.join(src, [current[k].eqNullSafe(src[k]) for k in keys], "left_anti").unionByName(src)
-    version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    last = max([int(v[2:]) for v in children(spark, path) if v.startswith("v-")], default=0)
+    version = f"{path.rstrip('/')}/v-{last + 1:012d}"
     merged.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
-        f"{path.rstrip('/')}/_latest"
-    )
+    return version
 
 
 def read_versioned(spark: SparkSession, path: str, layout: TableLayout) -> DataFrame:
     """The newest complete version of a folder written by ``merge_small_table`` (empty if none)."""
-    from obsflow.sources.paths import path_exists
+    from obsflow.sources.paths import children, path_exists
 
-    marker = f"{path.rstrip('/')}/_latest"
-    latest = spark.read.text(marker).first() if path_exists(spark, marker) else None
-    if latest is None:
-        return spark.createDataFrame([], layout.schema)
-    return spark.read.schema(layout.schema).parquet(latest[0])
+    for version in sorted((v for v in children(spark, path) if v.startswith("v-")), reverse=True):
+        if path_exists(spark, f"{path.rstrip('/')}/{version}/_SUCCESS"):
+            return spark.read.schema(layout.schema).parquet(f"{path.rstrip('/')}/{version}")
+    return spark.createDataFrame([], layout.schema)

@@ -3,6 +3,8 @@ response de-duplication and the per-micro-batch summary refresh."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from obsflow.schemas import CURATED, RESPONSES
 from obsflow.sources import tables
 from obsflow.sources.responses import is_success
 from obsflow.sources.tables import CURATED_LAYOUT, SUMMARY_LAYOUT, TableLayout
+from obsflow.sources.paths import children, remove_own, touch
 from obsflow.streaming.common import once_per_batch, read_landing, run_to_end
 
 DAILY_FIGURES_LAYOUT = TableLayout(
@@ -58,18 +61,10 @@ LATEST_LAYOUT = TableLayout(
 )
 
 
-def dedup_attempts(stream: DataFrame, copy_delay: str | None = None) -> DataFrame:
-    """Drop copies of a response_id across micro-batches.
-
-    By default every seen id stays in the state store, since copies may land long after
-    the original. With ``copy_delay`` (say "6 hours") the state only covers that span of
-    fetch time: ids are forgotten once the watermark passes them, which bounds the state
-    but lets a copy arriving later than ``copy_delay`` through again, and Spark drops
-    rows older than the watermark.
-    """
-    if copy_delay is None:
-        return stream.dropDuplicates(["response_id"])
-    return stream.withWatermark("fetched_at", copy_delay).dropDuplicatesWithinWatermark(["response_id"])
+def dedup_attempts(stream: DataFrame) -> DataFrame:
+    """Drop copies of a response_id across micro-batches. Every seen id stays in the state
+    store, since copies may land long after the original."""
+    return stream.dropDuplicates(["response_id"])
 
 
 def use_disk_backed_state(spark: SparkSession) -> None:
@@ -89,7 +84,6 @@ def stream_ingest_raw(
     checkpoint: str,
     source: str = layers.DEFAULT_SOURCE,
     max_files_per_trigger: int | None = None,
-    copy_delay: str | None = None,
 ) -> None:
     """Landed responses to the raw table as they arrive.
 
@@ -98,7 +92,7 @@ def stream_ingest_raw(
     failures output, append by name) exactly once.
     """
     use_disk_backed_state(spark)
-    stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger), copy_delay)
+    stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         layers.ingest_raw(batch.sparkSession, batch, raw_table, failures_path, source)
@@ -114,13 +108,26 @@ def stream_curate(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Flatten raw files as they are appended and append the rows to the curated table."""
+    """Flatten raw files as they are appended and append the rows to the curated table.
+
+    A batch's processing time is noted before it is written. If the job stops before the
+    batch is marked as done, its replay takes the same time and adds only the rows that the
+    table doesn't hold yet.
+    """
     tables.create_table(spark, curated_table, CURATED_LAYOUT)
     stream = read_landing(spark, raw_landing, raw_schema, max_files_per_trigger)
 
     def curate(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(layers.run_start()).cast("timestamp")
-        tables.append(batch.sparkSession, flatten_observations(batch, stamp), curated_table, CURATED_LAYOUT)
+        spark, notes = batch.sparkSession, f"{checkpoint}/obsflow-started"
+        started = [n for n in children(spark, notes) if n.startswith(f"{batch_id:012d}-")]
+        micros = int(started[0].split("-")[1]) if started else time.time_ns() // 1000
+        rows = flatten_observations(batch, F.timestamp_micros(F.lit(micros)))
+        if started:
+            stored = tables.read_table(spark, curated_table, CURATED_LAYOUT).select(*rows.columns)
+            rows = rows.exceptAll(stored.where(F.col("silver_processed_timestamp") == F.timestamp_micros(F.lit(micros))))
+        else:
+            touch(spark, f"{notes}/{batch_id:012d}-{micros}")
+        tables.append(spark, rows, curated_table, CURATED_LAYOUT)
 
     run_to_end(stream.writeStream.foreachBatch(once_per_batch(f"{checkpoint}/obsflow-commits", curate)), checkpoint)
 
@@ -236,7 +243,6 @@ def stream_latest_conditions(
     curated_landing: str,
     latest_table_path: str,
     checkpoint: str,
-    staging_root: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """The most recent reading per city, kept in streaming state and merged into a
@@ -252,8 +258,12 @@ def stream_latest_conditions(
         .select(*LATEST_LAYOUT.columns)
     )
 
+    made: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tables.merge_small_table(batch.sparkSession, batch, latest_table_path, LATEST_LAYOUT, ["city"], staging_root)
+        made.append(tables.merge_small_table(batch.sparkSession, batch, latest_table_path, LATEST_LAYOUT, ["city"]))
+        if len(made) > 2:  # readers may still use the version before the newest
+            remove_own(batch.sparkSession, made.pop(0))
 
     writer = latest.writeStream.outputMode("update").foreachBatch(
         once_per_batch(f"{checkpoint}/obsflow-commits", merge)
@@ -263,7 +273,6 @@ def stream_latest_conditions(
 
 def stream_dedup_responses(
     spark: SparkSession, landing: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    copy_delay: str | None = None,
 ) -> None:
     """Landed responses passed on once per response_id into a Parquet folder.
 
@@ -271,5 +280,5 @@ def stream_dedup_responses(
     exactly once, so copies in later micro-batches or after a restart are not emitted.
     """
     use_disk_backed_state(spark)
-    stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger), copy_delay)
+    stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger))
     run_to_end(stream.writeStream.format("parquet").option("path", out_path), checkpoint)

@@ -74,7 +74,7 @@ def run_stream_latest_conditions(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "stream-latest")
     for _ in range(RESTARTS):
         jobs.stream_latest_conditions(
-            spark, table_path(root, "weather_curated"), ws.path("latest"), ws.path("checkpoint"), ws.path("staging")
+            spark, table_path(root, "weather_curated"), ws.path("latest"), ws.path("checkpoint")
         )
     return tables.read_versioned(spark, ws.path("latest"), jobs.LATEST_LAYOUT)
 

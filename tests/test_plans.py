@@ -27,10 +27,11 @@ def test_flatten_runs_without_python(spark, data_dir):
 
 def test_latest_day_filter_reaches_the_scan(spark, data_dir):
     cur = read(spark, os.path.join(data_dir, "sf0.001"), "weather_curated")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     df = latest_day_summary(cur)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(weather_time)" in plan or "weather_time" in plan.split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(weather_time,20" in plan and "LessThan(weather_time,20" in plan
 
 
 def test_unprocessed_rows_reads_only_keys_of_curated(spark, data_dir):
@@ -50,5 +51,5 @@ def test_refresh_on_partitioned_curated_reads_one_partition(spark, data_dir):
     df = latest_day_summary(tables.read_table(spark, cur))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(weather_date" in plan and "Subquery" in plan
+    assert "PartitionFilters: [isnotnull(weather_date" in plan
     assert "ReadSchema: struct<>" in plan or "ReadSchema: struct<city" in plan

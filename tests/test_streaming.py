@@ -88,9 +88,9 @@ def test_stream_latest_conditions_ignores_older_late_rows(spark, scratch_dir):
     landing = f"{scratch_dir}/curated"
     first, late = _curated_batches(spark)
     late.write.parquet(f"{landing}/f2")
-    jobs.stream_latest_conditions(spark, landing, ws.path("latest"), ws.path("ck"), ws.path("staging"))
+    jobs.stream_latest_conditions(spark, landing, ws.path("latest"), ws.path("ck"))
     first.write.parquet(f"{landing}/f1")
-    jobs.stream_latest_conditions(spark, landing, ws.path("latest"), ws.path("ck"), ws.path("staging"))
+    jobs.stream_latest_conditions(spark, landing, ws.path("latest"), ws.path("ck"))
     got = {r.city: r.weather_time for r in tables.read_versioned(spark, ws.path("latest"), jobs.LATEST_LAYOUT).collect()}
     assert got == {"A": dt.datetime(2024, 3, 2, 6, 0), "B": dt.datetime(2024, 3, 1, 7, 0)}
 
@@ -114,10 +114,10 @@ def test_stream_curate_produces_each_raw_row_once(spark, scratch_dir):
     assert got == want
 
 
-def test_dedup_with_bounded_state_drops_close_copies(spark, scratch_dir):
+def test_dedup_across_micro_batches(spark, scratch_dir):
     landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _batch(spark, range(0, 10)).write.parquet(f"{landing}/f1")
     _batch(spark, range(5, 12)).write.parquet(f"{landing}/f2")
-    jobs.stream_dedup_responses(spark, landing, out, ck, max_files_per_trigger=1, copy_delay="6 hours")
+    jobs.stream_dedup_responses(spark, landing, out, ck, max_files_per_trigger=1)
     ids = sorted(r.response_id for r in spark.read.parquet(out).collect())
     assert ids == list(range(12))
