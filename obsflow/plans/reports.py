@@ -263,3 +263,7 @@ def run_reading_anomaly_model(spark, root):
 
 def run_curated_freshness(spark, root):
     return quality.curated_freshness(_curated(spark, root))
+
+
+def run_heat_waves(spark, root):
+    return timeseries.heat_waves(_curated(spark, root))
