@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.geo import haversine_km
 from obsflow.functions.labels import trim_lower_label
+from obsflow.functions.parsing import is_json_object
+from obsflow.sources.locations import valid_locations
 from obsflow.sources.responses import dedup_responses, is_success
 
 
@@ -98,6 +100,33 @@ def outage_periods(responses: DataFrame) -> DataFrame:
     ).drop("grp")
 
 
+def poll_plan(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Which valid location to ask for each valid location, so that places answered from one
+    grid point share a request: the one with the smallest id (``polled_by``), and how many
+    it serves.
+
+    A place's grid point is the pair of coordinates most of its successful answers carry
+    (ties go to the smaller latitude, then longitude). A place without an answer is asked for
+    itself. Bodies are reduced to their coordinates before anything is shuffled.
+    """
+    answered = F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_object("body")
+    finite = (F.abs("latitude") < float("inf")) & (F.abs("longitude") < float("inf"))
+    answers = responses.where(answered).select(
+        "response_id", "location_id", F.from_json("body", "latitude double, longitude double").alias("at")
+    ).select("response_id", "location_id", "at.latitude", "at.longitude").where(finite).dropDuplicates(["response_id"])
+    counted = answers.groupBy("location_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    usual = counted.groupBy("location_id").agg(F.max_by(
+        F.struct("latitude", "longitude"),
+        F.struct("n", (-F.col("latitude")).alias("south"), (-F.col("longitude")).alias("west"))).alias("grid"))
+    places = valid_locations(locations).select("location_id").join(usual, "location_id", "left").select(
+        "location_id", F.col("grid.latitude").alias("grid_latitude"), F.col("grid.longitude").alias("grid_longitude"))
+    shared = places.where("grid_latitude is not null").groupBy("grid_latitude", "grid_longitude").agg(
+        F.min("location_id").alias("first"), F.count(F.lit(1)).alias("places"))
+    return places.join(shared, ["grid_latitude", "grid_longitude"], "left").select(
+        "location_id", "grid_latitude", "grid_longitude",
+        F.coalesce("first", "location_id").alias("polled_by"), F.coalesce("places", F.lit(1)).cast("bigint").alias("served"))
+
+
 def _successes_with_body(responses: DataFrame) -> DataFrame:
     return dedup_responses(responses).where(is_success()).withColumn("v", F.try_parse_json("body"))
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from obsflow.functions.rounding import stable_mean
+from obsflow.operators.summarise import to_celsius
 from obsflow.sources.locations import valid_coordinates
 
 OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
@@ -249,6 +251,40 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     return nodes.join(label, "id", "left").select("id", F.least(F.coalesce("root", F.col("id")), F.col("id")).alias("root"))
 
 
+def neighbour_check(curated: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """Each point's mean temperature (°C) in an hour against the median of the points at most
+    ``radius_km`` away in the same hour, for every point and hour with such a neighbour.
+
+    Readings are first reduced to one row per point and hour. Which points are neighbours is
+    found once, through grid cells as wide as the radius, not for each hour anew. Points are
+    those of the weather model's grid, so their number within the radius is bounded.
+    """
+    celsius = to_celsius(F.col("temperature"), F.col("temperature_unit"))
+    hours = curated.where(valid_coordinates() & F.col("weather_time").isNotNull()).select(
+        "latitude", "longitude", F.date_trunc("hour", "weather_time").alias("hour"), celsius.alias("celsius")
+    ).where("celsius is not null").groupBy("latitude", "longitude", "hour").agg(
+        # Ninths of a millionth hold converted °F values exactly.
+        stable_mean("celsius", 9_000_000).alias("temperature"))
+    hours = _checkpointed(hours)
+
+    points = _cells(_with_xyz(hours.select("latitude", "longitude").distinct()), _chord_for_km(radius_km) * (1 + 1e-9))
+    others = points.select(F.col("latitude").alias("other_latitude"), F.col("longitude").alias("other_longitude"),
+                           F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("cz").alias("nz"))
+    apart = (F.col("latitude") != F.col("other_latitude")) | (F.col("longitude") != F.col("other_longitude"))
+    near = haversine_km("latitude", "longitude", "other_latitude", "other_longitude") <= radius_km
+    links = _neighbour_cells(points).join(others, ["nx", "ny", "nz"]).where(apart & near).select(
+        "latitude", "longitude", "other_latitude", "other_longitude")
+
+    readings = hours.select(F.col("latitude").alias("other_latitude"), F.col("longitude").alias("other_longitude"),
+                            "hour", F.col("temperature").alias("other"))
+    around = links.join(readings, ["other_latitude", "other_longitude"]).groupBy("latitude", "longitude", "hour").agg(
+        F.count(F.lit(1)).alias("neighbours"), F.median("other").alias("expected"))
+    difference = F.col("temperature") - F.col("expected")
+    return hours.join(around, ["latitude", "longitude", "hour"]).select(
+        "latitude", "longitude", "hour", "temperature", "neighbours", "expected",
+        F.when(F.abs(difference) < 1e-9, F.lit(0.0)).otherwise(difference).alias("difference"))
+
+
 def merge_nearby_locations(locations: DataFrame, km: float = 2.0) -> DataFrame:
     """Clusters of valid places linked by hops of at most ``km``: cluster id (smallest
     member id), cluster size and the number of distinct labels in it."""

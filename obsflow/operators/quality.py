@@ -193,21 +193,21 @@ def orphan_observations(raw: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def reconcile_raw_curated(raw: DataFrame, curated: DataFrame) -> DataFrame:
-    """Per UTC ingestion day: raw rows, curated rows, raw rows missing from curated, curated rows without raw."""
+    """Per UTC ingestion day: raw rows, curated rows, raw rows missing from curated, curated rows without raw.
+
+    Each table's keys are read once and counted together by key, then by day. A NULL city
+    matches nothing.
+    """
     keys = ["city", "ingestion_timestamp"]
-    r = raw.select(*keys)
-    c = curated.select(*keys)
-    day = F.to_date("ingestion_timestamp").alias("ingestion_date")
-    raw_n = r.groupBy(day).agg(F.count(F.lit(1)).alias("raw_rows"))
-    cur_n = c.groupBy(day).agg(F.count(F.lit(1)).alias("curated_rows"))
-    missing = r.join(c, [r[k] == c[k] for k in keys], "left_anti").groupBy(day).agg(F.count(F.lit(1)).alias("missing"))
-    extra = c.join(r, [c[k] == r[k] for k in keys], "left_anti").groupBy(day).agg(F.count(F.lit(1)).alias("extra"))
-    out = raw_n.join(cur_n, "ingestion_date", "full_outer").join(missing, "ingestion_date", "left").join(
-        extra, "ingestion_date", "left"
-    )
-    return out.select(
-        "ingestion_date",
-        *[F.coalesce(F.col(x), F.lit(0)).cast("bigint").alias(x) for x in ("raw_rows", "curated_rows", "missing", "extra")],
+    both = raw.select(*keys, F.lit(1).alias("r"), F.lit(0).alias("c")).unionByName(
+        curated.select(*keys, F.lit(0).alias("r"), F.lit(1).alias("c")))
+    per_key = both.groupBy(*keys).agg(F.sum("r").alias("r"), F.sum("c").alias("c"))
+    alone = F.col("city").isNull() | F.col("ingestion_timestamp").isNull() | (F.col("r") == 0) | (F.col("c") == 0)
+    return per_key.groupBy(F.to_date("ingestion_timestamp").alias("ingestion_date")).agg(
+        F.sum("r").alias("raw_rows"),
+        F.sum("c").alias("curated_rows"),
+        F.sum(F.when(alone, F.col("r")).otherwise(0)).alias("missing"),
+        F.sum(F.when(alone, F.col("c")).otherwise(0)).alias("extra"),
     )
 
 

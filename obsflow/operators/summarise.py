@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.parsing import observation_time, reading_double, reading_int
-from obsflow.functions.rounding import exact_mean, round2, summary_measures
+from obsflow.functions.rounding import combined_mean, exact_mean, mean_parts, round2, summary_measures
 
 SUMMARY_MEASURES = ["avg_temperature", "max_temperature", "min_temperature", "avg_humidity", "avg_wind_speed"]
 
@@ -168,14 +168,19 @@ def monthly_summary(curated: DataFrame) -> DataFrame:
 
 
 def summary_rollup(curated: DataFrame) -> DataFrame:
-    """Figures per (city, day), per city, per day and overall in one grouping-sets pass."""
+    """Figures per (city, day), per city, per day and overall. Readings are first reduced to
+    one row per city and day, so only those are expanded into the four levels."""
     timed = curated.where(F.col("weather_time").isNotNull()).withColumn("weather_date", F.to_date("weather_time"))
-    rolled = timed.cube("city", "weather_date").agg(
+    city_days = timed.groupBy("city", "weather_date").agg(
+        F.count(F.lit(1)).alias("readings"), *mean_parts("temperature"),
+        F.max("temperature").alias("hottest"), F.min("temperature").alias("coldest"),
+    )
+    rolled = city_days.cube("city", "weather_date").agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("observations"),
-        exact_mean("temperature").alias("avg_temperature"),
-        round2(F.max("temperature")).alias("max_temperature"),
-        round2(F.min("temperature")).alias("min_temperature"),
+        F.sum("readings").alias("observations"),
+        combined_mean("temperature").alias("avg_temperature"),
+        round2(F.max("hottest")).alias("max_temperature"),
+        round2(F.min("coldest")).alias("min_temperature"),
     )
     level = (
         F.when(F.col("gid") == 0, "city_day")
@@ -189,6 +194,65 @@ def summary_rollup(curated: DataFrame) -> DataFrame:
     )
 
 
+def summary_revisions(curated: DataFrame) -> DataFrame:
+    """Every version of each city's daily figures, one for each curation run that added rows
+    to the day: the figures over all rows processed in that run or before.
+
+    A version holds from ``known_from`` (when its run processed the rows) until
+    ``known_until`` (NULL for the last one), so a report can use what was known at any
+    instant. Readings are reduced to one row per city, day and run before versions are
+    added up.
+    """
+    readings = ["temperature", "humidity", "wind_speed"]
+    runs = (
+        curated.where(F.col("weather_time").isNotNull())
+        .groupBy("city", F.to_date("weather_time").alias("weather_date"), F.col("silver_processed_timestamp").alias("known_from"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"), *[part for name in readings for part in mean_parts(name)],
+            F.max("temperature").alias("hottest"), F.min("temperature").alias("coldest"),
+        )
+    )
+    in_order = Window.partitionBy("city", "weather_date").orderBy("known_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return runs.select(
+        "city", "weather_date",
+        F.row_number().over(in_order).cast("int").alias("version"),
+        "known_from",
+        F.lead("known_from").over(in_order).alias("known_until"),
+        combined_mean("temperature", so_far).alias("avg_temperature"),
+        round2(F.max("hottest").over(so_far)).alias("max_temperature"),
+        round2(F.min("coldest").over(so_far)).alias("min_temperature"),
+        combined_mean("humidity", so_far).alias("avg_humidity"),
+        combined_mean("wind_speed", so_far).alias("avg_wind_speed"),
+        F.sum("readings").over(so_far).alias("observations"),
+    )
+
+
+def compare_with_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row counting how freshly computed city-days relate to the stored summary: their
+    distinct ``dates``, all of them (``recomputed``), those whose stored row has other
+    measures (``changed``), those without a stored row (``added``) and the rest.
+
+    A city-day counts once, however many stored rows share its key; a NULL city matches none.
+    """
+    old = stored.select(F.col("city").alias("old_city"), F.col("weather_date").alias("old_date"),
+                        *[F.col(m).alias(f"old_{m}") for m in SUMMARY_MEASURES])
+    same = F.lit(True)
+    for m in SUMMARY_MEASURES:
+        same = same & F.col(m).eqNullSafe(F.col(f"old_{m}"))
+    pairs = fresh.join(old, (F.col("city") == F.col("old_city")) & (F.col("weather_date") == F.col("old_date")), "left")
+    found = F.col("old_date").isNotNull()
+    days = pairs.groupBy("city", "weather_date").agg(
+        F.bool_or(found).alias("stored"), F.bool_or(found & ~same).alias("differs"))
+    return days.agg(
+        F.count_distinct("weather_date").alias("dates"),
+        F.count(F.lit(1)).alias("recomputed"),
+        F.count_if("differs").alias("changed"),
+        F.count_if(~F.col("stored")).alias("added"),
+        F.count_if(F.col("stored") & ~F.col("differs")).alias("unchanged"),
+    )
+
+
 def summary_drift(stored: DataFrame, curated: DataFrame) -> DataFrame:
     """Stored summary rows that are stale, missing or orphaned against a fresh recomputation."""
     fresh = daily_summary(curated).select("city", "weather_date", *SUMMARY_MEASURES)

@@ -8,6 +8,7 @@ use. A step that fails raises before the next one starts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.operators.curate import flatten_observations, unprocessed_rows
-from obsflow.operators.summarise import latest_day_summary, summary_for_dates
+from obsflow.operators.summarise import compare_with_stored, latest_day_summary, summary_for_dates
 from obsflow.session import configure, shared_dir
 from obsflow.sources import tables
 from obsflow.sources.fetch import fetch_observations
@@ -29,7 +30,8 @@ from obsflow.sources.responses import (
     isolate_failures,
 )
 from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT, SchemaMismatch
-from obsflow.schemas import BODY_FIELDS
+from obsflow.sources.locations import valid_locations
+from obsflow.schemas import BODY_FIELDS, RESPONSES
 
 DEFAULT_SOURCE = "conditions-api-v2"
 
@@ -239,9 +241,14 @@ def backfill_summary(
     dates: list[dt.date] | None = None,
     processed_at: dt.datetime | None = None,
     summary_location: str | None = None,
+    report_path: str | None = None,
 ) -> StepReport:
     """Recompute and upsert the summary for the given dates (default: every date in curated),
-    so late rows reach it. Rows of other dates are kept."""
+    so late rows reach it. Rows of other dates are kept.
+
+    With ``report_path``, a row telling how many city-days changed value is appended to that
+    Parquet folder, which keeps the rows of earlier runs.
+    """
     configure(spark)
     stamp = processed_at or run_start()
     curated = tables.read_table(spark, curated_table)
@@ -252,7 +259,16 @@ def backfill_summary(
         wanted = spark.createDataFrame([(d,) for d in dates], "weather_date date")
     source = summary_for_dates(curated.drop("weather_date"), wanted)
     tables.create_table(spark, summary_table, SUMMARY_LAYOUT, summary_location)
+    changes = None
+    if report_path is not None:
+        shared_dir(spark)
+        source = source.checkpoint(eager=True)
+        # Counted before the upsert, which overwrites what is compared.
+        changes = compare_with_stored(source, tables.read_table(spark, summary_table)).select(
+            _stamp(stamp).alias("run_timestamp"), "*").checkpoint(eager=True)
     n = _write_summary(spark, source, summary_table, staging_root, stamp, summary_location)
+    if changes is not None:
+        changes.write.mode("append").parquet(report_path)
     return StepReport("backfill_summary", {"upserted": n})
 
 
@@ -301,6 +317,30 @@ def poll_into_raw(
     return StepReport("poll_into_raw", {"requests": landed.count(), **report.counts})
 
 
+def poll_runs_into_raw(
+    spark: SparkSession,
+    locations: DataFrame,
+    runs: list[int],
+    service: Callable[[DataFrame], DataFrame],
+    landing: str,
+    raw_table: str,
+    failures_path: str,
+    source: str = DEFAULT_SOURCE,
+) -> StepReport:
+    """Ask ``service`` for every valid location once in each of ``runs`` and ingest the answers.
+
+    ``service`` takes all requests (``run_id`` and the location's columns) and returns a
+    response row for each, so answers may come from a recording or a bulk interface as well
+    as from single requests. They are landed before they are ingested.
+    """
+    configure(spark)
+    requests = valid_locations(locations).withColumn("run_id", F.explode(F.array(*[F.lit(r).cast("bigint") for r in runs])))
+    service(requests).select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields]).write.parquet(landing)
+    landed = spark.read.schema(RESPONSES).parquet(landing)
+    report = ingest_raw(spark, landed, raw_table, failures_path, source)
+    return StepReport("poll_runs_into_raw", {"requests": landed.count(), **report.counts})
+
+
 def export_summary_files(spark: SparkSession, summary: DataFrame, folder: str) -> DataFrame:
     """Write the summary to a Parquet folder partitioned by ``weather_date``.
 

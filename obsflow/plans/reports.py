@@ -214,6 +214,10 @@ def run_body_city_conflicts(spark, root):
     return fetch_reports.body_city_conflicts(_responses(spark, root))
 
 
+def run_poll_plan(spark, root):
+    return fetch_reports.poll_plan(_responses(spark, root), _locations(spark, root))
+
+
 def run_outage_periods(spark, root):
     return fetch_reports.outage_periods(_responses(spark, root))
 
@@ -235,6 +239,14 @@ def run_merge_nearby_locations(spark, root):
     return merge_nearby_locations(_locations(spark, root))
 
 
+def run_neighbour_check(spark, root):
+    from obsflow.operators.geo import neighbour_check
+    from obsflow.session import shared_dir
+
+    shared_dir(spark)
+    return neighbour_check(_curated(spark, root))
+
+
 # Models.
 def run_climate_clusters(spark, root):
     from obsflow.operators.models import climate_clusters

@@ -40,6 +40,10 @@ def run_summary_rollup(spark: SparkSession, root: str) -> DataFrame:
     return summarise.summary_rollup(read(spark, root, "weather_curated"))
 
 
+def run_summary_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return summarise.summary_revisions(read(spark, root, "weather_curated"))
+
+
 def run_summary_drift(spark: SparkSession, root: str) -> DataFrame:
     return summarise.summary_drift(read(spark, root, "daily_summary"), read(spark, root, "weather_curated"))
 

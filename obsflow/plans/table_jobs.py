@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.curate import unprocessed_rows
 from obsflow.operators.quality import split_invalid
-from obsflow.plans import layers
+from obsflow.plans import archive, layers
 from obsflow.plans.workspace import Workspace
 from obsflow.schemas import CURATED, RAW
 from obsflow.sources import tables
@@ -23,7 +23,8 @@ RAW_OUTPUT = [f.name for f in RAW.fields]
 LATER_FIELDS = ["elevation_source", "notice"]
 
 
-def _raw_output(df: DataFrame) -> DataFrame:
+def raw_output(df: DataFrame) -> DataFrame:
+    """The declared raw columns and the later body fields, NULL where the table lacks them."""
     return df.select(*RAW_OUTPUT, *[
         F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in LATER_FIELDS])
 
@@ -33,7 +34,7 @@ def run_ingest_raw(spark: SparkSession, root: str) -> DataFrame:
     raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
     report = layers.ingest_raw(spark, read(spark, root, "responses"), raw, ws.path("failures"))
     print(report.as_dict())
-    return _raw_output(tables.read_table(spark, raw, RAW_LAYOUT))
+    return raw_output(tables.read_table(spark, raw, RAW_LAYOUT))
 
 
 def run_curate_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +62,25 @@ def run_backfill_summary(spark: SparkSession, root: str, dates: list[dt.date] |
     return tables.read_table(spark, summ).select(*SUMMARY_LAYOUT.columns)
 
 
+def run_summary_backfill_report(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """How many city-days a backfill of the stored summary changes, adds and leaves alone."""
+    ws = Workspace(spark, "backfill-report")
+    cur = ws.view("curated", read(spark, root, "weather_curated"))
+    summ = ws.table("summary", SUMMARY_LAYOUT, read(spark, root, "daily_summary"))
+    layers.backfill_summary(spark, cur, summ, ws.path("staging"), dates=dates, report_path=ws.path("report"))
+    return spark.read.parquet(ws.path("report"))
+
+
+def run_archive_raw(spark: SparkSession, root: str, keep_days: int = 30) -> DataFrame:
+    """Move old curated rows out of raw; returns all rows with where they lie now."""
+    ws = Workspace(spark, "archive")
+    raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
+    cur = ws.view("curated", read(spark, root, "weather_curated"))
+    report = archive.archive_raw(spark, raw, cur, ws.path("archive"), ws.path("staging"), keep_days)
+    print(report.as_dict())
+    return archive.raw_with_archive(spark, raw, ws.path("archive")).select(*RAW_OUTPUT, "archived")
+
+
 def run_rebuild_curated(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "rebuild")
     raw = ws.view("raw", read(spark, root, "weather_raw"))

@@ -8,6 +8,7 @@ rewrites touch only the dates they must. Writes resolve columns by name.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -142,29 +143,19 @@ def _sorted_for_write(df: DataFrame, layout: TableLayout) -> DataFrame:
     return df
 
 
-def _spread_for_bulk_write(df: DataFrame, layout: TableLayout, tasks_per_partition: int) -> DataFrame:
-    # A bulk load spans many dates: give each date several writer tasks, chosen by a hash
-    # of the row (deterministic, so a retried task rewrites exactly the same rows).
-    hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
-    salt = F.pmod(F.xxhash64(*[F.col(quoted(c)) for c in hashable]), F.lit(tasks_per_partition))
-    return df.repartition(layout.partition_column, salt).sortWithinPartitions(layout.partition_column)
-
-
 def append(
-    spark: SparkSession, df: DataFrame, name: str, layout: TableLayout, evolve: bool = False,
-    bulk: bool = False, tasks_per_partition: int = 4,
+    spark: SparkSession, df: DataFrame, name: str, layout: TableLayout, evolve: bool = False, bulk: bool = False,
 ) -> None:
     """Append a batch by column name (``INSERT INTO``), adding new columns when ``evolve``.
 
     ``bulk`` is for large loads covering many dates (a backfill or a table copy): rows are
-    redistributed so each date is written by ``tasks_per_partition`` tasks in parallel.
+    brought together by date, and adaptive execution gives each date as many writer tasks
+    as its size asks for.
     """
     aligned = align_to_table(spark, df, name, layout, evolve=evolve)
     if bulk and layout.partition_column:
-        out = _spread_for_bulk_write(aligned, layout, tasks_per_partition)
-    else:
-        out = _sorted_for_write(aligned, layout)
-    out.write.insertInto(name, overwrite=False)
+        aligned = aligned.hint("rebalance", F.col(layout.partition_column))
+    _sorted_for_write(aligned, layout).write.insertInto(name, overwrite=False)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, layout: TableLayout) -> None:
@@ -183,6 +174,16 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, layout:
         spark.conf.set(key, before)
 
 
+def empty_partition(spark: SparkSession, name: str, layout: TableLayout, day: dt.date) -> None:
+    """Remove all rows of one date, which a dynamic overwrite can't do: it only replaces the
+    dates it has rows for."""
+    view = f"nothing_{uuid.uuid4().hex[:12]}"
+    fields = [f for f in spark.table(name).schema.fields if f.name != layout.partition_column]
+    spark.createDataFrame([], T.StructType(fields)).createOrReplaceTempView(view)
+    spark.sql(f"INSERT OVERWRITE TABLE {quote(name)} PARTITION ({layout.partition_column} = DATE '{day}') SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
 def replace_contents(spark: SparkSession, df: DataFrame, name: str, layout: TableLayout, staging: str) -> int:
     """Replace the whole table only after the new contents are fully written to the new
     folder ``staging``, which is removed afterwards. Returns the number of rows.

@@ -14,7 +14,7 @@ from obsflow.sources import tables
 from obsflow.sources.folder import read, table_path
 from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT
 from obsflow.streaming import jobs
-from obsflow.plans.table_jobs import _raw_output
+from obsflow.plans.table_jobs import raw_output
 
 RESTARTS = 2
 
@@ -24,7 +24,7 @@ def run_stream_ingest_raw(spark: SparkSession, root: str) -> DataFrame:
     raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
     for _ in range(RESTARTS):
         jobs.stream_ingest_raw(spark, table_path(root, "responses"), raw, ws.path("failures"), ws.path("checkpoint"))
-    return _raw_output(tables.read_table(spark, raw, RAW_LAYOUT))
+    return raw_output(tables.read_table(spark, raw, RAW_LAYOUT))
 
 
 def run_stream_curate(spark: SparkSession, root: str) -> DataFrame:

@@ -101,3 +101,22 @@ def test_rerunning_a_batch_adds_nothing(spark):
     assert again.counts["raw_rows_added"] == 0 and again.counts["failed"] == 0
     assert tables.read_table(spark, raw).count() == 3
     assert spark.read.parquet(ws.path("failures")).count() == 8
+
+
+def test_every_valid_place_is_asked_once_a_run(spark):
+    ws = Workspace(spark, "poll-runs")
+    raw = ws.table("raw", RAW_LAYOUT)
+    places = spark.createDataFrame([(1, "Alder", 10.0, 20.0), (2, "Alder", 10.0, 21.0), (3, "\t", 0.0, 0.0), (4, "Elm", 95.0, 0.0)],
+                                   "location_id bigint, city string, latitude double, longitude double")
+
+    def service(requests):  # made-up answers; the second place times out in run 8
+        late = (F.col("location_id") == 2) & (F.col("run_id") == 8)
+        return requests.select(
+            (F.col("run_id") * 10 + F.col("location_id")).alias("response_id"), "*", F.when(~late, 200).alias("status"),
+            F.when(~late, F.lit(body())).alias("body"), F.when(late, "timed out").alias("error"),
+            F.lit("2024-03-01 06:00:00").cast("timestamp").alias("fetched_at"))
+
+    report = layers.poll_runs_into_raw(spark, places, [7, 8], service, ws.path("landing"), raw, ws.path("failures"))
+    assert report.counts == {"requests": 4, "fetched": 4, "succeeded": 3, "failed": 1, "raw_rows_added": 3}
+    assert tables.read_table(spark, raw).count() == 3
+    assert [r.response_id for r in spark.read.parquet(ws.path("failures")).collect()] == [82]
