@@ -84,6 +84,25 @@ def encode(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     return map_text(docs, text, start, {"n_tokens": "bigint", "token_ids": "binary"})
 
 
+def round_trip(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+    """Replace ``text`` by the columns of ``encode`` and by ``decoded``, the bytes that the
+    ids stand for, in one pass: each task then needs one Python worker with its ranks, where
+    ``decode`` after ``encode`` needs two. A null or empty text has no tokens and no bytes."""
+    sent = docs.sparkSession.sparkContext.broadcast(_ranks(ranks))
+
+    def start():
+        encoding = _encoding(sent.value)
+
+        def one(value: bytes | None):
+            if not value:
+                return 0, b"", b""
+            packed = encode_text(encoding, value.decode("utf-8", "replace")).tobytes()
+            return len(packed) // 4, packed, encoding.decode_bytes(np.frombuffer(packed, "<u4").tolist())
+        return one
+
+    return map_text(docs, text, start, {"n_tokens": "bigint", "token_ids": "binary", "decoded": "binary"})
+
+
 def decode(encoded: DataFrame, ranks: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that packed token ids stand for; null ids give no bytes.
 

@@ -77,6 +77,8 @@ def map_text(df: DataFrame, text: str, start: Callable[[], Callable], columns: d
             rows = [compute(t.as_py()) for t in texts]
             new = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names=names)
+        # Workers outlive their task: what long texts took goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 

@@ -27,9 +27,8 @@ def run_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def run_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    ranks = byte_bpe.rank_file()
-    encoded = byte_bpe.encode(read(spark, root, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip(docs, byte_bpe.rank_file()).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

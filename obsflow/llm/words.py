@@ -13,7 +13,7 @@ ALNUM = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 _ODD = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
                  0x589965CC75374CC3], np.uint64)
 
@@ -48,7 +48,7 @@ def prefix_hash(data: np.ndarray) -> np.ndarray:
 
 
 def _blocks(text: bytes):
-    """The text in blocks of about a megabyte that end at white space."""
+    """The text in blocks of about 128 kilobytes that end at white space."""
     at = 0
     while len(text) - at > _BLOCK:
         end = at + _BLOCK

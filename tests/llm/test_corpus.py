@@ -44,6 +44,8 @@ def test_token_ids_match_the_library_and_decode_exactly(odd_docs, ranks):
             ids = plain_encoding.encode_ordinary(text or "")
             assert bytes(got[i][0]) == np.array(ids, "<u4").tobytes()
             assert bytes(got[i][1]) == (text or "").encode()
+    both = byte_bpe.round_trip(docs, ranks)
+    assert counted(both, *both.columns) == counted(byte_bpe.decode(encoded, ranks), *both.columns)
 
 
 def test_long_texts_encode_as_in_one_piece(ranks):
