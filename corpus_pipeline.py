@@ -45,11 +45,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text."""
-    ranks = byte_bpe.rank_file()
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     source = docs.select("doc_id", "lang", "source", size.alias("n_bytes"), digest.alias("text_sha256"), "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(source, ranks), ranks)
+    decoded = byte_bpe.round_trip(source, byte_bpe.rank_file())
     return decoded.withColumn("exact", F.sha2("decoded", 256) == F.col("text_sha256")).drop("decoded", "text_sha256")
 
 
