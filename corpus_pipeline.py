@@ -37,9 +37,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return join_few(docs, others, {"doc_id": "doc_id"}).where("__copy is null").select(*docs.columns)
 
 
-def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str,
+                          max_chars: int = decontaminate.MAX_CHARS) -> DataFrame:
     """Drop documents that hold a sizeable part of a benchmark question or answer."""
-    found = decontaminate.find_items(docs.withColumn("__copy", F.col("text")), read(spark, sf_dir, "benchmark"), "__copy")
+    found = decontaminate.find_items(docs.withColumn("__copy", F.col("text")), read(spark, sf_dir, "benchmark"), "__copy",
+                                     max_chars=max_chars)
     return decontaminate.verdicts(found).where(~F.col("contaminated")).select(*docs.columns)
 
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.frames import map_text, prepare
+from obsflow.llm.frames import join_few, map_text, prepare, written
 from obsflow.llm.words import ALNUM
 
 WINDOW = 13
@@ -21,8 +20,20 @@ MATCHES = {"n_words": "bigint", "hits": "array<struct<first:bigint,last:bigint>>
            "spans": "array<struct<first:bigint,last:bigint>>", "items": "array<string>"}
 
 
-@lru_cache(maxsize=1)
+# The automaton a worker used last.
+_latest: dict = {}
+
+
 def _automaton(items: tuple[tuple[str, bytes], ...], window: int):
+    """The automaton of ``items``, kept for the worker's next task. Another one is let go
+    before it is built, so that a worker never holds two."""
+    if (items, window) not in _latest:
+        _latest.clear()
+        _latest[items, window] = _build(items, window)
+    return _latest[items, window]
+
+
+def _build(items: tuple[tuple[str, bytes], ...], window: int):
     """One Aho-Corasick automaton over every window of every item; equal windows are one
     entry that names all their items."""
     owners: dict[bytes, set[str]] = defaultdict(set)
@@ -80,45 +91,63 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     A null text has no words; items that are null or without words match nothing.
 
     The benchmark is sent to the workers only below ``max_chars`` characters. A larger one
-    is divided by item into parts below that, and the texts are scanned once for each part.
+    is divided by item into parts of about that size. The texts are scanned for one part after
+    the other, and each part's matches are stored before the next begins.
     """
     spark = prepare(docs.sparkSession)
     named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("item")
                          ).where("item is not null").distinct()
     total = named.agg(F.sum(F.length("item"))).first()[0] or 0
     parts = -(-total // max_chars) or 1
-    result = None
-    for part in range(parts):
-        chosen = named.where(F.pmod(F.xxhash64("name", "item"), F.lit(parts)) == part)
-        sent = spark.sparkContext.broadcast(tuple((r[0], r[1].encode()) for r in chosen.collect()))
 
-        def start(sent=sent):
+    def send(chosen: DataFrame):
+        return spark.sparkContext.broadcast(tuple((r[0], r[1].encode()) for r in chosen.collect()))
+
+    def search(source: DataFrame, sent) -> DataFrame:
+        def start():
             automaton = _automaton(sent.value, window)
             return lambda value: _scan(automaton, value)
 
-        if result is None:
-            result = map_text(docs, text, start, MATCHES) if parts == 1 else map_text(
-                docs.withColumn("__copy", F.col(text)), "__copy", start, MATCHES)
-        else:
-            old = {c: f"__{c}" for c in MATCHES}
-            result = map_text(result.withColumnsRenamed(old).withColumn("__copy", F.col(text)), "__copy", start, MATCHES)
-            result = result.withColumns({
-                "hits": _union("hits", 1), "spans": _union("spans", 0),
-                "items": F.array_sort(F.array_union("items", "__items")),
-            }).drop(*old.values())
-    return result.drop(text) if parts > 1 else result
-
-
-def _union(name: str, touch: int):
-    """Merged stretches of two columns of stretches."""
-    both = F.array_sort(F.concat(name, f"__{name}"))
-    grown = lambda done, s: F.when(
-        (F.size(done) > 0) & (s["first"] <= F.element_at(done, -1)["last"] + touch),
-        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-            F.element_at(done, -1)["first"].alias("first"),
-            F.greatest(F.element_at(done, -1)["last"], s["last"]).alias("last")))),
-    ).otherwise(F.concat(done, F.array(s)))
-    return F.aggregate(both, F.slice(both, 1, 0), grown)
+        return map_text(source, text, start, MATCHES)
+
+    if parts == 1:
+        return search(docs, send(named))
+    # Ids can be missing or repeated: matches are brought back to their row by a number.
+    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-texts")
+    found = None
+    for part in range(parts):
+        sent = send(named.where(F.pmod(F.xxhash64("name", "item"), F.lit(parts)) == part))
+        matches = written(search(rows.select("__row", text), sent).where(F.size("hits") > 0).drop("n_words"), "benchmark-matches")
+        sent.unpersist()
+        found = matches if found is None else found.unionByName(matches)
+    counted = map_text(rows, text, lambda: lambda value: _scan(None, value), MATCHES)
+    result = join_few(counted, written(_united(found), "benchmark-hits"), {"__row": "__row"})
+    pick = lambda first, last: F.transform("__all", lambda s: F.struct(s[first].alias("first"), s[last].alias("last")))
+    return result.withColumns({
+        "hits": F.coalesce(pick("first", "last"), "hits"), "spans": F.coalesce(pick("begin", "end"), "spans"),
+        "items": F.coalesce("__items", "items"),
+    }).drop("__row", "__all", "__items")
+
+
+def _united(found: DataFrame) -> DataFrame:
+    """One row for each ``__row``: ``__all``, the unions of overlapping or touching stretches of
+    words with their character spans, and ``__items``."""
+    both = F.transform(F.arrays_zip("hits", "spans"), lambda z: F.struct(
+        z["hits"]["first"].alias("first"), z["hits"]["last"].alias("last"),
+        z["spans"]["first"].alias("begin"), z["spans"]["last"].alias("end")))
+    rows = found.select("__row", both.alias("both"), "items").groupBy("__row").agg(
+        F.array_sort(F.flatten(F.collect_list("both"))).alias("both"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("__items"))
+
+    def grown(done, s):
+        top = F.element_at(done, -1)
+        return F.when((F.size(done) > 0) & (s["first"] <= top["last"] + 1), F.concat(
+            F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.struct(
+                top["first"].alias("first"), F.greatest(top["last"], s["last"]).alias("last"),
+                top["begin"].alias("begin"), F.greatest(top["end"], s["end"]).alias("end")))),
+        ).otherwise(F.concat(done, F.array(s)))
+
+    return rows.select("__row", F.aggregate("both", F.slice("both", 1, 0), grown).alias("__all"), "__items")
 
 
 def verdicts(found: DataFrame) -> DataFrame:

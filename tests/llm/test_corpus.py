@@ -29,6 +29,8 @@ def test_overlap_with_benchmark(spark, odd_docs):
     assert got == want
     parts = decontaminate.verdicts(decontaminate.find_items(docs, bench, max_chars=40))
     assert Counter((r.doc_id, r.n_words, r.n_hit, ",".join(r["items"]), r.contaminated) for r in parts.collect()) == want
+    stretches = lambda result: Counter((r.doc_id, str(r.hits), str(r.spans)) for r in result.collect())
+    assert stretches(parts) == stretches(found)
     row = found.where("doc_id = 10").first()
     assert rows[9][1][row.spans[0]["first"]: row.spans[0]["last"]].startswith("passage3 passage4")
 

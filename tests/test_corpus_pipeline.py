@@ -1,0 +1,21 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+import pytest
+
+pytest.importorskip("ahocorasick")
+
+import corpus_pipeline
+
+
+def words(name: str, n: int = 40) -> str:
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+def test_large_benchmark_is_searched_in_parts(spark, scratch_dir):
+    items = [(i, words(f"item{i}x", 20)) for i in range(8)]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, items[0][1]), (None, words("free")), (3, f"{items[4][1]} {items[5][1]}"), (3, words("own")), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    whole, parts = [corpus_pipeline.drop_benchmark_copies(spark, docs, str(scratch_dir), max_chars=n) for n in (500_000, 300)]
+    assert {tuple(r) for r in parts.collect()} == {tuple(r) for r in whole.collect()} == {rows[1], rows[3], rows[4]}
+    assert parts.columns == docs.columns
