@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+from collections import Counter
+
 import pytest
 
 pytest.importorskip("ahocorasick")
@@ -19,3 +21,13 @@ def test_large_benchmark_is_searched_in_parts(spark, scratch_dir):
     whole, parts = [corpus_pipeline.drop_benchmark_copies(spark, docs, str(scratch_dir), max_chars=n) for n in (500_000, 300)]
     assert {tuple(r) for r in parts.collect()} == {tuple(r) for r in whole.collect()} == {rows[1], rows[3], rows[4]}
     assert parts.columns == docs.columns
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, scratch_dir):
+    shared, twice = words("shared"), words("twice")
+    rows = [(None, shared), (7, shared), (None, words("alone")), (None, None), (8, twice), (8, twice), (8, words("other")),
+            (9, shared), (9, words("ninth")), (None, words("bare")), (None, words("bare"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(scratch_dir)).collect()
+    assert Counter(map(tuple, kept)) == Counter([
+        (7, shared), (None, words("alone")), (None, None), (8, twice), (8, words("other")), (9, words("ninth")), (None, words("bare"))])
