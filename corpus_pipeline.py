@@ -31,12 +31,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates: the one with the smallest id, rows without
-    an id last; the text's hash decides between equal ids."""
+    """Keep one row of each group of near-duplicates, linked by a similarity of 0.8 or more: the
+    one with the smallest id, rows without an id last; the text's hash decides between equal ids."""
     prepare(spark)
     # Ids can be missing or repeated, so rows are judged under a number of their own.
     rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_dup.near_duplicates(rows, "__row").select(F.col("doc_id").alias("__row"), "component_id")
+    groups = near_dup.near_duplicates(rows, "__row", percent=80).select(F.col("doc_id").alias("__row"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "__row").alias("place")
     groups = written(groups.join(rows.select("__row", order), "__row"), "near-groups")
     first = groups.groupBy("component_id").agg(F.min("place").alias("place")).select("place.__row")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,12 @@ from obsflow.operators.geo import connected_components
 
 SHINGLE = 5
 COORDINATES = 64
-# Documents are posted under this many pairs of coordinates. At a similarity of 0.85 two
-# documents miss all of them with a probability under 1e-8.
-POSTED = 15
-# Pairs that collide in fewer coordinates are dropped; one of similarity 0.85 does so with a
-# probability under 1e-6.
-MIN_COLLISIONS = 38
+# Documents are posted under so many pairs of coordinates that two of the wanted similarity
+# miss all of them with a probability under this.
+MISSED_POSTS = 1e-8
+# Pairs that collide in few coordinates are dropped; one of the wanted similarity with a
+# probability under this.
+MISSED_COLLISIONS = 5e-7
 # Posting lists are compared in blocks of this many documents.
 BLOCK = 1000
 
@@ -28,13 +29,28 @@ _FACTORS = (mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)
 SIGNED = {"n_shingles": "bigint", "set_key": "binary", "signature": "binary", "posts": "array<bigint>"}
 
 
+def posted_pairs(percent: int) -> int:
+    """Pairs of coordinates that documents are posted under."""
+    return ceil(log(MISSED_POSTS) / log(1 - (percent / 100) ** 2)) if percent < 100 else 1
+
+
+def min_collisions(percent: int) -> int:
+    """Colliding coordinates from which on a pair is compared in full."""
+    s, missed = percent / 100, 0.0
+    for n in range(COORDINATES):
+        missed += comb(COORDINATES, n) * s**n * (1 - s) ** (COORDINATES - n)
+        if missed >= MISSED_COLLISIONS:
+            return n
+    return COORDINATES
+
+
 def shingles(text: bytes | None) -> np.ndarray:
     """Sorted distinct hashes of the text's five-word shingles, A-Z taken as a-z; a shorter
     text is one shingle, a text without words has none."""
     return np.unique(window_hashes(word_hashes((text or b"").lower()), SHINGLE))
 
 
-def sign(text: bytes | None):
+def sign(text: bytes | None, posted: int):
     """Set size, a key of the whole set, one byte of each signature coordinate, and the
     values of the posted coordinate pairs."""
     found = shingles(text)
@@ -42,7 +58,7 @@ def sign(text: bytes | None):
         return 0, None, None, None
     short = (found >> np.uint64(32)).astype(np.uint32)
     low = mix(np.array([(short * factor).min() for factor in _FACTORS]).astype(np.uint64) + np.uint64(1))
-    pairs = mix(low[0 : 2 * POSTED : 2] * np.uint64(3) + low[1 : 2 * POSTED : 2] + np.arange(POSTED, dtype=np.uint64))
+    pairs = mix(low[0 : 2 * posted : 2] * np.uint64(3) + low[1 : 2 * posted : 2] + np.arange(posted, dtype=np.uint64))
     return (len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
             (low >> np.uint64(56)).astype(np.uint8).tobytes(), pairs.view(np.int64).tolist())
 
@@ -91,9 +107,10 @@ def _groups(batches, key_columns: int):
         yield pa.Table.from_batches(rest).combine_chunks()
 
 
-def _collisions(batches):
+def _collisions(batches, percent: int):
     """For each posting list, the sets of documents that hang together by pairs with enough
     colliding coordinates and possible sizes. Equal sets from different lists get one key."""
+    enough = min_collisions(percent)
     for group in _groups(batches, 3):
         node = group["node"].to_numpy()
         node, first = np.unique(node, return_index=True)
@@ -103,10 +120,10 @@ def _collisions(batches):
         signature = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)[first]
         forest = Forest(len(node))
         for i in range(len(node) - 1):
-            near = np.flatnonzero((100 * np.minimum(size[i], size[i + 1 :]) >= 85 * np.maximum(size[i], size[i + 1 :]))
+            near = np.flatnonzero((100 * np.minimum(size[i], size[i + 1 :]) >= percent * np.maximum(size[i], size[i + 1 :]))
                                   & (forest.root[i + 1 :] != forest.root[i])) + i + 1
             if len(near):
-                for j in near[(signature[near] == signature[i]).sum(1) >= MIN_COLLISIONS]:
+                for j in near[(signature[near] == signature[i]).sum(1) >= enough]:
                     forest.join(i, j)
         keys, members = [], []
         for root in np.unique(forest.root):
@@ -146,8 +163,8 @@ def _confirm(batches, percent: int):
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100 (85 or
-    more) between their sets of distinct five-word shingles.
+    """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100
+    between their sets of distinct five-word shingles.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to)
     and ``kept`` (whether that is the row's own id), one row for each row of ``docs``. A
@@ -159,11 +176,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     full sets are then compared. Lists of more than ``BLOCK`` documents are compared block by
     block, in tasks of their own. Only links that join two groups leave a task.
     """
-    if percent < 85:
-        raise ValueError("the signature is built for similarities of 85 percent or more")
+    if not 0 < percent <= 100 or 2 * posted_pairs(percent) > COORDINATES:
+        raise ValueError(f"{COORDINATES} coordinates are too few to find similarities of {percent} percent")
     spark = prepare(docs.sparkSession)
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    signed = written(map_text(source, "text", lambda: sign, SIGNED), "signatures")
+    posted = posted_pairs(percent)
+    signed = written(map_text(source, "text", lambda: lambda value: sign(value, posted), SIGNED), "signatures")
     sets = written(signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"), F.first("posts").alias("posts")), "shingle-sets")
@@ -183,7 +201,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ).select("coordinate", "value", "cell", "node", "n_shingles", "signature")
     key.append("cell")
     clusters = written(dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(
-        _collisions, "cluster bigint, node bigint").distinct(), "clusters")
+        lambda batches: _collisions(batches, percent), "cluster bigint, node bigint").distinct(), "clusters")
 
     wanted = clusters.select("node").distinct().join(sets.select("node", "set_key"), "node").withColumn("wanted", F.lit(True))
     texts = join_few(source, wanted.select("node", "wanted"), {"doc_id": "node"}).where("wanted")

@@ -31,3 +31,12 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, scratch_dir):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(scratch_dir)).collect()
     assert Counter(map(tuple, kept)) == Counter([
         (7, shared), (None, words("alone")), (None, None), (8, twice), (8, words("other")), (9, words("ninth")), (None, words("bare"))])
+
+
+def test_near_duplicates_from_four_fifths_on(spark, scratch_dir):
+    # Of 100 and 100 shingles, 90 are shared: a similarity of 90 / 110. With 86 it is 86 / 114.
+    text = words("word", 104)
+    near, far = [" ".join([*text.split()[:n], *words("end", 104 - n).split()]) for n in (94, 90)]
+    docs = spark.createDataFrame([(1, text), (2, near), (3, words("q", 104)), (4, far.replace("end", "far"))], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(scratch_dir))
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 4}
