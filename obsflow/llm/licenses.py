@@ -84,7 +84,8 @@ ofl | open font | (?:sil )?open font licen[sc]e
 sspl | server side | server side public licen[sc]e
 busl | business source | business source licen[sc]e
 elastic | elastic | elastic licen[sc]e(?: 2 0)?
-bsd-4-clause | bsd | bsd 4 clause|all advertising materials mentioning features or use of this software
+bsd-4-clause | bsd | bsd 4 clause
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software
 bsd-3-clause | bsd | bsd 3 clause|(?:new|revised|modified) bsd licen[sc]e
 bsd-2-clause | bsd | bsd 2 clause|(?:simplified|freebsd) bsd licen[sc]e
 0bsd | bsd | 0bsd|zero clause bsd

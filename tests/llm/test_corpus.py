@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -113,6 +114,32 @@ def test_license_phrases_and_signatures(odd_docs):
     assert labels("a permit licensee") == [""]
 
 
+def matched(parsed) -> list[str]:
+    """Texts a parsed pattern matches: every branch, with and without each optional part."""
+    texts = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "BRANCH":
+            parts = [text for branch in value[1] for text in matched(branch)]
+        elif kind == "SUBPATTERN":
+            parts = matched(value[3])
+        elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
+            parts = [text * n for text in matched(value[2]) for n in {value[0], max(value[0], 1)}]
+        elif kind == "IN":
+            parts = [chr(letter) for _, letter in value]
+        else:
+            parts = {"LITERAL": lambda: [chr(value)], "ANY": lambda: ["x"], "ASSERT": lambda: [""]}[kind]()
+        texts = [a + b for a in texts for b in parts]
+    return texts
+
+
+def test_license_keywords_occur_in_all_that_their_rules_match():
+    for rule in licenses.signatures():
+        assert all(rule.keyword.decode() in text for text in matched(re._parser.parse(rule.pattern.pattern.decode()))), rule
+    notice = b"All advertising materials mentioning features or use of this software must display the following"
+    assert licenses.scan_text(notice)[5] == "bsd-4-clause"
+
+
 def test_repeated_bytes(odd_docs):
     docs, rows = odd_docs
     want = Counter((i, *w) for (i, _), w in zip(rows, plain.without_repeats([t for _, t in rows])))
