@@ -17,6 +17,9 @@ LENGTH = 400
 GRAM = 32
 # Contexts in one suffix array: with 768 bytes each, about 15 MB.
 BATCH = 20_000
+# Contexts whose strings are hashed at once.
+ROWS = 500
+MATCHES = "text_key binary, first bigint, last bigint, anchor bigint, start bigint, hash bigint"
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -152,9 +155,49 @@ def repeated_starts(contexts: list[bytes], offsets: np.ndarray, length: int = LE
     return repeated
 
 
+def deal(contexts: DataFrame, limit: int) -> DataFrame:
+    """Add ``piece`` and ``divided``: contexts of an anchor that has more than ``limit`` are
+    dealt over several pieces, each for a suffix array."""
+    large = contexts.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / limit).alias("pieces")).where("pieces > 1")
+    return contexts.join(F.broadcast(large), "anchor", "left").withColumns({
+        "piece": F.coalesce(F.pmod(F.xxhash64("text_key", "places"), "pieces"), F.lit(0).cast("bigint")),
+        "divided": F.col("pieces").isNotNull()}).drop("pieces")
+
+
+def _distinct_strings(table: pa.Table, repeated: np.ndarray, valid: np.ndarray, length: int, gram: int):
+    """Each distinct string of ``length`` bytes around the divided anchors of one suffix array,
+    once: its place in a text, and anchor, start and hash to find it in other arrays by."""
+    reach, total = length - gram, 2 * length - gram
+    up, seen = powers(total)[0][:total], np.zeros(0, np.uint64)
+    chosen = np.flatnonzero(table["divided"].to_numpy())
+    for at in range(0, len(chosen), ROWS):
+        rows = chosen[at : at + ROWS]
+        part = table.take(pa.array(rows))
+        offsets, anchor = part["offset"].to_numpy(), part["anchor"].to_numpy()
+        run = np.zeros((len(rows), total + 1), np.uint64)
+        for row, context, offset in zip(run, part["context"].to_pylist(), offsets):
+            row[1 + reach - offset : 1 + reach - offset + len(context)] = np.frombuffer(context, np.uint8)
+        run[:, 1:] = np.cumsum((run[:, 1:] + np.uint64(1)) * up, axis=1, dtype=np.uint64)
+        hashes = mix(run[:, length:] - run[:, : reach + 1])
+        # Strings not repeated in this array are distinct; of the others one of each is taken.
+        i, start = np.nonzero(valid[rows] & repeated[rows])
+        keys = mix(hashes[i, start] + mix(anchor[i].view(np.uint64) + start.astype(np.uint64)))
+        keys, first = np.unique(keys, return_index=True)
+        fresh = ~np.isin(keys, seen)
+        seen = np.concatenate([seen, keys[fresh]])
+        once = np.nonzero(valid[rows] & ~repeated[rows])
+        i, start = [np.concatenate([a, b[first[fresh]]]) for a, b in zip(once, (i, start))]
+        place = np.array([p[0] for p in part["places"].to_pylist()])[i] - reach + start
+        keys = pa.array(part["text_key"].to_pylist(), pa.binary()).take(pa.array(i))
+        yield pa.RecordBatch.from_arrays(
+            [keys, *[pa.array(c, pa.int64()) for c in (place, place + length, anchor[i], start, hashes[i, start].view(np.int64))]],
+            names=["text_key", "first", "last", "anchor", "start", "hash"])
+
+
 def _match(batches, length: int, gram: int):
-    """(text_key, first, last) of repeated bytes, end excluded. Batches are sorted by
-    anchor; contexts of one anchor always meet in one suffix array."""
+    """(text_key, first, last) of repeated bytes, end excluded. Batches are sorted by anchor
+    and piece; contexts of one piece always meet in one suffix array. For divided anchors,
+    rows with a hash name the array's distinct strings."""
     reach = length - gram
     rest: list[pa.RecordBatch] = []
 
@@ -178,8 +221,10 @@ def _match(batches, length: int, gram: int):
                 last.append(place - reach + b - 1 + length)
         if take:
             keys = pa.array(table["text_key"].to_pylist(), pa.binary()).take(pa.array(take))
-            yield pa.RecordBatch.from_arrays([keys, pa.array(first, pa.int64()), pa.array(last, pa.int64())],
-                                             names=["text_key", "first", "last"])
+            none = pa.nulls(len(take), pa.int64())
+            yield pa.RecordBatch.from_arrays([keys, pa.array(first, pa.int64()), pa.array(last, pa.int64()), none, none, none],
+                                             names=["text_key", "first", "last", "anchor", "start", "hash"])
+        yield from _distinct_strings(table, repeated, valid, length, gram)
 
     for batch in batches:
         if not batch.num_rows:
@@ -187,8 +232,8 @@ def _match(batches, length: int, gram: int):
         rest.append(batch)
         if sum(b.num_rows for b in rest) >= BATCH:
             table = pa.Table.from_batches(rest)
-            anchor = table["anchor"].to_numpy()
-            cut = int(np.searchsorted(anchor, anchor[-1]))
+            anchor, piece = table["anchor"].to_numpy(), table["piece"].to_numpy()
+            cut = int(np.argmax((anchor == anchor[-1]) & (piece == piece[-1])))
             if cut:
                 yield from solve(table.slice(0, cut))
                 rest = table.slice(cut).combine_chunks().to_batches()
@@ -233,7 +278,9 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Texts that occur more than once go whole, if they are long enough; the rest is searched
     with one copy of each. Equal strings share an anchor at the same offset, so only the
-    surroundings of anchors are compared, and only where enough of them is repeated.
+    surroundings of anchors are compared, and only where enough of them is repeated. An anchor
+    with very many places is divided over several suffix arrays; strings that lie in more than
+    one of them are found by their hashes.
     """
     prepare(docs.sparkSession)
     gram = min(GRAM, length // 4)
@@ -260,8 +307,13 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     contexts = texts.dropDuplicates(["text_key"]).select("text_key", "text", "places").mapInArrow(
         lambda b: _cut_contexts(b, length, gram),
         "text_key binary, anchor bigint, offset bigint, places array<bigint>, context binary")
-    spans = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        lambda b: _match(b, length, gram), "text_key binary, first bigint, last bigint")
+    dealt = deal(written(contexts, "contexts"), BATCH)
+    matches = written(dealt.repartition("anchor", "piece").sortWithinPartitions("anchor", "piece").mapInArrow(
+        lambda b: _match(b, length, gram), MATCHES), "matches")
+    # A string of a divided anchor that several suffix arrays hold is repeated too.
+    strings, key = matches.where("hash is not null"), ["anchor", "start", "hash"]
+    across = strings.join(strings.groupBy(*key).count().where("count > 1"), key, "left_semi")
+    spans = matches.where("hash is null").select("text_key", "first", "last").unionByName(across.select("text_key", "first", "last"))
     spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     # All of a text goes that occurs more than once; 0 stands for its end.

@@ -140,11 +140,37 @@ def test_license_keywords_occur_in_all_that_their_rules_match():
     assert licenses.scan_text(notice)[5] == "bsd-4-clause"
 
 
-def test_repeated_bytes(odd_docs):
+def test_repeated_bytes(odd_docs, monkeypatch):
     docs, rows = odd_docs
     want = Counter((i, *w) for (i, _), w in zip(rows, plain.without_repeats([t for _, t in rows])))
-    got = repeated_bytes.remove_repeated_bytes(docs).collect()
-    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in got) == want
+    for batch in (20_000, 1):  # anchors with more than one context are divided
+        monkeypatch.setattr(repeated_bytes, "BATCH", batch)
+        got = repeated_bytes.remove_repeated_bytes(docs).collect()
+        assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in got) == want
+
+
+def test_strings_around_a_common_anchor_are_found_across_suffix_arrays(spark):
+    random.seed(4)
+    noise = lambda n: bytes(random.choices(range(97, 123), k=n))
+    # Made-up contexts: 8 bytes in the middle are common to all, 40 and more to some.
+    shared = [noise(32) + b"ANCHORED" + noise(32) for _ in range(6)]
+    cut = [(random.choice(shared), random.randrange(33), random.randrange(33)) for _ in range(60)]
+    texts = [noise(a) + c[a : 72 - b] + noise(b) for c, a, b in cut]
+    rows = [(str(i).encode(), 7, 32, [32], t) for i, t in enumerate(texts)]
+    contexts = spark.createDataFrame(rows, "text_key binary, anchor bigint, offset bigint, places array<bigint>, context binary")
+    dealt = repeated_bytes.deal(contexts, 10)
+    assert max(r["count"] for r in dealt.groupBy("anchor", "piece").count().collect()) < 30
+    found, strings = set(), {}
+    for piece in range(6):
+        batches = dealt.where(f"piece = {piece}").toArrow().combine_chunks().to_batches()
+        for r in (r for b in repeated_bytes._match(batches, 40, 8) for r in b.to_pylist()):
+            if r["hash"] is None:
+                found |= {(r["text_key"], at) for at in range(r["first"], r["last"] - 39)}
+            else:
+                strings.setdefault((r["anchor"], r["start"], r["hash"]), []).append((r["text_key"], r["first"]))
+    found |= {place for places in strings.values() if len(places) > 1 for place in places}
+    counts = Counter((t[i : i + 40]) for t in texts for i in range(33))
+    assert found == {(str(n).encode(), i) for n, t in enumerate(texts) for i in range(33) if counts[t[i : i + 40]] > 1}
 
 
 @pytest.mark.parametrize("letters", [b"ab", b"abcdefgh"])
