@@ -23,13 +23,18 @@ PHRASES = {
 # label | keyword that must occur | pattern over lower-case words with single spaces.
 # Earlier lines win over later ones that match the same or a part of the same words.
 SIGNATURES = r"""
+agpl-{v} | affero | (?:gnu )?affero general public licen[sc]e as published by the free software foundation (?:either )?version {v}(?: of the licen[sc]e)?(?: or at your option any later version)? | 3
+lgpl-{v} | lesser | (?:gnu )?lesser general public licen[sc]e as published by the free software foundation (?:either )?version {v}(?: of the licen[sc]e)?(?: or at your option any later version)? | 3,2 1
+lgpl-{v} | library | (?:gnu )?library general public licen[sc]e as published by the free software foundation (?:either )?version {v}(?: of the licen[sc]e)?(?: or at your option any later version)? | 2
+gpl-{v} | general | (?:gnu )?general public licen[sc]e as published by the free software foundation (?:either )?version {v}(?: of the licen[sc]e)?(?: or at your option any later version)? | 3,2,1
+gpl-{v} | general | version {v} of the (?:gnu )?general public licen[sc]e | 3,2,1
 agpl-{v} | affero | (?:gnu )?affero general public licen[sc]e (?:version |v ?)?{v}(?: 0)?( or (?:any )?later)? | 3,1
 lgpl-{v} | lesser | (?:gnu )?lesser general public licen[sc]e (?:version |v ?)?{v}( or (?:any )?later)? | 3,2 1
 lgpl-{v} | library | gnu library general public licen[sc]e (?:version |v ?)?{v} | 2 1,2
 gpl-{v} | general | (?:gnu )?general public licen[sc]e (?:version |v ?)?{v}(?: 0)?( or (?:any )?later)? | 3,2,1
-gpl-{v} | gpl | gpl ?v? ?{v}(?: 0)?( or (?:any )?later)? | 3,2,1
-lgpl-{v} | lgpl | lgpl ?v? ?{v}( or (?:any )?later)? | 3 0,2 1,2
-agpl-{v} | agpl | agpl ?v? ?{v}(?: 0)?( or (?:any )?later)? | 3,1
+gpl-{v} | gpl | gpl ?(?:version|v)? ?{v}(?: 0)?( or (?:any )?later)? | 3,2,1
+lgpl-{v} | lgpl | lgpl ?(?:version|v)? ?{v}( or (?:any )?later)? | 3 0,3,2 1,2
+agpl-{v} | agpl | agpl ?(?:version|v)? ?{v}(?: 0)?( or (?:any )?later)? | 3,1
 gfdl-{v} | documentation | gnu free documentation licen[sc]e (?:version |v ?)?{v} | 1 3,1 2,1 1
 apache-{v} | apache | apache (?:software )?licen[sc]e,? (?:version |v ?)?{v} | 2 0,1 1,1 0
 mpl-{v} | mozilla | mozilla public licen[sc]e,? (?:version |v ?)?{v} | 2 0,1 1,1 0

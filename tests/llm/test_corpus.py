@@ -112,6 +112,10 @@ def test_license_phrases_and_signatures(odd_docs):
     assert labels("GNU Lesser General Public License version 2.1") == ["lgpl-2.1"]
     assert labels("Licensed under CC-BY-SA 4.0") == ["cc-by", "cc-by-sa-4.0"]
     assert labels("a permit licensee") == [""]
+    notice = "the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    assert labels(notice.format("", 3)) == ["gpl", "gpl-3"]
+    assert labels(notice.format("Lesser ", 2.1)) == ["lgpl-2.1"]
+    assert labels("GPL version 3") == ["gpl-3"]
 
 
 def matched(parsed) -> list[str]:
