@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import (byte_bpe, decontaminate, html_text, language_id, licenses, line_dedup, near_dup,
-                         quality_rules, repeated_bytes, warc)
+from obsflow.llm import (byte_bpe, decontaminate, html_text, language_id, licenses, line_dedup, mixing,
+                         near_dup, quality_rules, repeated_bytes, warc)
 from obsflow.llm.frames import read
 from obsflow.session import run_dir
 
@@ -73,3 +73,8 @@ def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without later copies of repeated runs of lines."""
     return line_dedup.remove_repeated_lines(read(spark, root, "documents").select("doc_id", "text"))
+
+
+def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document enter a mix of all sources by weight."""
+    return mixing.mix(read(spark, root, "documents").select("doc_id", "source", "text")).drop("copies")
