@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``name``, a number of its own for each row that stays the same however often
+    the rows are read. For a table read from files it is made of file and place in the file;
+    other rows are stored first."""
+    try:
+        rows = df.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__index"))
+    except AnalysisException:
+        return written(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    # One task numbers the files, of which it sees only the names.
+    files = written(rows.select("__path").distinct().repartition(1).withColumn("__file", F.monotonically_increasing_id()), "files")
+    return rows.join(files, "__path").select(*df.columns, F.expr("(__file << 32) + __index").alias(name))
+
+
 def map_text(df: DataFrame, text: str, start: Callable[[], Callable], columns: dict[str, str]) -> DataFrame:
     """Replace column ``text`` by ``columns`` (name: SQL type) computed from each text.
 

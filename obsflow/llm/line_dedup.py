@@ -68,6 +68,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> tuple[DataFram
         runs = runs.join(names.select(F.col("at").alias("end"), F.col("name").alias("tail")), "end")
         later = _classes(runs.select(*PLACE, "at", "length", "head", "tail"), ["length", "head", "tail"]).where(
             F.struct(*PLACE) > F.struct(*[F.col(f"first.{c}") for c in PLACE])).select(*PLACE, "length", "first")
+        later = written(later, "later-copies")  # else the final plan holds every round's joins
         found = later if found is None else found.unionByName(later)
         if k == longest:
             break
