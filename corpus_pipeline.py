@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm import byte_bpe, decontaminate, language_id, line_dedup, near_dup
-from obsflow.llm.frames import join_few, prepare, read, written
+from obsflow.llm.frames import join_few, numbered, prepare, read, written
+
+
+def _packed(docs: DataFrame, *names: str) -> DataFrame:
+    """All columns in one, ``__doc``, beside copies of those in ``names``: whatever operators add
+    or replace, the documents' own columns stay as they are."""
+    return docs.select(F.struct("*").alias("__doc"), *names)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,16 +24,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     learned from the labelled documents decides."""
     prepare(spark)
     model = language_id.train(docs)
-    judged = language_id.identify(docs.withColumn("__copy", F.col("text")), model, "__copy")
-    return judged.where("accepted").select(*docs.columns)
+    return language_id.identify(_packed(docs, "text"), model).where("accepted").select("__doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated passages; documents of which nothing is left go."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
-    left = (F.col("n_removed") == 0) | F.col("text").rlike("\\S")
-    changed = {"n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {}
-    return cleaned.where(left).withColumns(changed).select(*docs.columns)
+    cleaned = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("__doc")))
+    changed = F.col("n_removed") > 0
+    own = {c: F.col("__doc").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in own:
+        own["n_chars"] = F.when(changed, F.length("text")).otherwise(own["n_chars"])
+    return cleaned.where(~changed | F.col("text").rlike("\\S")).select(*[own[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +42,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     one with the smallest id, rows without an id last; the text's hash decides between equal ids."""
     prepare(spark)
     # Ids can be missing or repeated, so rows are judged under a number of their own.
-    rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered(docs, "__row")
     groups = near_dup.near_duplicates(rows, "__row", percent=80).select(F.col("doc_id").alias("__row"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "__row").alias("place")
     groups = written(groups.join(rows.select("__row", order), "__row"), "near-groups")
@@ -47,9 +54,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str,
                           max_chars: int = decontaminate.MAX_CHARS) -> DataFrame:
     """Drop documents that hold a sizeable part of a benchmark question or answer."""
-    found = decontaminate.find_items(docs.withColumn("__copy", F.col("text")), read(spark, sf_dir, "benchmark"), "__copy",
-                                     max_chars=max_chars)
-    return decontaminate.verdicts(found).where(~F.col("contaminated")).select(*docs.columns)
+    found = decontaminate.find_items(_packed(docs, "text"), read(spark, sf_dir, "benchmark"), max_chars=max_chars)
+    return decontaminate.verdicts(found).where(~F.col("contaminated")).select("__doc.*")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
