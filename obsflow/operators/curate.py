@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,4 +69,55 @@ def unprocessed_rows(raw: DataFrame, curated: DataFrame, partition: str | None =
     return raw.where(~has_key).unionByName(keyed).select(*raw.columns)
 
 
+def key_digest() -> list[Column]:
+    """Aggregates that describe a set of rows by their observation keys, whatever their order:
+    how many have a key, the sum of the keys' hashes, and how many have none."""
+    city, time = (F.col(k) for k in OBSERVATION_KEY)
+    has_key = city.isNotNull() & time.isNotNull()
+    return [
+        F.count_if(has_key).alias("keys"),
+        F.sum(F.when(has_key, F.xxhash64(*OBSERVATION_KEY)).cast("decimal(20,0)")).alias("hashes"),
+        F.count_if(~has_key).alias("keyless"),
+    ]
+
+
+def compare_digests(raw: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per ingestion day, whether raw and curated hold the same observation keys, equally often.
+
+    Both take rows of (day, keys, hashes, keyless), any number for a day. Returns ``day``,
+    ``raw_keys``, ``curated_keys``, ``keyless_raw`` and ``same_keys``.
+    """
+    def summed(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("day").agg(F.sum("keys").alias(f"{name}_keys"), F.sum("hashes").alias(f"{name}_hashes"),
+                                       F.sum("keyless").alias(f"keyless_{name}"))
+
+    days = summed(raw, "raw").join(summed(curated, "curated"), "day", "full")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    same = (count("raw_keys") == count("curated_keys")) & F.col("raw_hashes").eqNullSafe(F.col("curated_hashes"))
+    return days.select("day", count("raw_keys").alias("raw_keys"), count("curated_keys").alias("curated_keys"),
+                       count("keyless_raw").alias("keyless_raw"), same.alias("same_keys"))
+
+
+def unprocessed_in_days(raw: DataFrame, curated: DataFrame, partition: str, compared: DataFrame) -> DataFrame:
+    """``unprocessed_rows`` by ``compared``, a result of ``compare_digests``: keys are read only
+    of the days on which the two tables differ, and other days only for rows without a key.
+    ``partition`` is the column of raw that holds the ingestion date; it is dropped."""
+    found = compared.where("(not same_keys and raw_keys > 0) or keyless_raw > 0").collect()
+    differ = sorted(r["day"] for r in found if not r["same_keys"] and r["raw_keys"])
+    keyless = [r["day"] for r in found if r["keyless_raw"]]
+    spans: list[list[dt.date]] = []
+    for day in differ:
+        if spans and day - spans[-1][1] == dt.timedelta(1):
+            spans[-1][1] = day
+        else:
+            spans.append([day, day])
+    # Curated rows lie by observation date, so their ingestion days are ranges for the scan to skip by.
+    time, inside = F.col("ingestion_timestamp"), F.lit(False)
+    for first, last in spans:
+        inside = inside | ((time >= F.lit(first).cast("timestamp")) & (time < F.lit(last + dt.timedelta(1)).cast("timestamp")))
+    has_key = F.col("city").isNotNull() & time.isNotNull()
+    keyed = raw.where(F.col(partition).isin(differ) & has_key).drop(partition)
+    return unprocessed_rows(keyed, curated.where(inside)).unionByName(raw.where(F.col(partition).isin(keyless) & ~has_key).drop(partition))
+
+
 CURATED_COLUMNS = [f.name for f in CURATED.fields]

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsflow.operators.curate import flatten_observations, unprocessed_rows
+from obsflow.operators.curate import compare_digests, flatten_observations, key_digest, unprocessed_in_days, unprocessed_rows
 from obsflow.operators.summarise import compare_with_stored, latest_day_summary, summary_for_dates
 from obsflow.session import configure, shared_dir
 from obsflow.sources import tables
+from obsflow.sources.file_figures import file_figures
 from obsflow.sources.fetch import fetch_observations
 from obsflow.sources.responses import (
     DECLARED_KINDS,
@@ -173,6 +174,24 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df
 
 
+def rows_to_curate(spark: SparkSession, raw_table: str, curated_table: str) -> DataFrame:
+    """Raw rows whose key has not reached curated, wherever in history they lie.
+
+    Each table keeps digests of its keys by data file and ingestion day. A run reads the keys
+    of files added since the last one, and compares keys only on days whose digests differ.
+    Where raw is a view, whose files aren't known, all keys are compared.
+    """
+    raw = tables.read_table(spark, raw_table)
+    curated = tables.read_table(spark, curated_table, CURATED_LAYOUT)
+    day = {"day": F.to_date("ingestion_timestamp")}
+    raw_digests = file_figures(spark, raw_table, RAW_LAYOUT, "key_digests", day, key_digest())
+    if raw_digests is None:
+        shared_dir(spark)  # missing keys are checkpointed to the shared folder
+        return unprocessed_rows(raw, curated, partition=RAW_LAYOUT.partition_column)
+    curated_digests = file_figures(spark, curated_table, CURATED_LAYOUT, "key_digests", day, key_digest())
+    return unprocessed_in_days(raw, curated, RAW_LAYOUT.partition_column, compare_digests(raw_digests, curated_digests))
+
+
 def curate_incremental(
     spark: SparkSession,
     raw_table: str,
@@ -183,20 +202,15 @@ def curate_incremental(
     """Flatten raw rows whose key has not reached curated and append them by name.
 
     Re-running at once adds nothing when keys are non-NULL. The raw row count and the
-    new row count are gathered on the way. Keys alone are compared over all history; wide
-    raw rows are read only from the days that hold unprocessed ones.
+    new row count are gathered on the way. See ``rows_to_curate`` for what is read.
     """
     configure(spark)
     stamp = processed_at or run_start()
     tables.create_table(spark, curated_table, CURATED_LAYOUT, curated_location)
-    shared_dir(spark)  # missing keys are checkpointed to the shared folder
-    raw = tables.read_table(spark, raw_table)
-    curated = tables.read_table(spark, curated_table, CURATED_LAYOUT)
     new_obs = Observation("new_rows")
-    fresh = unprocessed_rows(raw, curated, partition=RAW_LAYOUT.partition_column)
-    flat = flatten_observations(fresh, _stamp(stamp)).observe(new_obs, F.count(F.lit(1)).alias("n"))
+    flat = flatten_observations(rows_to_curate(spark, raw_table, curated_table), _stamp(stamp)).observe(new_obs, F.count(F.lit(1)).alias("n"))
     tables.append(spark, flat, curated_table, CURATED_LAYOUT)
-    return StepReport("curate_incremental", {"raw_rows": raw.count(), "new_rows": new_obs.get["n"]})
+    return StepReport("curate_incremental", {"raw_rows": tables.read_table(spark, raw_table).count(), "new_rows": new_obs.get["n"]})
 
 
 def _write_summary(
