@@ -78,6 +78,32 @@ def summary_for_dates(curated: DataFrame, dates: DataFrame | None = None) -> Dat
     return timed.groupBy("city", "weather_date").agg(*summary_measures())
 
 
+def partial_figures() -> list[Column]:
+    """Aggregates from which ``merge_partials`` gives a day's figures over several sets of rows."""
+    parts = [p for c in ("temperature", "humidity", "wind_speed") for p in mean_parts(c)]
+    return [*parts, F.max("temperature").alias("highest"), F.min("temperature").alias("lowest")]
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Figures per city and day from rows of (city, weather_date, ``partial_figures``), equal to
+    those computed from all readings at once."""
+    return partials.where("weather_date is not null").groupBy("city", "weather_date").agg(
+        combined_mean("temperature").alias("avg_temperature"), round2(F.max("highest")).alias("max_temperature"),
+        round2(F.min("lowest")).alias("min_temperature"), combined_mean("humidity").alias("avg_humidity"),
+        combined_mean("wind_speed").alias("avg_wind_speed"))
+
+
+def out_of_date(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``fresh`` (one for each city and day) without a stored row, or with one of other
+    measures. A NULL city counts as a city."""
+    found = F.struct(*SUMMARY_MEASURES)
+    keys = stored.groupBy(F.col("city").alias("__city"), F.col("weather_date").alias("__date")).agg(
+        F.min(found).alias("__least"), F.max(found).alias("__most"))
+    pairs = fresh.join(keys, F.col("city").eqNullSafe(F.col("__city")) & (F.col("weather_date") == F.col("__date")), "left")
+    same = found.eqNullSafe(F.col("__least")) & found.eqNullSafe(F.col("__most"))
+    return pairs.where(~same).select(*fresh.columns)
+
+
 def daily_summary_dedup(curated: DataFrame) -> DataFrame:
     """Daily figures counting each (city, weather_time) once: the last-ingested copy
     (remaining ties go to the greatest measures, so the result never depends on partitioning)."""

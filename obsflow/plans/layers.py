@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.operators.curate import compare_digests, flatten_observations, key_digest, unprocessed_in_days, unprocessed_rows
-from obsflow.operators.summarise import compare_with_stored, latest_day_summary, summary_for_dates
+from obsflow.operators.summarise import (compare_with_stored, latest_day_summary, merge_partials, out_of_date,
+                                         partial_figures, summary_for_dates)
 from obsflow.session import configure, shared_dir
 from obsflow.sources import tables
 from obsflow.sources.file_figures import file_figures
@@ -215,11 +216,11 @@ def curate_incremental(
 
 def _write_summary(
     spark: SparkSession, source: DataFrame, summary_table: str, staging_root: str, stamp: dt.datetime,
-    summary_location: str | None,
+    summary_location: str | None, null_safe: bool = False,
 ) -> int:
     tables.create_table(spark, summary_table, SUMMARY_LAYOUT, summary_location)
     stamped = source.withColumn("gold_processed_timestamp", _stamp(stamp))
-    return tables.upsert_by_key(spark, stamped, summary_table, SUMMARY_LAYOUT, ["city", "weather_date"], staging_root)
+    return tables.upsert_by_key(spark, stamped, summary_table, SUMMARY_LAYOUT, ["city", "weather_date"], staging_root, null_safe)
 
 
 def refresh_summary(
@@ -240,13 +241,37 @@ def refresh_summary(
     # Keep the partition column: the newest day and its slice then come from partitions.
     curated = tables.read_table(spark, curated_table)
     source = latest_day_summary(curated)
-    tables.create_table(spark, summary_table, SUMMARY_LAYOUT, summary_location)
-    if source.isEmpty():
-        return StepReport("refresh_summary", {"upserted": 0})
     n = _write_summary(spark, source, summary_table, staging_root, stamp, summary_location)
     return StepReport("refresh_summary", {"upserted": n})
 
 
+def top_up_summary(
+    spark: SparkSession,
+    curated_table: str,
+    summary_table: str,
+    staging_root: str,
+    processed_at: dt.datetime | None = None,
+    summary_location: str | None = None,
+) -> StepReport:
+    """Bring every day of the summary up to date, reading only curated rows added since the last run.
+
+    The curated table keeps exact sums and counts per data file, city and day. They are put
+    together for all days, and city-days whose stored figures differ, or that have none, are
+    upserted; all others keep their rows and timestamps. A run that stopped is made up for by
+    the next one. The figures equal those of ``backfill_summary``.
+    """
+    configure(spark)
+    stamp = processed_at or run_start()
+    partials = file_figures(spark, curated_table, CURATED_LAYOUT, "daily_partials", {
+        "city": F.col("city"), "weather_date": F.to_date("weather_time")}, partial_figures())
+    if partials is None:
+        raise ValueError(f"{curated_table} must be a table, not a view")
+    tables.create_table(spark, summary_table, SUMMARY_LAYOUT, summary_location)
+    stale = out_of_date(merge_partials(partials), tables.read_table(spark, summary_table))
+    n = _write_summary(spark, stale, summary_table, staging_root, stamp, summary_location, null_safe=True)
+    return StepReport("top_up_summary", {"upserted": n})
+
+
 def backfill_summary(
     spark: SparkSession,
     curated_table: str,

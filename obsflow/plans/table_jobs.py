@@ -62,6 +62,18 @@ def run_backfill_summary(spark: SparkSession, root: str, dates: list[dt.date] |
     return tables.read_table(spark, summ).select(*SUMMARY_LAYOUT.columns)
 
 
+def run_top_up_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored summary up to date from partial figures kept by curated data file;
+    ``updated`` marks the rows that this run wrote."""
+    ws = Workspace(spark, "top-up")
+    cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
+    summ = ws.table("summary", SUMMARY_LAYOUT, read(spark, root, "daily_summary"))
+    stamp = layers.run_start()
+    layers.top_up_summary(spark, cur, summ, ws.path("staging"), stamp)
+    updated = F.col("gold_processed_timestamp") == F.lit(stamp).cast("timestamp")
+    return tables.read_table(spark, summ).select(*SUMMARY_LAYOUT.columns[:-1], updated.alias("updated"))
+
+
 def run_summary_backfill_report(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
     """How many city-days a backfill of the stored summary changes, adds and leaves alone."""
     ws = Workspace(spark, "backfill-report")

@@ -249,6 +249,8 @@ def upsert_by_key(
         raise ValueError("the partition column must be part of the upsert key")
     shared_dir(spark)  # the source is checkpointed to the shared folder
     src = source.select(*layout.columns).checkpoint(eager=True)
+    if src.isEmpty():
+        return 0
     assert_unique_keys(src, keys, null_safe)
     touched = src.select(part).distinct()
     target = read_table(spark, name).select(*layout.columns)

@@ -10,8 +10,8 @@ from obsflow.plans import layers
 from obsflow.plans.workspace import Workspace
 from obsflow.sources import tables
 from obsflow.sources.file_figures import file_figures, table_location
-from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT
-from tests.builders import raw_frame, raw_row
+from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT
+from tests.builders import curated_frame, curated_row, raw_frame, raw_row
 
 
 def polled(city, day, n, **extra):
@@ -68,3 +68,24 @@ def test_each_file_is_read_once(spark, history):
     tables.append(spark, raw_frame(spark, polled("Elder", 1, 4)), raw, RAW_LAYOUT)
     assert count().agg(F.sum("n")).first()[0] == 64
     assert tables.read_table(spark, raw).count() == 64
+
+
+def test_late_rows_reach_the_summary_without_reading_the_rest(spark):
+    ws = Workspace(spark, "top-up")
+    rows = [curated_row(c, f"2024-03-0{d}T0{h}:00:00", h + d / 3, 40 + h, None if c == "Alder" else 0.005 * h)
+            for c in ("Alder", "Birch", None) for d in (1, 2, 3) for h in range(5)]
+    cur, summ, full = ws.table("curated", CURATED_LAYOUT, curated_frame(spark, rows)), ws.table("summary", SUMMARY_LAYOUT), ws.table("full", SUMMARY_LAYOUT)
+    top_up = lambda at: layers.top_up_summary(spark, cur, summ, ws.path("staging"), at).counts["upserted"]
+    first, second = dt.datetime(2024, 3, 4), dt.datetime(2024, 3, 5)
+    assert top_up(first) == 9 and top_up(first) == 0
+
+    store = f"{table_location(spark, cur)}/_daily_partials"
+    before = spark.read.parquet(store).count()
+    late = [curated_row("Alder", "2024-03-01T09:00:00", 31.337, 99, 7.0), curated_row(None, "2024-03-02T09:00:00", -1.0), curated_row("Cedar", None, 5.0)]
+    tables.append(spark, curated_frame(spark, late), cur, CURATED_LAYOUT)
+    assert top_up(second) == 2
+    assert spark.read.parquet(store).count() == before + 3  # one for each late row, none for older files
+    layers.backfill_summary(spark, cur, full, ws.path("staging"))
+    figures = lambda name: sorted(map(repr, tables.read_table(spark, name).drop("gold_processed_timestamp").collect()))
+    assert figures(summ) == figures(full)
+    assert tables.read_table(spark, summ).where(F.col("gold_processed_timestamp") == F.lit(second)).count() == 2
