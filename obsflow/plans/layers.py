@@ -25,20 +25,21 @@ from obsflow.sources.fetch import fetch_observations
 from obsflow.sources.responses import (
     DECLARED_KINDS,
     KIND_TYPES,
+    column_for,
     decode_bodies,
     dedup_responses,
     body_field_kinds,
     is_success,
-    isolate_failures,
+    with_reason,
 )
 from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT, SchemaMismatch
 from obsflow.sources.locations import valid_locations
 from obsflow.schemas import BODY_FIELDS, RESPONSES
 
-DEFAULT_SOURCE = "conditions-api-v2"
+# Marks text columns of raw whose body field may hold values of any kind.
+ANY_KIND = {"comment": "values of any kind, as text"}
 
-# Raw columns, in lower case, that never come from a body.
-SET_BY_INGESTION = {"city", "response_id", "ingestion_source", "ingestion_timestamp", "ingestion_date", "fetched_at"}
+DEFAULT_SOURCE = "conditions-api-v2"
 
 
 @dataclass
@@ -59,14 +60,16 @@ def _stamp(ts: dt.datetime):
     return F.lit(ts).cast("timestamp")
 
 
-def discover_body_fields(successes: DataFrame) -> T.StructType:
+def discover_body_fields(successes: DataFrame, stored: T.StructType | None = None) -> T.StructType:
     """New top-level body fields and their Spark types, checked against the declared ones.
 
-    A declared field seen with a kind it cannot take raises ``SchemaMismatch``; a new
-    field whose values are all NULL is skipped; a new field of mixed kinds is text.
-    The result is one row per distinct field name, so it is small.
+    A declared field seen with a kind it cannot take raises ``SchemaMismatch``. A new field of
+    mixed kinds, or without any value yet, is text, and its column is marked as taking values of
+    any kind; fields with such a mark in ``stored``, the table's columns, stay so. The result is
+    one row per distinct field name, so it is small.
     """
     declared = {f.name.lower(): f for f in BODY_FIELDS.fields}
+    open_columns = {f.name.lower() for f in stored.fields if f.metadata.get("comment") == ANY_KIND["comment"]} if stored else set()
     fields = sorted(body_field_kinds(successes).collect(), key=lambda r: r["field"])
     kinds: dict[str, set[str]] = {}
     for row in fields:
@@ -74,17 +77,17 @@ def discover_body_fields(successes: DataFrame) -> T.StructType:
     extra = []
     for row in fields:
         name, key = row["field"], row["field"].lower()
-        if key in SET_BY_INGESTION:
-            continue  # the requested label and the job's own columns win over the body's
+        if key == "city":
+            continue  # the requested label wins over the body's
         if key in declared:
             kind = declared[key].dataType.simpleString()
             if row["kind"] not in DECLARED_KINDS[kind]:
                 raise SchemaMismatch(f"body field {name!r} has kind {row['kind']}, expected {kind}")
             if name != declared[key].name:
                 extra.append(T.StructField(name, declared[key].dataType))
-        elif kinds[key]:
-            extra.append(T.StructField(name, KIND_TYPES[kinds[key].pop() if len(kinds[key]) == 1 else "mixed"]))
-            kinds[key] = {t for t, v in KIND_TYPES.items() if v == extra[-1].dataType and t != "mixed"}
+        else:
+            kind = next(iter(kinds[key])) if len(kinds[key]) == 1 and column_for(key) not in open_columns else "mixed"
+            extra.append(T.StructField(name, KIND_TYPES[kind], metadata=ANY_KIND if kind == "mixed" else None))
     return T.StructType(extra)
 
 
@@ -101,14 +104,15 @@ def ingest_raw(
     Copies of one response_id count once. Failed attempts (with status and error)
     are appended to the Parquet folder ``failures_path``. When nothing succeeded,
     nothing is written to raw and the job succeeds. New top-level body fields are
-    added to the raw table as columns before the append; a known field of an
-    incompatible kind fails the batch before any write. Each raw row keeps its
+    added to the raw table as columns before the append, under ``body_<name>`` where ingestion
+    has a column of that name itself; a known field of an incompatible kind fails the batch
+    before any write. Each raw row keeps its
     ``response_id``, by which a rerun of the same batch finds what it has stored.
     """
     configure(spark)
     tables.create_table(spark, raw_table, RAW_LAYOUT, raw_location)
     attempts = _materialized(dedup_responses(responses).withColumn("ok", is_success()))
-    failures = isolate_failures(attempts.drop("ok"))
+    failures = with_reason(attempts.where(~F.col("ok")))
     successes = attempts.where(F.col("ok")).drop("ok")
     report = StepReport("ingest_raw")
     if successes.isEmpty():
@@ -118,7 +122,7 @@ def ingest_raw(
             failures.write.mode("append").parquet(failures_path)
         report.counts = {"fetched": 0, "succeeded": 0, "failed": failed, "raw_rows_added": 0}
         return report
-    extra = discover_body_fields(successes)
+    extra = discover_body_fields(successes, spark.table(raw_table).schema)
     decoded = decode_bodies(successes, extra)
     known = {f.name.lower() for f in BODY_FIELDS.fields}
     rows = decoded.select(
@@ -126,7 +130,7 @@ def ingest_raw(
         F.lit(source).alias("ingestion_source"),
         F.col("fetched_at").alias("ingestion_timestamp"),
         "latitude", "longitude", "timezone", "timezone_abbreviation", "utc_offset_seconds", "api_version",
-        *[F.col(tables.quoted(c)) for c in decoded.columns if c.lower() in {f.name.lower() for f in extra.fields} - known],
+        *[F.col(tables.quoted(c)) for c in decoded.columns if c.lower() in {column_for(f.name).lower() for f in extra.fields} - known],
     )
     # Types are checked, and new columns added, before anything is written.
     rows = tables.align_to_table(spark, rows, raw_table, RAW_LAYOUT, evolve=True)
@@ -160,12 +164,15 @@ def _not_yet_ingested(spark: SparkSession, rows: DataFrame, raw_table: str) -> D
 
 
 def _not_yet_recorded(spark: SparkSession, failures: DataFrame, failures_path: str) -> DataFrame:
-    """Failed attempts whose response_id is not in the failures output yet."""
+    """Failed attempts whose response_id is not in the failures output yet. Of that, only the
+    batch's span of fetch times is read."""
     from obsflow.sources.paths import path_exists
 
     if not path_exists(spark, failures_path):
         return failures
-    seen = spark.read.parquet(failures_path).select(F.col("response_id").alias("seen_id"))
+    first, last = failures.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    seen = spark.read.parquet(failures_path).where(F.col("fetched_at").between(F.lit(first), F.lit(last))).select(
+        F.col("response_id").alias("seen_id"))
     return failures.join(seen, failures["response_id"] == seen["seen_id"], "left_anti")
 
 

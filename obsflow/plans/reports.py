@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.operators import curate, fetch_reports, quality, rankings, sketches, stats, timeseries
+from obsflow.operators.payload_changes import payload_changes
 from obsflow.sources import responses as resp
 from obsflow.sources.folder import read
 
@@ -182,6 +183,10 @@ def run_dedup_responses(spark, root):
     return resp.dedup_responses(_responses(spark, root))
 
 
+def run_payload_changes(spark, root):
+    return payload_changes(_responses(spark, root))
+
+
 def run_isolate_failures(spark, root):
     return resp.isolate_failures(_responses(spark, root))
 

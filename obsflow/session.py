@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A JSON object may repeat a name; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

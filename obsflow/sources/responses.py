@@ -13,6 +13,16 @@ from obsflow.schemas import BODY_FIELDS
 FAILURE_REASONS = ("no_city", "no_response", "http_status", "bad_body")
 
 
+# Raw columns, in lower case, that ingestion sets itself.
+SET_BY_INGESTION = {"city", "response_id", "ingestion_source", "ingestion_timestamp", "ingestion_date", "fetched_at"}
+
+
+def column_for(field: str) -> str:
+    """The raw column of a top-level body field: its name, with ``body_`` before one that
+    ingestion sets itself."""
+    return f"body_{field}" if field.lower() in SET_BY_INGESTION else field
+
+
 def dedup_responses(responses: DataFrame) -> DataFrame:
     """One row per response_id (rows sharing an id are copies of one landed attempt)."""
     return responses.dropDuplicates(["response_id"])
@@ -42,9 +52,13 @@ def successful_responses(responses: DataFrame) -> DataFrame:
 
 def isolate_failures(responses: DataFrame) -> DataFrame:
     """Every distinct failed attempt with the first reason that applies."""
+    return with_reason(dedup_responses(responses))
+
+
+def with_reason(attempts: DataFrame) -> DataFrame:
+    """The failed ones of distinct attempts, each with the first reason that applies."""
     return (
-        dedup_responses(responses)
-        .withColumn("reason", failure_reason())
+        attempts.withColumn("reason", failure_reason())
         .where(F.col("reason").isNotNull())
         .select("response_id", "location_id", "city", "status", "error", "fetched_at", "reason")
     )
@@ -68,9 +82,9 @@ def decode_bodies(successes: DataFrame, extra_fields: T.StructType | None = None
     )
     columns: dict[str, tuple[T.StructField, list[Column]]] = {}
     for i, f in enumerate(fields):
-        columns.setdefault(f.name.lower(), (f, []))[1].append(F.col(f"b.f{i}"))
+        columns.setdefault(column_for(f.name).lower(), (f, []))[1].append(F.col(f"b.f{i}"))
     return decoded.select("response_id", "city", "fetched_at", *[
-        F.coalesce(*values).try_cast(f.dataType).alias(f.name) for f, values in columns.values()])
+        F.coalesce(*values).try_cast(f.dataType).alias(column_for(f.name), metadata=f.metadata) for f, values in columns.values()])
 
 
 def decode_payloads(responses: DataFrame) -> DataFrame:

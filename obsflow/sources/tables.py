@@ -118,8 +118,10 @@ def align_to_table(
     if new and not evolve:
         raise SchemaMismatch(f"columns not in {name}: {', '.join(new)}")
     if new:
+        notes = {f.name: f.metadata.get("comment") for f in df.schema.fields}
         added = ", ".join(
-            f"{quoted(c)} {(T.StringType() if isinstance(have[c], T.NullType) else have[c]).simpleString()}" for c in new
+            f"{quoted(c)} {(T.StringType() if isinstance(have[c], T.NullType) else have[c]).simpleString()}"
+            + (f" COMMENT '{notes[c]}'" if notes[c] else "") for c in new
         )
         spark.sql(f"ALTER TABLE {quote(name)} ADD COLUMNS ({added})")
         spark.catalog.refreshTable(name)

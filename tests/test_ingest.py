@@ -120,3 +120,20 @@ def test_every_valid_place_is_asked_once_a_run(spark):
     assert report.counts == {"requests": 4, "fetched": 4, "succeeded": 3, "failed": 1, "raw_rows_added": 3}
     assert tables.read_table(spark, raw).count() == 3
     assert [r.response_id for r in spark.read.parquet(ws.path("failures")).collect()] == [82]
+
+
+def test_every_body_field_reaches_raw(spark):
+    ws = Workspace(spark, "fields")
+    raw = ws.table("raw", RAW_LAYOUT)
+    twice = body()[:-1] + ', "elevation": 7.5, "current": {"temperature_2m": 1.5, "temperature_2m": 2.5}}'
+    first = responses_frame(spark, [
+        (1, 1, "Alder", 200, body(sensor=None, fetched_at="noon"), None, AT),
+        (2, 2, "Birch", 200, twice, None, AT)])
+    assert layers.ingest_raw(spark, first, raw, ws.path("failures")).counts["succeeded"] == 2
+    rows = {r.city: r for r in tables.read_table(spark, raw, RAW_LAYOUT).collect()}
+    assert (rows["Alder"].sensor, rows["Alder"].body_fetched_at) == (None, "noon")
+    assert rows["Birch"].elevation == 7.5 and rows["Birch"].current == {"temperature_2m": "2.5"}
+    # A field without a value so far was stored as text, and takes whatever comes.
+    later = responses_frame(spark, [(3, 3, "Cedar", 200, body(sensor=4, fetched_at=None), None, AT)])
+    layers.ingest_raw(spark, later, raw, ws.path("failures"))
+    assert {r.city: r.sensor for r in tables.read_table(spark, raw, RAW_LAYOUT).collect()} == {"Alder": None, "Birch": None, "Cedar": "4"}
