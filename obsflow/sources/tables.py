@@ -304,11 +304,12 @@ def merge_small_table(
     return version
 
 
-def read_versioned(spark: SparkSession, path: str, layout: TableLayout) -> DataFrame:
-    """The newest complete version of a folder written by ``merge_small_table`` (empty if none)."""
+def read_versioned(spark: SparkSession, path: str, layout: TableLayout, before: str | None = None) -> DataFrame:
+    """The newest complete version of a folder that holds versions ``v-<number>``, such as those
+    written by ``merge_small_table`` (empty if none); with ``before``, the newest one older than that."""
     from obsflow.sources.paths import children, path_exists
 
-    for version in sorted((v for v in children(spark, path) if v.startswith("v-")), reverse=True):
+    for version in sorted((v for v in children(spark, path) if v.startswith("v-") and (before is None or v < before)), reverse=True):
         if path_exists(spark, f"{path.rstrip('/')}/{version}/_SUCCESS"):
             return spark.read.schema(layout.schema).parquet(f"{path.rstrip('/')}/{version}")
     return spark.createDataFrame([], layout.schema)

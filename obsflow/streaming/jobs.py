@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.functions.rounding import summary_measures
+from obsflow.operators import outages
 from obsflow.operators.curate import flatten_observations
 from obsflow.plans import layers
 from obsflow.schemas import CURATED, RESPONSES
@@ -282,3 +283,33 @@ def stream_dedup_responses(
     use_disk_backed_state(spark)
     stream = dedup_attempts(read_landing(spark, landing, RESPONSES, max_files_per_trigger))
     run_to_end(stream.writeStream.format("parquet").option("path", out_path), checkpoint)
+
+
+def stream_outage_alerts(
+    spark: SparkSession, landing: str, alerts_path: str, checkpoint: str, silence: str = outages.SILENCE,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep a table of silent locations up to date while responses stream in; see ``outage_alerts``.
+
+    Each micro-batch adds to what is remembered of earlier ones and writes it as a version of
+    its own, from which all alerts follow. A batch repeated after a stop starts from the
+    version before it, so no alert is lost or raised twice. No response is dropped as late.
+    """
+    stream = read_landing(spark, landing, RESPONSES, max_files_per_trigger)
+    made: list[str] = []
+
+    def remember(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        path = f"{alerts_path.rstrip('/')}/v-{batch_id:012d}"
+        state = tables.read_versioned(session, alerts_path, TableLayout(outages.STATE), before=f"v-{batch_id:012d}")
+        outages.add_attempts(state, batch, silence).write.mode("overwrite").parquet(path)
+        made.append(path)
+        if len(made) > 2:  # readers may still use the version before the newest
+            remove_own(session, made.pop(0))
+
+    run_to_end(stream.writeStream.foreachBatch(remember), checkpoint)
+
+
+def outage_alerts(spark: SparkSession, alerts_path: str, silence: str = outages.SILENCE) -> DataFrame:
+    """The alerts by all responses streamed so far, with the recovery where there was one."""
+    return outages.silent_locations(tables.read_versioned(spark, alerts_path, TableLayout(outages.STATE)), silence)

@@ -87,3 +87,10 @@ def run_stream_dedup_responses(spark: SparkSession, root: str) -> DataFrame:
         "response_id", "run_id", "location_id", "city", "latitude", "longitude", "status", "body", "error",
         "fetched_at",
     )
+
+
+def run_stream_outage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    ws = Workspace(spark, "stream-outages")
+    for _ in range(RESTARTS):
+        jobs.stream_outage_alerts(spark, table_path(root, "responses"), ws.path("alerts"), ws.path("checkpoint"))
+    return jobs.outage_alerts(spark, ws.path("alerts"))

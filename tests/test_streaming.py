@@ -4,6 +4,7 @@ Response bodies are made up for the tests.
 """
 
 import datetime as dt
+import os
 
 from obsflow.operators.curate import flatten_observations
 from obsflow.operators.summarise import daily_summary
@@ -121,3 +122,32 @@ def test_dedup_across_micro_batches(spark, scratch_dir):
     jobs.stream_dedup_responses(spark, landing, out, ck, max_files_per_trigger=1)
     ids = sorted(r.response_id for r in spark.read.parquet(out).collect())
     assert ids == list(range(12))
+
+
+def test_outage_alerts_in_any_order_and_across_restarts(spark, scratch_dir):
+    ok = body()
+    at = lambda hour: (dt.datetime(2024, 10, 30) + dt.timedelta(hours=hour)).isoformat()
+    # (location, hour, status): location 1 falls silent for 9 hours, 2 never answers, 3 is no longer polled.
+    landed = [[(1, 0, 200), (1, 12, 200), (2, 1, 503), (3, 0, 200), (3, 2, 200)], [(1, 3, 200), (1, 5, 500), (2, 4, None), (1, 12, 429)], [(1, 13, 200), (1, 15, 200)]]
+    ids = iter(range(100))
+    files = [responses_frame(spark, [(next(ids), loc, "x", status, ok if status == 200 else None, None, at(h)) for loc, h, status in f]) for f in landed]
+    files.append(files[0].unionByName(files[1]))  # all landed a second time
+    alerts, ck = f"{scratch_dir}/alerts", f"{scratch_dir}/ck"
+
+    def after(n):
+        files[n].coalesce(1).write.parquet(f"{scratch_dir}/landing/f{n}")
+        jobs.stream_outage_alerts(spark, f"{scratch_dir}/landing", alerts, ck, max_files_per_trigger=1)
+        hours = lambda t: t and (t - dt.datetime(2024, 10, 30)).total_seconds() / 3600
+        return {(r.location_id, hours(r.silent_since), hours(r.alert_at), hours(r.recovered_at), r.failures) for r in jobs.outage_alerts(spark, alerts).collect()}
+
+    assert after(0) == {(1, 0, 3, 12, 0), (2, 1, 4, None, 1), (3, 2, 5, None, 0)}
+    # A success that arrives late shortens the silence it falls into.
+    second = {(1, 3, 6, 12, 2), (2, 1, 4, None, 2), (3, 2, 5, None, 0)}
+    assert after(1) == second
+    assert after(2) == second and after(3) == second
+    # A batch repeated after a stop starts from the version before it.
+    last = max(int(b) for b in os.listdir(f"{ck}/commits") if b.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    jobs.stream_outage_alerts(spark, f"{scratch_dir}/landing", alerts, ck)
+    assert {r.location_id: r.failures for r in jobs.outage_alerts(spark, alerts).collect()} == {1: 2, 2: 2, 3: 0}
