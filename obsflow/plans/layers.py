@@ -21,7 +21,7 @@ from obsflow.operators.summarise import (compare_with_stored, latest_day_summary
 from obsflow.session import configure, shared_dir
 from obsflow.sources import tables
 from obsflow.sources.file_figures import file_figures
-from obsflow.sources.fetch import fetch_observations
+from obsflow.sources.fetch import fetch_observations, land_answers
 from obsflow.sources.responses import (
     DECLARED_KINDS,
     KIND_TYPES,
@@ -33,8 +33,7 @@ from obsflow.sources.responses import (
     with_reason,
 )
 from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT, SchemaMismatch
-from obsflow.sources.locations import valid_locations
-from obsflow.schemas import BODY_FIELDS, RESPONSES
+from obsflow.schemas import BODY_FIELDS
 
 # Marks text columns of raw whose body field may hold values of any kind.
 ANY_KIND = {"comment": "values of any kind, as text"}
@@ -373,16 +372,9 @@ def poll_runs_into_raw(
     failures_path: str,
     source: str = DEFAULT_SOURCE,
 ) -> StepReport:
-    """Ask ``service`` for every valid location once in each of ``runs`` and ingest the answers.
-
-    ``service`` takes all requests (``run_id`` and the location's columns) and returns a
-    response row for each, so answers may come from a recording or a bulk interface as well
-    as from single requests. They are landed before they are ingested.
-    """
-    configure(spark)
-    requests = valid_locations(locations).withColumn("run_id", F.explode(F.array(*[F.lit(r).cast("bigint") for r in runs])))
-    service(requests).select(*[F.col(f.name).cast(f.dataType) for f in RESPONSES.fields]).write.parquet(landing)
-    landed = spark.read.schema(RESPONSES).parquet(landing)
+    """Ask ``service`` for every valid location once in each of ``runs`` and ingest the answers,
+    which are landed first; see ``land_answers``."""
+    landed = land_answers(spark, locations, runs, service, landing)
     report = ingest_raw(spark, landed, raw_table, failures_path, source)
     return StepReport("poll_runs_into_raw", {"requests": landed.count(), **report.counts})
 

@@ -10,6 +10,7 @@ import urllib.parse
 from pyspark import cloudpickle
 
 from obsflow.sources.fetch import fetch_observations, request_url
+from obsflow.sources.responses import dedup_responses
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,6 +43,10 @@ def test_every_valid_location_is_requested_once_or_retried(spark, scratch_dir):
     assert len({r.response_id for r in rows}) == len(rows)
     again = landed.collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+    # The run is started again: its answers join the earlier ones, and none counts as a copy.
+    both = fetch_observations(spark, locations, "http://weather.invalid/v1", run_id=7, landing_path=f"{scratch_dir}/landing",
+                              transport=flaky_transport, max_attempts=2)
+    assert dedup_responses(both).count() == both.count() == 2 * len(rows)
 
 
 def test_request_url_carries_coordinates():
