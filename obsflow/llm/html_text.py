@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from obsflow.llm.frames import map_text
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head title script style template noscript iframe object svg canvas audio video datalist textarea select".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg canvas audio video datalist".split())
 BLOCK = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre section summary
 table tbody tfoot thead tr ul caption""".split())
@@ -33,6 +34,12 @@ _CLOSES_P = BLOCK - {"li", "dt", "dd", "option", "optgroup", "tr", "tbody", "the
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 MAX_DEPTH = 400
+# Inputs whose value isn't shown as text.
+UNWRITTEN = frozenset("hidden password checkbox radio file image range color".split())
+# The most columns and rows a table cell can span.
+MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
+# Cells over this length don't widen their column.
+WIDE = 40
 
 
 class Node:
@@ -76,6 +83,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have elements that end where they begin.
+        if self.open[-1].tag == tag and any(node.tag in ("svg", "math") for node in self.open):
+            self.open.pop()
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -89,13 +99,15 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
 def visible(node: Node) -> bool:
     """Whether the element is shown: by its tag, its ``hidden`` attribute and its own style."""
     return not (node.tag in HIDDEN or "hidden" in node.attrs or _UNSEEN.search(node.attrs.get("style") or "")
-                or node.tag == "input" or node.tag == "dialog" and "open" not in node.attrs)
+                or node.tag == "dialog" and "open" not in node.attrs)
 
 
 class Layout:
@@ -122,10 +134,41 @@ class Layout:
         self.lines.append(line)
 
 
+def _span(cell: Node, name: str) -> int:
+    """Columns or rows a cell covers; a ``rowspan`` of 0 reaches to the last row."""
+    found = re.match(r"\s*(\d{1,9})", cell.attrs.get(name) or "1")
+    n = int(found[1]) if found else 1
+    return min(n, MAX_SPAN[name]) or (MAX_SPAN[name] if name == "rowspan" else 1)
+
+
 def _table(node: Node, depth: int) -> list[str]:
-    """Rows with their cells padded to common column widths."""
-    rows: list[list[str]] = []
+    """Rows with their cells lined up in columns, also beside cells that cover several."""
+    rows: list[list[tuple[int, int, str]]] = []  # column, the one after its last, text
     captions: list[str] = []
+    covered: dict[int, int] = {}  # rows that a cell further up still covers, by column
+
+    def add_row(row: Node) -> None:
+        cells, column = [], 0
+        above = {c: n - 1 for c, n in covered.items() if n > 1}
+        for cell in row.children:
+            if isinstance(cell, str):
+                text, columns, height = _SPACE.sub(" ", cell.strip()), 1, 1
+                if not text:
+                    continue
+            elif visible(cell):
+                text = " ".join(line.strip() for line in render(cell, depth + 1) if line.strip())
+                columns, height = _span(cell, "colspan"), _span(cell, "rowspan")
+            else:
+                continue
+            while column in covered:
+                column += 1
+            cells.append((column, column + columns, text))
+            if height > 1:
+                above |= dict.fromkeys(range(column, column + columns), height - 1)
+            column += columns
+        covered.clear()
+        covered.update(above)
+        rows.append(cells)
 
     def gather(part: Node) -> None:
         for child in part.children:
@@ -134,24 +177,35 @@ def _table(node: Node, depth: int) -> list[str]:
                     captions.append(child.strip())
             elif visible(child):
                 if child.tag in ("tbody", "thead", "tfoot"):
+                    covered.clear()
                     gather(child)
                 elif child.tag == "tr":
-                    cells = []
-                    for cell in child.children:
-                        if isinstance(cell, str):
-                            if cell.strip():
-                                cells.append(_SPACE.sub(" ", cell.strip()))
-                        elif visible(cell):
-                            cells.append(" ".join(line.strip() for line in render(cell, depth + 1) if line.strip()))
-                    rows.append(cells)
+                    add_row(child)
                 else:
                     captions.extend(render(child, depth + 1))
 
     gather(node)
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    # A cell that holds running text would push all others far apart.
-    widths = [w if w <= 40 else 0 for w in widths]
-    return captions + [line for r in rows if (line := "  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip())]
+    # A column begins where the cells before it end, but for those too wide to wait for.
+    columns = sorted({column for row in rows for column, _, _ in row})
+    reach: dict[int, list[tuple[int, int]]] = {}
+    for column, end, text in {(c, e, len(t)) for row in rows for c, e, t in row if len(t) <= WIDE}:
+        reach.setdefault(bisect_left(columns, end), []).append((column, text))
+    begins: dict[int, int] = {}
+    at = 0
+    for i, column in enumerate(columns):
+        begins[column] = at = max([at + 2 if i else 0, *(begins[c] + n + 2 for c, n in reach.get(i, []))])
+    lines = []
+    for row in rows:
+        line = ""
+        for column, _, text in row:
+            if text:
+                if line and len(line) + 2 > begins[column]:  # after a wide cell the row goes on below
+                    lines.append(line)
+                    line = ""
+                line = line.ljust(begins[column]) + text
+        if line:
+            lines.append(line)
+    return captions + lines
 
 
 def render(node: Node, depth: int = 0) -> list[str]:
@@ -175,12 +229,15 @@ def render(node: Node, depth: int = 0) -> list[str]:
             out.break_line()
         elif tag == "img":
             out.parts.append(item.attrs.get("alt") or "")
+        elif tag == "input":
+            if (item.attrs.get("type") or "").lower() not in UNWRITTEN:
+                out.parts.append(f" {item.attrs.get('value') or item.attrs.get('placeholder') or ''} ")
         elif tag == "table" and depth < 8 and item is not node:
             out.break_line(1)
             for line in _table(item, depth + 1):
                 out.add(line)
             out.gap = 1
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             out.break_line(1)
             for line in _plain(item).strip("\n").split("\n"):
                 out.add(line.rstrip())
@@ -235,8 +292,9 @@ def page_text(html: str) -> tuple[str | None, str]:
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:
     """Replace ``html`` by ``title`` and ``text``.
 
-    Text is what a reader without scripts, forms and embedded media sees: list items carry
-    their marks, paragraphs and headings stand apart, table cells line up. A null page has
+    Text is what a reader without scripts and embedded media sees, with what forms are filled
+    with: list items carry their marks, paragraphs and headings stand apart, table cells line
+    up. After a cell of over 40 characters, its row goes on in the next line. A null page has
     null title and text; an empty one an empty text.
     """
     def one(value: bytes | None):
