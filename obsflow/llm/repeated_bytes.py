@@ -19,7 +19,10 @@ GRAM = 32
 BATCH = 20_000
 # Contexts whose strings are hashed at once.
 ROWS = 500
-MATCHES = "text_key binary, first bigint, last bigint, anchor bigint, start bigint, hash bigint"
+# Neighbouring starts that are first looked up together, by what their strings have in common.
+STARTS = 12
+MATCHES = "text_key binary, first bigint, last bigint, anchor bigint, offset bigint, context binary, open binary, cores array<bigint>"
+STRINGS = "text_key binary, first bigint, last bigint, anchor bigint, start bigint, hash bigint"
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -164,40 +167,92 @@ def deal(contexts: DataFrame, limit: int) -> DataFrame:
         "divided": F.col("pieces").isNotNull()}).drop("pieces")
 
 
-def _distinct_strings(table: pa.Table, repeated: np.ndarray, valid: np.ndarray, length: int, gram: int):
-    """Each distinct string of ``length`` bytes around the divided anchors of one suffix array,
-    once: its place in a text, and anchor, start and hash to find it in other arrays by."""
+def _aligned_hashes(contexts: list[bytes], offsets: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """Prefix hashes of contexts lined up at their anchors: the difference of two columns tells
+    the bytes between them."""
     reach, total = length - gram, 2 * length - gram
-    up, seen = powers(total)[0][:total], np.zeros(0, np.uint64)
+    run = np.zeros((len(contexts), total + 1), np.uint64)
+    for row, context, offset in zip(run, contexts, offsets):
+        row[1 + reach - offset : 1 + reach - offset + len(context)] = np.frombuffer(context, np.uint8)
+    run[:, 1:] = np.cumsum((run[:, 1:] + np.uint64(1)) * powers(total)[0][:total], axis=1, dtype=np.uint64)
+    return run
+
+
+def _open_strings(table: pa.Table, repeated: np.ndarray, valid: np.ndarray, length: int, gram: int):
+    """Contexts of divided anchors with the starts that other suffix arrays have to know of:
+    those not repeated in this array, and one of each string that is.
+
+    ``cores`` holds, for each few neighbouring starts, a hash of the bytes that all strings
+    from there have in common (0 without an open start among them). Where no other context has
+    the core, none has the strings, so hardly any string needs a row of its own.
+    """
+    reach = length - gram
+    seen = np.zeros(0, np.uint64)
     chosen = np.flatnonzero(table["divided"].to_numpy())
+    low = np.arange(0, reach + 1, min(STARTS, gram))
+    high = np.append(low[1:] - 1, reach)
     for at in range(0, len(chosen), ROWS):
         rows = chosen[at : at + ROWS]
         part = table.take(pa.array(rows))
-        offsets, anchor = part["offset"].to_numpy(), part["anchor"].to_numpy()
-        run = np.zeros((len(rows), total + 1), np.uint64)
-        for row, context, offset in zip(run, part["context"].to_pylist(), offsets):
-            row[1 + reach - offset : 1 + reach - offset + len(context)] = np.frombuffer(context, np.uint8)
-        run[:, 1:] = np.cumsum((run[:, 1:] + np.uint64(1)) * up, axis=1, dtype=np.uint64)
-        hashes = mix(run[:, length:] - run[:, : reach + 1])
-        # Strings not repeated in this array are distinct; of the others one of each is taken.
+        anchor = part["anchor"].to_numpy().view(np.uint64)
+        run = _aligned_hashes(part["context"].to_pylist(), part["offset"].to_numpy(), length, gram)
+        is_open = valid[rows] & ~repeated[rows]
         i, start = np.nonzero(valid[rows] & repeated[rows])
-        keys = mix(hashes[i, start] + mix(anchor[i].view(np.uint64) + start.astype(np.uint64)))
+        keys = mix(mix(run[i, start + length] - run[i, start]) + mix(anchor[i] + start.astype(np.uint64)))
         keys, first = np.unique(keys, return_index=True)
         fresh = ~np.isin(keys, seen)
         seen = np.concatenate([seen, keys[fresh]])
-        once = np.nonzero(valid[rows] & ~repeated[rows])
-        i, start = [np.concatenate([a, b[first[fresh]]]) for a, b in zip(once, (i, start))]
-        place = np.array([p[0] for p in part["places"].to_pylist()])[i] - reach + start
-        keys = pa.array(part["text_key"].to_pylist(), pa.binary()).take(pa.array(i))
-        yield pa.RecordBatch.from_arrays(
-            [keys, *[pa.array(c, pa.int64()) for c in (place, place + length, anchor[i], start, hashes[i, start].view(np.int64))]],
-            names=["text_key", "first", "last", "anchor", "start", "hash"])
+        is_open[i[first[fresh]], start[first[fresh]]] = True
+        cores = mix(mix(run[:, low + length] - run[:, high]) + mix(anchor[:, None] + low.astype(np.uint64)))
+        cores *= np.logical_or.reduceat(is_open, low, axis=1)
+        some = np.flatnonzero(is_open.any(1))
+        part = part.take(pa.array(some))
+        yield pa.RecordBatch.from_pydict({
+            "text_key": part["text_key"].combine_chunks(), "first": pa.array([p[0] for p in part["places"].to_pylist()], pa.int64()),
+            "last": pa.nulls(len(some), pa.int64()), "anchor": part["anchor"].combine_chunks(), "offset": part["offset"].combine_chunks(),
+            "context": part["context"].combine_chunks(),
+            "open": pa.array([r.tobytes() for r in np.packbits(is_open[some], axis=1)], pa.binary()),
+            "cores": pa.array(list(cores[some].view(np.int64)), pa.list_(pa.int64()))})
+
+
+def _strings(batches, length: int, gram: int):
+    """Each open string with a core that other contexts have too: its place in a text, and
+    anchor, start and hash to find it in other arrays by."""
+    reach, width = length - gram, min(STARTS, gram)
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            part = batch.slice(at, ROWS)
+            column = lambda name: part.column(part.schema.names.index(name))
+            run = _aligned_hashes(column("context").to_pylist(), column("offset").to_numpy(), length, gram)
+            bits = np.frombuffer(b"".join(column("open").to_pylist()), np.uint8).reshape(part.num_rows, -1)
+            common = np.zeros((part.num_rows, reach // width + 1), bool)
+            for row, cores in zip(common, column("common").to_pylist()):
+                row[cores] = True
+            i, start = np.nonzero(np.unpackbits(bits, axis=1, count=reach + 1).astype(bool) & common[:, np.arange(reach + 1) // width])
+            place = column("first").to_numpy()[i] - reach + start
+            hashes = mix(run[i, start + length] - run[i, start]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [column("text_key").take(pa.array(i)),
+                 *[pa.array(c, pa.int64()) for c in (place, place + length, column("anchor").to_numpy()[i], start, hashes)]],
+                names=["text_key", "first", "last", "anchor", "start", "hash"])
+
+
+def repeated_across(matches: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """(text_key, first, last) of the strings that several suffix arrays of one anchor hold."""
+    contexts, place = matches.where("context is not null"), ["text_key", "first"]
+    cores = contexts.select(*place, F.posexplode("cores").alias("at", "core")).where("core != 0")
+    several = written(cores.groupBy("core").count().where("count > 1").select("core"), "common-cores")
+    common = with_hint(cores, several, {"core": "core"}).where("__may").join(several, "core", "left_semi").groupBy(*place).agg(
+        F.collect_set("at").alias("common"))
+    strings = written(contexts.drop("last", "cores").join(common, place).mapInArrow(lambda b: _strings(b, length, gram), STRINGS), "strings")
+    key = ["anchor", "start", "hash"]
+    return strings.join(strings.groupBy(*key).count().where("count > 1"), key, "left_semi").select("text_key", "first", "last")
 
 
 def _match(batches, length: int, gram: int):
     """(text_key, first, last) of repeated bytes, end excluded. Batches are sorted by anchor
     and piece; contexts of one piece always meet in one suffix array. For divided anchors,
-    rows with a hash name the array's distinct strings."""
+    rows with a context tell what to look for in other arrays."""
     reach = length - gram
     rest: list[pa.RecordBatch] = []
 
@@ -221,10 +276,10 @@ def _match(batches, length: int, gram: int):
                 last.append(place - reach + b - 1 + length)
         if take:
             keys = pa.array(table["text_key"].to_pylist(), pa.binary()).take(pa.array(take))
-            none = pa.nulls(len(take), pa.int64())
-            yield pa.RecordBatch.from_arrays([keys, pa.array(first, pa.int64()), pa.array(last, pa.int64()), none, none, none],
-                                             names=["text_key", "first", "last", "anchor", "start", "hash"])
-        yield from _distinct_strings(table, repeated, valid, length, gram)
+            none = [pa.nulls(len(take), t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([keys, pa.array(first, pa.int64()), pa.array(last, pa.int64()), *none],
+                                             names=["text_key", "first", "last", "anchor", "offset", "context", "open", "cores"])
+        yield from _open_strings(table, repeated, valid, length, gram)
 
     for batch in batches:
         if not batch.num_rows:
@@ -280,7 +335,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     with one copy of each. Equal strings share an anchor at the same offset, so only the
     surroundings of anchors are compared, and only where enough of them is repeated. An anchor
     with very many places is divided over several suffix arrays; strings that lie in more than
-    one of them are found by their hashes.
+    one of them are found by hashes, first of what neighbouring strings have in common.
     """
     prepare(docs.sparkSession)
     gram = min(GRAM, length // 4)
@@ -310,10 +365,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     dealt = deal(written(contexts, "contexts"), BATCH)
     matches = written(dealt.repartition("anchor", "piece").sortWithinPartitions("anchor", "piece").mapInArrow(
         lambda b: _match(b, length, gram), MATCHES), "matches")
-    # A string of a divided anchor that several suffix arrays hold is repeated too.
-    strings, key = matches.where("hash is not null"), ["anchor", "start", "hash"]
-    across = strings.join(strings.groupBy(*key).count().where("count > 1"), key, "left_semi")
-    spans = matches.where("hash is null").select("text_key", "first", "last").unionByName(across.select("text_key", "first", "last"))
+    spans = matches.where("context is null").select("text_key", "first", "last").unionByName(repeated_across(matches, length, gram))
     spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     # All of a text goes that occurs more than once; 0 stands for its end.

@@ -164,15 +164,10 @@ def test_strings_around_a_common_anchor_are_found_across_suffix_arrays(spark):
     contexts = spark.createDataFrame(rows, "text_key binary, anchor bigint, offset bigint, places array<bigint>, context binary")
     dealt = repeated_bytes.deal(contexts, 10)
     assert max(r["count"] for r in dealt.groupBy("anchor", "piece").count().collect()) < 30
-    found, strings = set(), {}
-    for piece in range(6):
-        batches = dealt.where(f"piece = {piece}").toArrow().combine_chunks().to_batches()
-        for r in (r for b in repeated_bytes._match(batches, 40, 8) for r in b.to_pylist()):
-            if r["hash"] is None:
-                found |= {(r["text_key"], at) for at in range(r["first"], r["last"] - 39)}
-            else:
-                strings.setdefault((r["anchor"], r["start"], r["hash"]), []).append((r["text_key"], r["first"]))
-    found |= {place for places in strings.values() if len(places) > 1 for place in places}
+    matches = dealt.repartition("anchor", "piece").sortWithinPartitions("anchor", "piece").mapInArrow(
+        lambda b: repeated_bytes._match(b, 40, 8), repeated_bytes.MATCHES)
+    spans = matches.where("context is null").select("text_key", "first", "last").union(repeated_bytes.repeated_across(matches, 40, 8))
+    found = {(bytes(r.text_key), at) for r in spans.collect() for at in range(r.first, r.last - 39)}
     counts = Counter((t[i : i + 40]) for t in texts for i in range(33))
     assert found == {(str(n).encode(), i) for n, t in enumerate(texts) for i in range(33) if counts[t[i : i + 40]] > 1}
 
