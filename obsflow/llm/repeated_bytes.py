@@ -20,7 +20,7 @@ BATCH = 20_000
 # Contexts whose strings are hashed at once.
 ROWS = 500
 # Neighbouring starts that are first looked up together, by what their strings have in common.
-STARTS = 12
+STARTS = 6
 MATCHES = "text_key binary, first bigint, last bigint, anchor bigint, offset bigint, context binary, open binary, cores array<bigint>"
 STRINGS = "text_key binary, first bigint, last bigint, anchor bigint, start bigint, hash bigint"
 
@@ -246,7 +246,9 @@ def repeated_across(matches: DataFrame, length: int = LENGTH, gram: int = GRAM)
         F.collect_set("at").alias("common"))
     strings = written(contexts.drop("last", "cores").join(common, place).mapInArrow(lambda b: _strings(b, length, gram), STRINGS), "strings")
     key = ["anchor", "start", "hash"]
-    return strings.join(strings.groupBy(*key).count().where("count > 1"), key, "left_semi").select("text_key", "first", "last")
+    several = written(strings.groupBy(*key).count().where("count > 1").select(*key), "common-strings")
+    found = with_hint(strings, several, {c: c for c in key}).where("__may")
+    return found.join(several, key, "left_semi").select("text_key", "first", "last")
 
 
 def _match(batches, length: int, gram: int):
