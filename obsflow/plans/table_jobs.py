@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.curate import unprocessed_rows
 from obsflow.operators.quality import split_invalid
-from obsflow.plans import archive, layers
+from obsflow.plans import archive, layers, repairs
 from obsflow.plans.workspace import Workspace
 from obsflow.schemas import CURATED, RAW
 from obsflow.sources import tables
@@ -93,6 +93,16 @@ def run_archive_raw(spark: SparkSession, root: str, keep_days: int = 30) -> Data
     return archive.raw_with_archive(spark, raw, ws.path("archive")).select(*RAW_OUTPUT, "archived")
 
 
+def run_repair_double_appends(spark: SparkSession, root: str) -> DataFrame:
+    """Remove batches appended twice from raw and curated; returns the corrected summary."""
+    ws = Workspace(spark, "repair")
+    raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
+    cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
+    summ = ws.table("summary", SUMMARY_LAYOUT, read(spark, root, "daily_summary"))
+    print(repairs.repair_double_appends(spark, raw, cur, summ, ws.path("journal")).as_dict())
+    return tables.read_table(spark, summ).select(*SUMMARY_LAYOUT.columns)
+
+
 def run_rebuild_curated(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "rebuild")
     raw = ws.view("raw", read(spark, root, "weather_raw"))

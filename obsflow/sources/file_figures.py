@@ -8,6 +8,8 @@ the table's own location, in a folder that readers of the table ignore.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,24 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return found[0][0] if found else None
 
 
+def data_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per Parquet file below a table's folder: ``file`` (its name and its folder's),
+    ``day`` (its partition's date, if it has one) and ``bytes``. File contents aren't read."""
+    if not path_exists(spark, location):  # a table without a row yet
+        return spark.createDataFrame([], "file string, day date, bytes bigint")
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(location)
+    return found.select(F.regexp_extract("path", "[^/]+/[^/]+$", 0).alias("file"), F.col("length").alias("bytes")).select(
+        "file", F.regexp_extract("file", "=([0-9]+-[0-9]+-[0-9]+)/", 1).try_cast("date").alias("day"), "bytes")
+
+
+def on_days(part: str | None, days: list[dt.date | None]) -> Column:
+    """True for rows whose partition date is among ``days`` (None: rows without a date). Without
+    a partition column, all rows are."""
+    if part is None:
+        return F.lit(True)
+    return F.col(part).isin([d for d in days if d]) | (F.col(part).isNull() if None in days else F.lit(False))
+
+
 def file_figures(
     spark: SparkSession, name: str, layout: TableLayout, label: str, keys: dict[str, Column], figures: list[Column],
 ) -> DataFrame | None:
@@ -37,21 +57,15 @@ def file_figures(
     if location is None:
         return None
     store, part = f"{location.rstrip('/')}/_{label}", layout.partition_column
-    if path_exists(spark, location):
-        present = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(location)
-    else:
-        present = spark.createDataFrame([], "path string")  # a table without a row yet
-    present = present.select(F.regexp_extract("path", "[^/]+/[^/]+$", 0).alias("file"))
+    present = data_files(spark, location).select("file", "day")
     known = spark.read.parquet(store) if path_exists(spark, f"{store}/_SUCCESS") else None
     shared_dir(spark)
     new = (present.join(known, "file", "left_anti") if known is not None else present).checkpoint(eager=True)
-    day = F.regexp_extract("file", "=([^/]*)/", 1)
-    days = {r[0] for r in new.select(day).distinct().collect()}
+    days = [r[0] for r in new.select("day").distinct().collect()]
     if days:
         # The dates prune folders; within them, rows of files that are known already are left out.
-        wanted = F.col(part).isin([d for d in days if d != _NO_VALUE]) | (F.col(part).isNull() if _NO_VALUE in days else F.lit(False))
         folder = F.concat(F.lit(f"{part}="), F.coalesce(F.col(part).cast("string"), F.lit(_NO_VALUE)), F.lit("/"), F.col("_metadata.file_name"))
-        rows = spark.table(name).where(wanted).withColumn("file", folder).join(new, "file", "left_semi")
+        rows = spark.table(name).where(on_days(part, days)).withColumn("file", folder).join(new, "file", "left_semi")
         rows.groupBy("file", *[c.alias(k) for k, c in keys.items()]).agg(*figures).write.mode("append").parquet(store)
         known = spark.read.parquet(store)
     if known is None:
