@@ -18,6 +18,7 @@ from obsflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from obsflow.functions.rounding import stable_mean
 from obsflow.operators.summarise import to_celsius
 from obsflow.sources.locations import valid_coordinates
+from obsflow.sources.tables import quoted
 
 OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
@@ -285,6 +286,54 @@ def neighbour_check(curated: DataFrame, radius_km: float = 50.0) -> DataFrame:
         F.when(F.abs(difference) < 1e-9, F.lit(0.0)).otherwise(difference).alias("difference"))
 
 
+def weather_at(asked: DataFrame, curated: DataFrame, radius_km: float = 25.0, hours: int = 3) -> DataFrame:
+    """The weather at given places and times: adds ``weather_time``, ``distance_km``, ``temperature``
+    (°C) and ``humidity`` to each row of ``asked`` (``latitude``, ``longitude``, ``event_time`` and
+    any other columns).
+
+    They come from the nearest point within ``radius_km`` with a temperature less than ``hours``
+    hours old at that time (ties: smaller latitude, then longitude), and are the means of its
+    latest readings by then. They are NULL without such a point, a valid place or a time; no row
+    of ``asked`` is lost or doubled.
+
+    Which points are near a place is found once, through grid cells as wide as the radius. Each
+    distinct place and time then looks up these points' readings in its own span of ``hours`` and the
+    one before, so no reading further away or older is met.
+    """
+    place, when, span = ["latitude", "longitude"], F.col("event_time"), hours * 3600
+    celsius = to_celsius(F.col("temperature"), F.col("temperature_unit"))
+    readings = _checkpointed(
+        curated.where(valid_coordinates() & F.col("weather_time").isNotNull() & celsius.isNotNull())
+        .groupBy(*place, "weather_time").agg(stable_mean(celsius, 9_000_000).alias("temperature"), stable_mean("humidity").alias("humidity"))
+        .groupBy(F.col("latitude").alias("point_latitude"), F.col("longitude").alias("point_longitude"),
+                 F.floor(F.unix_seconds("weather_time") / span).alias("span"))
+        .agg(F.collect_list(F.struct("weather_time", "temperature", "humidity")).alias("readings")))
+
+    asks = asked.where(valid_coordinates() & when.isNotNull()).select(*place, "event_time").distinct()
+    width = _chord_for_km(radius_km) * (1 + 1e-9)
+    places = _neighbour_cells(_cells(_with_xyz(asks.select(*place).distinct()), width)).select(*place, "nx", "ny", "nz")
+    points = readings.select(F.col("point_latitude").alias("latitude"), F.col("point_longitude").alias("longitude")).distinct()
+    points = _cells(_with_xyz(points), width).select(
+        F.col("latitude").alias("point_latitude"), F.col("longitude").alias("point_longitude"),
+        F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("cz").alias("nz"))
+    near = places.join(points, ["nx", "ny", "nz"]).withColumn(
+        "distance_km", haversine_km("latitude", "longitude", "point_latitude", "point_longitude")
+    ).where(F.col("distance_km") <= radius_km).drop("nx", "ny", "nz")
+
+    own = F.floor(F.unix_seconds("event_time") / span)
+    met = asks.join(near, place).withColumn("span", F.explode(F.array(own, own - 1))).join(
+        readings, ["point_latitude", "point_longitude", "span"])
+    start = when - F.make_interval(hours=F.lit(hours))
+    latest = F.array_max(F.filter("readings", lambda r: (r["weather_time"] <= when) & (r["weather_time"] > start)))
+    order = F.struct("distance_km", "point_latitude", "point_longitude", -F.unix_micros("latest.weather_time"))
+    found = met.withColumn("latest", latest).where("latest is not null").groupBy(*place, "event_time").agg(
+        F.min_by(F.struct("distance_km", "latest"), order).alias("__found"))
+    return asked.join(found, [*place, "event_time"], "left").select(
+        *[asked[quoted(c)] for c in asked.columns], F.col("__found.latest.weather_time").alias("weather_time"),
+        F.col("__found.distance_km").alias("distance_km"), F.col("__found.latest.temperature").alias("temperature"),
+        F.col("__found.latest.humidity").alias("humidity"))
+
+
 def merge_nearby_locations(locations: DataFrame, km: float = 2.0) -> DataFrame:
     """Clusters of valid places linked by hops of at most ``km``: cluster id (smallest
     member id), cluster size and the number of distinct labels in it."""

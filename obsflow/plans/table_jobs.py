@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from obsflow.operators.curate import unprocessed_rows
 from obsflow.operators.quality import split_invalid
 from obsflow.plans import archive, layers, repairs
+from obsflow.plans.relabel import LOCATIONS_LAYOUT, unify_labels
 from obsflow.plans.workspace import Workspace
 from obsflow.schemas import CURATED, RAW
 from obsflow.sources import tables
@@ -103,6 +104,17 @@ def run_repair_double_appends(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, summ).select(*SUMMARY_LAYOUT.columns)
 
 
+def run_unify_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Give each city one spelling in all tables; returns curated."""
+    ws = Workspace(spark, "labels")
+    raw = ws.table("raw", RAW_LAYOUT, read(spark, root, "weather_raw"))
+    cur = ws.table("curated", CURATED_LAYOUT, read(spark, root, "weather_curated"))
+    summ = ws.table("summary", SUMMARY_LAYOUT, read(spark, root, "daily_summary"))
+    places = ws.table("locations", LOCATIONS_LAYOUT, read(spark, root, "locations"))
+    unify_labels(spark, raw, cur, summ, places, ws.path("journal"))
+    return tables.read_table(spark, cur).select(*CURATED_LAYOUT.columns)
+
+
 def run_rebuild_curated(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, "rebuild")
     raw = ws.view("raw", read(spark, root, "weather_raw"))

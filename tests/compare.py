@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("locations", "responses", "weather_raw", "weather_curated", "daily_summary")
+TABLES = ("locations", "responses", "weather_raw", "weather_curated", "daily_summary", "events")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -1,9 +1,10 @@
-"""Nearest neighbours and proximity clusters against brute force on built locations."""
+"""Nearest neighbours, proximity clusters and nearby weather on built locations."""
 
 import math
 import random
 
-from obsflow.operators.geo import merge_nearby_locations, nearest_locations
+from obsflow.operators.geo import merge_nearby_locations, nearest_locations, weather_at
+from tests.builders import curated_frame, curated_row, ts
 
 
 def _hav(a, b):
@@ -88,3 +89,25 @@ def test_clusters_follow_chains(spark):
     assert got == want
     chain = [r[0] for r in rows if r[1] == "chain"]
     assert len({got[c][0] for c in chain}) == 1
+
+
+def test_weather_at_takes_the_nearest_point_with_a_recent_reading(spark):
+    near, far = {"latitude": 10.0, "longitude": 20.05}, {"latitude": 10.0, "longitude": 20.2}
+    west = {"latitude": 10.0, "longitude": 19.95}
+    curated = curated_frame(spark, [
+        curated_row("A", "2024-01-01T03:00:00", 1.0, 40, **near), curated_row("A", "2024-01-01T05:00:00", 2.0, None, **near),
+        curated_row("A", "2024-01-01T05:00:00", 41.0, 50, **(near | {"temperature_unit": "°F"})),
+        curated_row("A", "2024-01-01T05:30:00", None, 60, **near), curated_row("A", "2024-01-01T05:40:00", 9.0, **(near | {"temperature_unit": None})),
+        curated_row("B", "2024-01-01T08:00:00", 3.0, 70, **far), curated_row("B", None, 8.0, **near),
+        curated_row("C", "2024-01-02T00:00:00", 4.0, **west), curated_row("C", "2024-01-02T00:00:00", 5.0, **near)])
+    asked = [(1, 10.0, 20.0, ts("2024-01-01T06:00:00"), "x"), (1, 10.0, 20.0, ts("2024-01-01T06:00:00"), "x"),
+             (2, 10.0, 20.0, ts("2024-01-01T08:00:00"), None), (3, 10.0, 20.0, ts("2024-01-01T04:59:59"), None),
+             (4, 10.0, 20.0, ts("2024-01-01T02:59:59"), None), (5, None, 20.0, ts("2024-01-01T06:00:00"), None),
+             (6, 10.0, 20.0, None, None), (7, 50.0, 20.0, ts("2024-01-01T06:00:00"), None), (8, 10.0, 20.0, ts("2024-01-02T00:00:00"), None)]
+    asked = spark.createDataFrame(asked, "id int, latitude double, longitude double, event_time timestamp, `a.b` string")
+    got = sorted((r["id"], r["a.b"], str(r["weather_time"])[11:16], r["temperature"], r["humidity"])
+                 for r in weather_at(asked, curated).collect())
+    none = ("", None, None)
+    wanted = [(1, "x", "05:00", 3.5, 50.0)] * 2 + [(2, None, "08:00", 3.0, 70.0), (3, None, "03:00", 1.0, 40.0)]
+    wanted += [(i, None, *none) for i in (4, 5, 6, 7)] + [(8, None, "00:00", 4.0, None)]
+    assert got == wanted
