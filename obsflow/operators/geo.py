@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from obsflow.functions.rounding import stable_mean
 from obsflow.operators.summarise import to_celsius
+from obsflow.session import shared_dir
 from obsflow.sources.locations import valid_coordinates
 from obsflow.sources.tables import quoted
 
@@ -51,7 +52,9 @@ def _chord(a: str, b: str):
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df
+    """Stored once, so that generated numbers are the same in each use."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def nearest_locations(locations: DataFrame, k: int = 5, start_cell: float = 2.0 ** -14, growth: int = 4) -> DataFrame:
