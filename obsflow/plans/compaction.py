@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.session import configure, shared_dir
 from obsflow.sources.file_figures import data_files, on_days, table_location
+from obsflow.sources.paths import path_exists
 from obsflow.sources.rewrites import finish_rewrites, replace_days
 from obsflow.sources.tables import TableLayout
 
@@ -28,8 +29,14 @@ def compact_table(spark: SparkSession, name: str, layout: TableLayout, journal:
     limit = max_mb * 1024 * 1024
     before = _files_per_day(spark, name).checkpoint(eager=True)
     wanted = F.ceil(F.col("bytes") / F.lit(limit))
+    many = before.where(F.col("files") > wanted)
+    merged = _merged(journal, limit)
+    if path_exists(spark, f"{merged}/_SUCCESS"):
+        # Splitting a date can change its size a little; files made here aren't merged again by themselves.
+        new = data_files(spark, table_location(spark, name)).join(spark.read.parquet(merged), "file", "left_anti")
+        many = many.join(new.select(F.col("day").alias("__day")).distinct(), F.col("day").eqNullSafe(F.col("__day")), "left_semi")
     step, size = [], 0
-    for row in before.where(F.col("files") > wanted).select("day", wanted.alias("wanted")).orderBy("day").collect():
+    for row in many.select("day", wanted.alias("wanted")).orderBy("day").collect():
         if step and size + row["wanted"] > FILES_A_STEP:
             _merge(spark, name, layout, step, journal, limit)
             step, size = [], 0
@@ -47,6 +54,11 @@ def _files_per_day(spark: SparkSession, name: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
 
 
+def _merged(journal: str, limit: int) -> str:
+    """Where the names of files merged for this limit are kept."""
+    return f"{journal.rstrip('/')}/merged-{limit}"
+
+
 def _merge(spark: SparkSession, name: str, layout: TableLayout, days: list, journal: str, limit: int) -> None:
     part = layout.partition_column
 
@@ -66,3 +78,5 @@ def _merge(spark: SparkSession, name: str, layout: TableLayout, days: list, jour
         return dealt.repartitionById(first, task).drop("__row", "__day", "__first", "__files")
 
     replace_days(spark, name, layout, spark.table(name).where(on_days(part, days)), days, journal, arrange)
+    made = data_files(spark, table_location(spark, name)).where(on_days("day", days))
+    made.select("file").write.mode("append").parquet(_merged(journal, limit))

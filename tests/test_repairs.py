@@ -160,3 +160,9 @@ def test_large_dates_are_split_by_size(spark):
     sizes = [r["bytes"] for r in data_files(spark, table_location(spark, raw)).collect()]
     assert 1 < len(sizes) <= size // 2**20 + 1 and max(sizes) < 1.2 * 2**20
     assert spark.table(raw).select("api_version").distinct().count() == 60_000
+    files = _files(spark, raw)
+    compact_table(spark, raw, RAW_LAYOUT, ws.path("journal"), max_mb=1)
+    assert _files(spark, raw) == files
+    tables.append(spark, many.limit(1), raw, RAW_LAYOUT)
+    compact_table(spark, raw, RAW_LAYOUT, ws.path("journal"), max_mb=1)
+    assert len(_files(spark, raw)) == len(files) and spark.table(raw).count() == 60_001
