@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.functions.rounding import summary_measures
+from obsflow.operators.few_matches import with_hint, written
 from obsflow.operators.summarise import SUMMARY_MEASURES
 from obsflow.plans.layers import StepReport, run_start
 from obsflow.session import configure, shared_dir
@@ -28,13 +29,14 @@ def repeated_rows(rows: DataFrame, apart: str | None = None) -> DataFrame:
 
     Rows are equal if all columns but ``apart`` are, NULLs and maps included; of ``apart``, the
     smallest value is given. Only fingerprints of the whole table are shuffled; full rows are
-    compared where several share one.
+    shuffled and compared where several may share one.
     """
     compared = [c for c in rows.columns if c != apart]
     marked = with_fingerprint(rows, apart)
-    suspects = marked.groupBy("__print").count().where("count > 1").select("__print")
+    suspects = written(marked.groupBy("__print").count().where("count > 1").select("__print"), "repeated-prints")
+    likely = with_hint(marked, suspects, {"__print": "__print"}).where("__may").drop("__may")
     first = [F.min(apart).alias(apart)] if apart else []
-    return marked.join(suspects, "__print", "left_semi").groupBy("__print", *[quoted(c) for c in compared]).agg(
+    return likely.join(suspects, "__print", "left_semi").groupBy("__print", *[quoted(c) for c in compared]).agg(
         F.count(F.lit(1)).alias("__copies"), *first).where("__copies > 1")
 
 
@@ -92,13 +94,14 @@ def _keep_one(
         return 0
     days = [r[part] for r in per_day]
     rows = spark.table(table)
-    touched = with_fingerprint(rows.where(on_days(part, days)), apart)
-    prints = copies.select("__print").distinct()
-    others = touched.join(prints, "__print", "left_anti").drop("__print")
+    prints = written(copies.select("__print").distinct(), "copied-prints")
+    touched = with_hint(with_fingerprint(rows.where(on_days(part, days)), apart), prints, {"__print": "__print"})
+    likely = touched.where("__may")
+    others = touched.where("not __may").unionByName(likely.join(prints, "__print", "left_anti"))
     # Rows that only share a fingerprint are told apart here.
     compared = [quoted(c) for c in rows.columns if c != apart]
     first = F.min(apart).alias(apart) if apart else F.first(F.lit(0)).alias("__any")
-    once = touched.join(prints, "__print", "left_semi").groupBy(*compared).agg(first)
+    once = likely.join(prints, "__print", "left_semi").groupBy(*compared).agg(first)
     columns = [quoted(c) for c in rows.columns]
     replace_days(spark, table, layout, others.select(*columns).unionByName(once.select(*columns)), days, journal)
     return sum(r["extra"] for r in per_day)

@@ -69,6 +69,5 @@ def _apply(
     written = spark.read.schema(spark.table(name).schema).parquet(f"{run}/rows").where(on_days(part, days))
     if arrange:
         written = arrange(written, f"{run}/rows")
-    elif part:
-        written = written.hint("rebalance", F.col(part))
-    tables.overwrite_partitions(spark, written, name, layout)
+    # The copy lies in files of one day each, so its rows need neither shuffle nor sort.
+    tables.overwrite_partitions(spark, written, name, layout, True)

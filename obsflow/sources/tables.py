@@ -45,6 +45,10 @@ CURATED_LAYOUT = TableLayout(CURATED, "weather_date", "weather_time")
 SUMMARY_LAYOUT = TableLayout(SUMMARY, "weather_date", None)
 
 
+# Files that a task may write side by side: as many small ones as Spark reads in one task.
+OPEN_FILES = 32
+
+
 class SchemaMismatch(ValueError):
     """A batch column has a type the table cannot take."""
 
@@ -160,20 +164,29 @@ def append(
     _sorted_for_write(aligned, layout).write.insertInto(name, overwrite=False)
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, layout: TableLayout) -> None:
+def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str, layout: TableLayout, few_dates: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; all other partitions are kept.
 
+    ``few_dates`` tells that each task holds rows of few dates. It then writes their files side by
+    side, without a sort, which would hold all rows of the task in memory.
+
     Dynamic overwrite mode is set on the session for the write (the writer option is
     ignored by ``insertInto``) and restored afterwards.
     """
     aligned = align_to_table(spark, df, name, layout)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
+    wanted = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    if few_dates:
+        wanted["spark.sql.maxConcurrentOutputFileWriters"] = str(OPEN_FILES)
+    else:
+        aligned = _sorted_for_write(aligned, layout)
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
-        _sorted_for_write(aligned, layout).write.insertInto(name, overwrite=True)
+        aligned.write.insertInto(name, overwrite=True)
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def empty_partition(spark: SparkSession, name: str, layout: TableLayout, day: dt.date) -> None:

@@ -12,6 +12,7 @@ from obsflow.sources import rewrites, tables
 from obsflow.sources.file_figures import data_files, table_location
 from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT
 from tests.builders import curated_frame, curated_row, raw_frame, raw_row, summary_frame, ts
+from tests.jobs import plans_of_overwrites
 
 RAW_ROWS = [
     raw_row("Alder", "2024-01-01T06:00:05", "2024-01-01T06:00", "1.0"),
@@ -96,6 +97,22 @@ def test_a_stopped_repair_is_completed_by_the_next(spark, job, monkeypatch, writ
     _check(spark, job)
 
 
+def test_only_possible_copies_are_shuffled_whole(spark, job, monkeypatch):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)  # as if the fingerprints were too many to broadcast
+    try:
+        plan = repairs.repeated_rows(spark.table(job[0]))._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(key, before)
+    for at in [i for i, line in enumerate(plan) if "Exchange hashpartitioning(__print" in line]:
+        scan = next(i for i in range(at, len(plan)) if "Scan" in plan[i])
+        assert any("Filter" in line for line in plan[at:scan])
+    replacing = plans_of_overwrites(monkeypatch)
+    repairs.repair_double_appends(spark, *job)
+    assert len(replacing) == 3 and not any("Exchange" in p for p in replacing)
+
+
 def test_unfinished_rewrites_leave_days_written_to_since(spark, job, monkeypatch):
     raw, journal = job[0], job[3]
     table = spark.table(raw)
