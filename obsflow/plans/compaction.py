@@ -12,8 +12,9 @@ from obsflow.sources.rewrites import finish_rewrites, replace_days
 from obsflow.sources.tables import TableLayout
 
 # Dates are merged in steps of about this many output files, which bounds a step's shuffle
-# and the copy it keeps until its dates are replaced.
-FILES_A_STEP = 4000
+# and the copy it keeps until its dates are replaced. Up to 200 receiving tasks, Spark shuffles
+# rows without gathering them in memory first.
+FILES_A_STEP = 200
 
 
 def compact_table(spark: SparkSession, name: str, layout: TableLayout, journal: str, max_mb: int = 128) -> DataFrame:
