@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.labels import normalize_label
 from obsflow.functions.rounding import summary_measures
+from obsflow.operators.few_matches import written
 from obsflow.plans.layers import run_start
 from obsflow.schemas import LOCATIONS
 from obsflow.session import configure, shared_dir
@@ -61,7 +62,8 @@ def unify_labels(
               "summary": (summary_table, SUMMARY_LAYOUT), "locations": (locations_table, LOCATIONS_LAYOUT)}
     for kind, (table, layout) in layers.items():
         finish_rewrites(spark, table, layout, f"{root}/{kind}")
-    changes = replaced_spellings(spark, {k: t for k, (t, _) in layers.items()}, "curated").checkpoint(eager=True)
+    # Read back from files, whose size tells Spark that it can broadcast them to the large tables.
+    changes = written(replaced_spellings(spark, {k: t for k, (t, _) in layers.items()}, "curated"), "replaced-spellings")
     if changes.isEmpty():
         return changes
     _unify_summary(spark, curated_table, summary_table, changes, f"{root}/summary", processed_at or run_start())
@@ -93,7 +95,7 @@ def _unify_summary(
     readings = relabelled(spark.table(curated_table).where("weather_date is not null").withColumn("__before", F.col("city")), changes)
     spellings = stored.select(*key, "__before").unionByName(readings.select(*key, "__before")).where("city is not null")
     meeting = spellings.groupBy(*key).agg(F.min("__before").alias("least"), F.max("__before").alias("most")).where("least != most")
-    meeting = meeting.join(stored, key, "left_semi").select(*key).checkpoint(eager=True)
+    meeting = written(meeting.join(stored, key, "left_semi").select(*key), "meeting-spellings")
     days = [r[0] for r in stored.where("city != __before").select("weather_date").unionByName(
         meeting.select("weather_date")).distinct().collect()]
     if not days:

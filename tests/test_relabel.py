@@ -5,11 +5,13 @@ from collections import Counter
 import pytest
 
 from obsflow.operators.curate import unprocessed_rows
+from obsflow.plans import relabel
 from obsflow.plans.relabel import LOCATIONS_LAYOUT, unify_labels
 from obsflow.plans.workspace import Workspace
 from obsflow.sources import tables
 from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT
 from tests.builders import curated_frame, curated_row, raw_frame, raw_row, summary_frame, ts
+from tests.jobs import plans_of_overwrites
 
 OLD, NEW = ts("2024-05-05T00:00:00"), ts("2024-06-06T00:00:00")
 FIRST, SECOND = ts("2024-01-01T00:00:00").date(), ts("2024-01-02T00:00:00").date()
@@ -53,6 +55,22 @@ def test_spellings_come_together_once(spark, job):
     assert unify_labels(spark, *job).isEmpty()
 
 
+def test_large_tables_are_shuffled_once(spark, job, monkeypatch):
+    """Rows are dealt by date when they get their labels, and not again when days are replaced."""
+    plans, relabelled = [], relabel.relabelled
+
+    def seen(*arguments):
+        rows = relabelled(*arguments)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(relabel, "relabelled", seen)
+    replacing = plans_of_overwrites(monkeypatch)
+    unify_labels(spark, *job)
+    assert len(plans) == 5 and not any("Exchange hashpartitioning" in p for p in plans)
+    assert len(replacing) == 4 and not any("Exchange" in p for p in replacing)
+
+
 @pytest.mark.parametrize("writes_before_stop", [1, 2])
 def test_a_stopped_run_is_completed_by_the_next(spark, job, monkeypatch, writes_before_stop):
     overwrite, done = tables.overwrite_partitions, []
