@@ -172,6 +172,30 @@ def test_strings_around_a_common_anchor_are_found_across_suffix_arrays(spark):
     assert found == {(str(n).encode(), i) for n, t in enumerate(texts) for i in range(33) if counts[t[i : i + 40]] > 1}
 
 
+def test_strings_around_a_common_anchor_take_few_rows(spark, monkeypatch):
+    random.seed(5)
+    noise = lambda n: bytes(random.choices(range(97, 123), k=n))
+    # Made-up contexts: 40 passages of 72 bytes, each twice and in different suffix arrays.
+    shared = [noise(32) + b"ANCHORED" + noise(32) for _ in range(40)]
+    rows = [(f"{piece} {i}".encode(), 7, 32, [32], t, piece, True) for i, t in enumerate(shared) for piece in (0, 1)]
+    dealt = spark.createDataFrame(rows, "text_key binary, anchor bigint, offset bigint, places array<bigint>, context binary, "
+                                        "piece bigint, divided boolean")
+    match = lambda piece: dealt.where(dealt["piece"] == piece).coalesce(1).mapInArrow(
+        lambda b: repeated_bytes._match(b, 40, 8), repeated_bytes.MATCHES)
+    matches = match(0).union(match(1))
+    stored, write = [], repeated_bytes.written
+
+    def counted_write(df, label):
+        stored.append(write(df, label))
+        return stored[-1]
+
+    monkeypatch.setattr(repeated_bytes, "written", counted_write)
+    spans = repeated_bytes.repeated_across(matches, 40, 8).collect()
+    assert {(bytes(r.text_key), at) for r in spans for at in range(r.first, r.last - 39)} == {(r[0], at) for r in rows for at in range(33)}
+    # Each context has 33 strings, but is stored in at most 8 slices.
+    assert max(df.count() for df in stored) <= 8 * len(rows)
+
+
 @pytest.mark.parametrize("letters", [b"ab", b"abcdefgh"])
 def test_suffix_array_finds_every_repeated_start(letters):
     random.seed(len(letters))
