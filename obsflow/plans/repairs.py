@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,41 @@ CITY_DAY = ["city", "weather_date"]
 CORRECTED = "_corrected"
 
 
-def repeated_rows(rows: DataFrame, apart: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Suspects:
+    """The fingerprints that several rows of a table share, and the rows that may have one of them."""
+
+    prints: DataFrame
+    rows: DataFrame
+
+
+def suspects(rows: DataFrame, apart: str | None = None, part: str | None = None) -> Suspects:
+    """Rows that may be held more than once, with a fingerprint ``__print``, stored apart from the
+    many that can't be, so that later steps needn't look for them again.
+
+    Equal rows share their date ``part``, so only dates with shared fingerprints are read whole.
+    """
+    marked = with_fingerprint(rows, apart)
+    shared = marked.groupBy("__print", *[part] if part else []).count().where("count > 1").drop("count")
+    prints = written(shared, "repeated-prints")
+    if part:
+        marked = marked.where(on_days(part, [r[0] for r in prints.select(part).distinct().collect()]))
+    likely = with_hint(marked, prints, {"__print": "__print"}).where("__may").drop("__may")
+    return Suspects(prints, written(likely, "possible-copies"))
+
+
+def repeated_rows(rows: DataFrame, apart: str | None = None, among: Suspects | None = None) -> DataFrame:
     """Rows held more than once: one of each set, with ``__copies`` and a fingerprint ``__print``.
 
     Rows are equal if all columns but ``apart`` are, NULLs and maps included; of ``apart``, the
     smallest value is given. Only fingerprints of the whole table are shuffled; full rows are
-    shuffled and compared where several may share one.
+    shuffled and compared where several may share one. ``among`` are the table's ``suspects``,
+    if they are known already.
     """
     compared = [c for c in rows.columns if c != apart]
-    marked = with_fingerprint(rows, apart)
-    suspects = written(marked.groupBy("__print").count().where("count > 1").select("__print"), "repeated-prints")
-    likely = with_hint(marked, suspects, {"__print": "__print"}).where("__may").drop("__may")
+    among = among or suspects(rows, apart)
     first = [F.min(apart).alias(apart)] if apart else []
-    return likely.join(suspects, "__print", "left_semi").groupBy("__print", *[quoted(c) for c in compared]).agg(
+    return among.rows.join(among.prints, "__print", "left_semi").groupBy("__print", *[quoted(c) for c in compared]).agg(
         F.count(F.lit(1)).alias("__copies"), *first).where("__copies > 1")
 
 
@@ -67,13 +90,16 @@ def repair_double_appends(
     for table, layout, kind in ((raw_table, RAW_LAYOUT, "raw"), (curated_table, CURATED_LAYOUT, "curated"),
                                 (summary_table, SUMMARY_LAYOUT, "summary")):
         finish_rewrites(spark, table, layout, f"{root}/{kind}")
-    raw_copies = repeated_rows(spark.table(raw_table)).checkpoint(eager=True)
-    raw_removed = _keep_one(spark, raw_table, RAW_LAYOUT, raw_copies, f"{root}/raw")
-    processed = "silver_processed_timestamp"
-    copies = repeated_rows(spark.table(curated_table), processed).checkpoint(eager=True)
+    raw = spark.table(raw_table)
+    among = suspects(raw, part=RAW_LAYOUT.partition_column)
+    raw_copies = repeated_rows(raw, among=among).checkpoint(eager=True)
+    raw_removed = _keep_one(spark, raw_table, RAW_LAYOUT, raw_copies, among, f"{root}/raw")
+    processed, curated = "silver_processed_timestamp", spark.table(curated_table)
+    among = suspects(curated, processed, CURATED_LAYOUT.partition_column)
+    copies = repeated_rows(curated, processed, among).checkpoint(eager=True)
     distorted = copies.where("city is not null and weather_date is not null").select(*CITY_DAY).distinct()
     distorted.write.parquet(f"{root}/distorted/run-{uuid.uuid4().hex[:12]}")
-    curated_removed = _keep_one(spark, curated_table, CURATED_LAYOUT, copies, f"{root}/curated", processed)
+    curated_removed = _keep_one(spark, curated_table, CURATED_LAYOUT, copies, among, f"{root}/curated", processed)
     waiting = [f"{root}/distorted/{run}" for run in children(spark, f"{root}/distorted")
                if path_exists(spark, f"{root}/distorted/{run}/_SUCCESS") and not path_exists(spark, f"{root}/distorted/{run}/{CORRECTED}")]
     corrected = _correct(spark, curated_table, summary_table, spark.read.schema("city string, weather_date date").parquet(*waiting).distinct(),
@@ -85,9 +111,12 @@ def repair_double_appends(
 
 
 def _keep_one(
-    spark: SparkSession, table: str, layout: TableLayout, copies: DataFrame, journal: str, apart: str | None = None
+    spark: SparkSession, table: str, layout: TableLayout, copies: DataFrame, among: Suspects, journal: str, apart: str | None = None
 ) -> int:
-    """Rewrite the dates of ``copies`` (see ``repeated_rows``) with one row of each set."""
+    """Rewrite the dates of ``copies`` (see ``repeated_rows``) with one row of each set.
+
+    The table is read once, for the rows that can't be copies; the rest come from ``among``.
+    """
     part = layout.partition_column
     per_day = copies.groupBy(part).agg(F.sum(F.col("__copies") - 1).alias("extra")).collect()
     if not per_day:
@@ -95,9 +124,9 @@ def _keep_one(
     days = [r[part] for r in per_day]
     rows = spark.table(table)
     prints = written(copies.select("__print").distinct(), "copied-prints")
-    touched = with_hint(with_fingerprint(rows.where(on_days(part, days)), apart), prints, {"__print": "__print"})
-    likely = touched.where("__may")
-    others = touched.where("not __may").unionByName(likely.join(prints, "__print", "left_anti"))
+    marked = with_hint(with_fingerprint(rows.where(on_days(part, days)), apart), among.prints, {"__print": "__print"})
+    likely = among.rows.where(on_days(part, days))
+    others = marked.where("not __may").drop("__may").unionByName(likely.join(prints, "__print", "left_anti"))
     # Rows that only share a fingerprint are told apart here.
     compared = [quoted(c) for c in rows.columns if c != apart]
     first = F.min(apart).alias(apart) if apart else F.first(F.lit(0)).alias("__any")

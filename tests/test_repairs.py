@@ -113,6 +113,27 @@ def test_only_possible_copies_are_shuffled_whole(spark, job, monkeypatch):
     assert len(replacing) == 3 and not any("Exchange" in p for p in replacing)
 
 
+def test_each_rewrite_reads_its_table_once(spark, job, monkeypatch):
+    replace, scans = repairs.replace_days, []
+
+    def seen(session, name, layout, rows, *others):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        scans.append(sum("Scan" in line and name in line for line in plan.splitlines()))
+        replace(session, name, layout, rows, *others)
+
+    monkeypatch.setattr(repairs, "replace_days", seen)
+    repairs.repair_double_appends(spark, *job, processed_at=NEW)
+    assert scans == [1, 1, 1]
+    _check(spark, job)
+
+
+def test_tables_without_a_row_stay_empty(spark):
+    ws = Workspace(spark, "repair-empty")
+    made = [ws.table(kind, layout) for kind, layout in (("raw", RAW_LAYOUT), ("curated", CURATED_LAYOUT), ("summary", SUMMARY_LAYOUT))]
+    report = repairs.repair_double_appends(spark, *made, ws.path("journal"))
+    assert set(report.counts.values()) == {0} and all(spark.table(name).isEmpty() for name in made)
+
+
 def test_unfinished_rewrites_leave_days_written_to_since(spark, job, monkeypatch):
     raw, journal = job[0], job[3]
     table = spark.table(raw)
