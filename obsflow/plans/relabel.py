@@ -20,24 +20,31 @@ from obsflow.sources.tables import CURATED_LAYOUT, RAW_LAYOUT, SUMMARY_LAYOUT, T
 LOCATIONS_LAYOUT = TableLayout(LOCATIONS)
 
 
-def replaced_spellings(spark: SparkSession, tables: dict[str, str], leading: str) -> DataFrame:
+def label_days(spark: SparkSession, layers: dict[str, tuple[str, TableLayout]]) -> DataFrame:
+    """How many rows (``count``) each table (``kind``) has per label (``city``) and partition date
+    (``day``), stored: which labels, dates and city-days to change is told from these counts alone."""
+    found = None
+    for kind, (name, layout) in layers.items():
+        day = F.col(layout.partition_column) if layout.partition_column else F.lit(None).cast("date")
+        counts = spark.table(name).where("city is not null").groupBy("city", day.alias("day")).count().withColumn("kind", F.lit(kind))
+        found = counts if found is None else found.unionByName(counts)
+    return written(found, "label-days")
+
+
+def replaced_spellings(counts: DataFrame, kinds: list[str], leading: str) -> DataFrame:
     """Each spelling to replace (``spelling``) with the one kept (``kept``), and the number of
-    its rows in each of ``tables`` (kind to table name).
+    its rows in the table of each of ``kinds``, from ``label_days``.
 
     Labels are spellings of one city if they differ only in case, white space and Unicode form.
     The one with the most rows in the ``leading`` table is kept (ties: the smallest in binary
     order); a city that this table lacks keeps all its spellings.
     """
-    counts = None
-    for kind, name in tables.items():
-        found = spark.table(name).where("city is not null").groupBy("city").count().select(
-            "city", *[(F.col("count") if k == kind else F.lit(0)).cast("bigint").alias(f"{k}_rows") for k in tables])
-        counts = found if counts is None else counts.unionByName(found)
-    labels = counts.groupBy(F.col("city").alias("spelling")).agg(*[F.sum(f"{k}_rows").alias(f"{k}_rows") for k in tables])
+    labels = counts.groupBy(F.col("city").alias("spelling")).agg(*[
+        F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(f"{k}_rows") for k in kinds])
     labels = labels.withColumn("__city", normalize_label("spelling")).checkpoint(eager=True)
     rows = F.col(f"{leading}_rows")
     kept = labels.where(rows > 0).groupBy("__city").agg(F.min_by("spelling", F.struct(-rows, "spelling")).alias("kept"))
-    return labels.join(kept, "__city").where("spelling != kept").select("spelling", "kept", *[f"{k}_rows" for k in tables])
+    return labels.join(kept, "__city").where("spelling != kept").select("spelling", "kept", *[f"{k}_rows" for k in kinds])
 
 
 def unify_labels(
@@ -62,19 +69,19 @@ def unify_labels(
               "summary": (summary_table, SUMMARY_LAYOUT), "locations": (locations_table, LOCATIONS_LAYOUT)}
     for kind, (table, layout) in layers.items():
         finish_rewrites(spark, table, layout, f"{root}/{kind}")
+    counts = label_days(spark, layers)
     # Read back from files, whose size tells Spark that it can broadcast them to the large tables.
-    changes = written(replaced_spellings(spark, {k: t for k, (t, _) in layers.items()}, "curated"), "replaced-spellings")
+    changes = written(replaced_spellings(counts, [*layers], "curated"), "replaced-spellings")
     if changes.isEmpty():
         return changes
-    _unify_summary(spark, curated_table, summary_table, changes, f"{root}/summary", processed_at or run_start())
+    found = counts.join(changes, counts["city"] == changes["spelling"], "left_semi").select("kind", "day").distinct().collect()
+    days = {kind: [r["day"] for r in found if r["kind"] == kind] for kind in layers}
+    _unify_summary(spark, curated_table, summary_table, changes, counts, days["summary"], f"{root}/summary", processed_at or run_start())
     for kind in ("curated", "raw", "locations"):
         table, layout = layers[kind]
-        rows, part = spark.table(table), layout.partition_column
-        found = rows.join(changes, rows["city"] == changes["spelling"], "left_semi")
-        days = [r[0] for r in found.select(part or F.lit(None).cast("date")).distinct().collect()]
-        if days:
-            touched = relabelled(rows.where(on_days(part, days)), changes)
-            replace_days(spark, table, layout, touched, days, f"{root}/{kind}")
+        if days[kind]:
+            touched = relabelled(spark.table(table).where(on_days(layout.partition_column, days[kind])), changes)
+            replace_days(spark, table, layout, touched, days[kind], f"{root}/{kind}")
     return changes
 
 
@@ -87,20 +94,24 @@ def relabelled(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _unify_summary(
-    spark: SparkSession, curated_table: str, summary_table: str, changes: DataFrame, journal: str, stamp: dt.datetime
+    spark: SparkSession, curated_table: str, summary_table: str, changes: DataFrame, counts: DataFrame,
+    days: list[dt.date | None], journal: str, stamp: dt.datetime,
 ) -> None:
-    """Relabel the summary; where a city's spellings meet on a day, one row of new figures stays."""
+    """Relabel the summary, whose ``days`` have replaced spellings; where a city's spellings meet
+    on a day, one row of new figures stays."""
     key = ["city", "weather_date"]
-    stored = relabelled(spark.table(summary_table).withColumn("__before", F.col("city")), changes)
-    readings = relabelled(spark.table(curated_table).where("weather_date is not null").withColumn("__before", F.col("city")), changes)
-    spellings = stored.select(*key, "__before").unionByName(readings.select(*key, "__before")).where("city is not null")
-    meeting = spellings.groupBy(*key).agg(F.min("__before").alias("least"), F.max("__before").alias("most")).where("least != most")
-    meeting = written(meeting.join(stored, key, "left_semi").select(*key), "meeting-spellings")
-    days = [r[0] for r in stored.where("city != __before").select("weather_date").unionByName(
-        meeting.select("weather_date")).distinct().collect()]
+    seen = counts.where("kind in ('summary', 'curated') and day is not null").select(
+        "city", F.col("day").alias("weather_date"), F.col("city").alias("__before"), (F.col("kind") == "summary").alias("stored"))
+    changed = changes.select(F.col("kept").alias("city"))
+    meeting = relabelled(seen, changes).join(changed, "city", "left_semi").groupBy(*key).agg(
+        F.collect_set("__before").alias("spellings"), F.bool_or("stored").alias("stored")).where("stored and size(spellings) > 1")
+    meeting = written(meeting.select(F.col("city").alias("__kept"), "weather_date", F.explode("spellings").alias("city")), "meeting-spellings")
+    met = [r[0] for r in meeting.select("weather_date").distinct().collect()]
+    days = [*{*days, *met}]
     if not days:
         return
-    fresh = readings.where(on_days("weather_date", days)).join(meeting, key, "left_semi").groupBy(*key).agg(
-        *summary_measures()).withColumn("gold_processed_timestamp", F.lit(stamp).cast("timestamp"))
-    others = stored.where(on_days("weather_date", days)).drop("__before").join(fresh, key, "left_anti")
-    replace_days(spark, summary_table, SUMMARY_LAYOUT, others.unionByName(fresh), days, journal)
+    fresh = spark.table(curated_table).where(on_days("weather_date", met)).join(meeting, key).groupBy(
+        F.col("__kept").alias("city"), "weather_date").agg(*summary_measures())
+    fresh = written(fresh.withColumn("gold_processed_timestamp", F.lit(stamp).cast("timestamp")), "fresh-figures")
+    stored = relabelled(spark.table(summary_table).where(on_days("weather_date", days)), changes)
+    replace_days(spark, summary_table, SUMMARY_LAYOUT, stored.join(fresh, key, "left_anti").unionByName(fresh), days, journal)

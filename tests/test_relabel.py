@@ -71,6 +71,34 @@ def test_large_tables_are_shuffled_once(spark, job, monkeypatch):
     assert len(replacing) == 4 and not any("Exchange" in p for p in replacing)
 
 
+def test_each_rewrite_reads_one_table_once(spark, job, monkeypatch):
+    """What to change is told from stored counts, and new figures are computed once."""
+    replace, scans = relabel.replace_days, []
+
+    def seen(session, name, layout, rows, *others):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        scans.append(sum("Scan" in line and any(table in line for table in job[:4]) for line in plan.splitlines()))
+        replace(session, name, layout, rows, *others)
+
+    monkeypatch.setattr(relabel, "replace_days", seen)
+    unify_labels(spark, *job, processed_at=NEW)
+    assert scans == [1, 1, 1, 1]
+    _check(spark, job)
+
+
+def test_rows_without_a_label_or_date_and_equal_rows_stay(spark):
+    ws = Workspace(spark, "relabel-odd")
+    rows = [curated_row("Alder", None, 1.0), curated_row("Alder", None, 1.0), curated_row("ALDER", None, 2.0), curated_row(None, None, 3.0),
+            curated_row("", "2024-01-01T06:00:00", 4.0), curated_row(" ", "2024-01-01T06:00:00", 5.0)]
+    summary = [("ALDER", FIRST, 2.0, 2.0, 2.0, None, None, OLD), (None, FIRST, 3.0, 3.0, 3.0, None, None, OLD)]
+    curated = ws.table("curated", CURATED_LAYOUT, curated_frame(spark, rows))
+    stored = ws.table("summary", SUMMARY_LAYOUT, summary_frame(spark, summary))
+    unify_labels(spark, ws.table("raw", RAW_LAYOUT), curated, stored, ws.table("locations", LOCATIONS_LAYOUT), ws.path("journal"))
+    assert Counter((r.city, r.temperature) for r in spark.table(curated).collect()) == Counter(
+        [("Alder", 1.0), ("Alder", 1.0), ("Alder", 2.0), (None, 3.0), ("", 4.0), ("", 5.0)])
+    assert {(r.city, r.avg_temperature) for r in spark.table(stored).collect()} == {("Alder", 2.0), (None, 3.0)}
+
+
 @pytest.mark.parametrize("writes_before_stop", [1, 2])
 def test_a_stopped_run_is_completed_by_the_next(spark, job, monkeypatch, writes_before_stop):
     overwrite, done = tables.overwrite_partitions, []
