weather_at_events: shuffle each event by its grid cell, not once per nearby point

Symptom: weather_at_events shuffled many times what it read, and more with each weather point near a place.
Evidence: all readings were shuffled twice, whether an event needed them or not, and each place and time was repeated for every point near it before the join with readings.
Fix: readings that no event asks for are left out before the first shuffle; events and readings meet by grid cell and time span. Points are found by one more scan, of few columns.
Effect: at 1 GB of input CPU 792 -> 693 s, shuffle 4.00 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.40 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 554 -> 688 MB; at 6 GB of input CPU 4369 -> 3828 s, shuffle 34.53 -> 20.30 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.76 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 638 -> 872 MB; with hot keys, at 1 GB of input CPU 679 -> 597 s, shuffle 3.21 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.40 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 487 -> 554 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from obsflow.functions.rounding import stable_mean
+from obsflow.operators.few_matches import with_hint, written
 from obsflow.operators.summarise import to_celsius
 from obsflow.session import shared_dir
 from obsflow.sources.locations import valid_coordinates
@@ -299,33 +300,35 @@ def weather_at(asked: DataFrame, curated: DataFrame, radius_km: float = 25.0, ho
     latest readings by then. They are NULL without such a point, a valid place or a time; no row
     of ``asked`` is lost or doubled.
 
-    Which points are near a place is found once, through grid cells as wide as the radius. Each
-    distinct place and time then looks up these points' readings in its own span of ``hours`` and the
-    one before, so no reading further away or older is met.
+    Places lie in grid cells as wide as the radius. Each distinct place and time meets, in its own
+    span of ``hours`` and the one before, the readings of all points that are near a place of its
+    cell; so it is shuffled by cell, not once for each point near it. Readings that no row asks for
+    are left out before they are shuffled.
     """
     place, when, span = ["latitude", "longitude"], F.col("event_time"), hours * 3600
+    point, cell = ["point_latitude", "point_longitude"], ["cx", "cy", "cz"]
     celsius = to_celsius(F.col("temperature"), F.col("temperature_unit"))
-    readings = _checkpointed(
-        curated.where(valid_coordinates() & F.col("weather_time").isNotNull() & celsius.isNotNull())
-        .groupBy(*place, "weather_time").agg(stable_mean(celsius, 9_000_000).alias("temperature"), stable_mean("humidity").alias("humidity"))
-        .groupBy(F.col("latitude").alias("point_latitude"), F.col("longitude").alias("point_longitude"),
-                 F.floor(F.unix_seconds("weather_time") / span).alias("span"))
-        .agg(F.collect_list(F.struct("weather_time", "temperature", "humidity")).alias("readings")))
-
-    asks = asked.where(valid_coordinates() & when.isNotNull()).select(*place, "event_time").distinct()
+    usable = curated.where(valid_coordinates() & F.col("weather_time").isNotNull() & celsius.isNotNull())
     width = _chord_for_km(radius_km) * (1 + 1e-9)
-    places = _neighbour_cells(_cells(_with_xyz(asks.select(*place).distinct()), width)).select(*place, "nx", "ny", "nz")
-    points = readings.select(F.col("point_latitude").alias("latitude"), F.col("point_longitude").alias("longitude")).distinct()
-    points = _cells(_with_xyz(points), width).select(
-        F.col("latitude").alias("point_latitude"), F.col("longitude").alias("point_longitude"),
-        F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("cz").alias("nz"))
-    near = places.join(points, ["nx", "ny", "nz"]).withColumn(
-        "distance_km", haversine_km("latitude", "longitude", "point_latitude", "point_longitude")
-    ).where(F.col("distance_km") <= radius_km).drop("nx", "ny", "nz")
+    distance = haversine_km("latitude", "longitude", *point)
+
+    distinct = asked.where(valid_coordinates() & when.isNotNull()).select(*place, "event_time").distinct()
+    asks = _cells(_with_xyz(distinct), width).select(*place, "event_time", *cell)
+    points = _cells(_with_xyz(usable.select(*place).distinct()), width, "n").select(
+        F.col("latitude").alias("point_latitude"), F.col("longitude").alias("point_longitude"), "nx", "ny", "nz")
+    near = _neighbour_cells(asks.select(*place, *cell).distinct()).join(points, ["nx", "ny", "nz"]).where(distance <= radius_km)
+    near = written(near.select(*point, *cell).distinct(), "near-points")
 
     own = F.floor(F.unix_seconds("event_time") / span)
-    met = asks.join(near, place).withColumn("span", F.explode(F.array(own, own - 1))).join(
-        readings, ["point_latitude", "point_longitude", "span"])
+    asks = asks.withColumn("span", F.explode(F.array(own, own - 1)))
+    wanted = asks.select(*cell, "span").distinct().join(near, cell).select(*point, "span")
+    rows = usable.select(
+        F.col("latitude").alias("point_latitude"), F.col("longitude").alias("point_longitude"),
+        F.floor(F.unix_seconds("weather_time") / span).alias("span"), "weather_time", celsius.alias("celsius"), "humidity")
+    readings = with_hint(rows, wanted, {c: c for c in [*point, "span"]}).where("__may").groupBy(*point, "span", "weather_time").agg(
+        stable_mean("celsius", 9_000_000).alias("temperature"), stable_mean("humidity").alias("humidity")
+    ).groupBy(*point, "span").agg(F.collect_list(F.struct("weather_time", "temperature", "humidity")).alias("readings"))
+    met = asks.join(readings.join(near, point), [*cell, "span"]).withColumn("distance_km", distance).where(F.col("distance_km") <= radius_km)
     start = when - F.make_interval(hours=F.lit(hours))
     latest = F.array_max(F.filter("readings", lambda r: (r["weather_time"] <= when) & (r["weather_time"] > start)))
     order = F.struct("distance_km", "point_latitude", "point_longitude", -F.unix_micros("latest.weather_time"))

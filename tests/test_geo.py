@@ -111,3 +111,48 @@ def test_weather_at_takes_the_nearest_point_with_a_recent_reading(spark):
     wanted = [(1, "x", "05:00", 3.5, 50.0)] * 2 + [(2, None, "08:00", 3.0, 70.0), (3, None, "03:00", 1.0, 40.0)]
     wanted += [(i, None, *none) for i in (4, 5, 6, 7)] + [(8, None, "00:00", 4.0, None)]
     assert got == wanted
+
+
+def _shuffled_rows(node) -> int:
+    """Rows that the shuffles of an executed plan wrote."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    below = node.children()
+    return own + sum(_shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_asked_rows_are_not_shuffled_for_each_point_near_them(spark):
+    points, asks = 30, 200
+    readings = curated_frame(spark, [
+        curated_row("Alder", "2024-01-01T06:00:00", float(i), latitude=10 + i / 1000, longitude=70.0) for i in range(points)])
+    asked = spark.range(asks).selectExpr("id", "10D AS latitude", "70D AS longitude", "timestamp'2024-01-01 05:00:00' + make_interval(0, 0, 0, 0, 0, id) AS event_time")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)  # as if no side of a join were small
+    try:
+        found = weather_at(asked, readings)
+        rows = found.collect()
+    finally:
+        spark.conf.set(key, before)
+    assert {r.id: r.temperature for r in rows} == {i: 0.0 if i >= 60 else None for i in range(asks)}
+    assert _shuffled_rows(found._jdf.queryExecution().executedPlan()) < asks * points
+
+
+def test_repeated_and_incomplete_rows_keep_their_number(spark):
+    readings = curated_frame(spark, [
+        curated_row("Alder", "2024-01-01T06:00:00", 1.0, latitude=10.0, longitude=70.0),
+        curated_row("Alder", "2024-01-01T06:00:00", 2.0, latitude=10.0, longitude=70.0),
+        curated_row("Birch", "2024-01-01T08:00:00", 7.0, latitude=10.1, longitude=70.0),
+        curated_row("Cedar", None, 9.0, latitude=10.0, longitude=70.0), curated_row("Cedar", "2024-01-01T06:00:00", 9.0, latitude=None)])
+    at = [ts(f"2024-01-01T{hour}:00:00") for hour in ("08", "09", "12")]
+    asked = spark.createDataFrame(
+        [(1, 10.0, 70.0, at[0]), (1, 10.0, 70.0, at[0]), (2, 10.0, 70.0, at[1]), (3, 10.0, 70.0, at[2]), (4, None, 70.0, at[0]), (5, 10.0, 70.0, None)],
+        "id int, latitude double, longitude double, event_time timestamp")
+    found = sorted((r.id, r.temperature) for r in weather_at(asked, readings).where("temperature is not null").collect())
+    assert found == [(1, 1.5), (1, 1.5), (2, 7.0)]
+    assert weather_at(asked, readings).count() == 6 and weather_at(asked.limit(0), readings).isEmpty()
+    assert weather_at(asked, readings.limit(0)).where("temperature is null").count() == 6
